@@ -14,9 +14,9 @@ from blockwatt.schemas import DATE, DOUBLE, INT, STRING, TIMESTAMP
 TIMESTAMP_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _DAY = r"\d{4}-\d\d-\d\d"
-_SECOND = rf"{_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_MINUTES = r"[T ]\d\d:\d\d"
+_SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_MINUTE = rf"{_DAY}[T ]\d\d:\d\d"
 
 
 def parse_date(text: Column) -> Column:
@@ -26,12 +26,11 @@ def parse_date(text: Column) -> Column:
 
 def parse_timestamp(text: Column) -> Column:
     """ISO 8601 text, with ``T`` or a space before the time. Without a zone it is UTC."""
+    absent_parts = F.substr(F.lit("T00:00:00Z"), F.least(F.length(text) - 9, F.lit(10)))
     with_zone = (
-        F.when(text.rlike(rf"^{_SECOND}{_ZONE}\z"), text)
-        .when(text.rlike(rf"^{_SECOND}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"^{_MINUTE}{_ZONE}\z"), F.overlay(text, F.lit(":00"), 17, 0))
-        .when(text.rlike(rf"^{_MINUTE}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"^{_DAY}\z"), F.concat(text, F.lit("T00:00:00Z")))
+        F.when(text.rlike(rf"^{_DAY}{_MINUTES}{_SECONDS}{_ZONE}\z"), text)
+        .when(text.rlike(rf"^{_DAY}({_MINUTES}({_SECONDS})?)?\z"), F.concat(text, absent_parts))
+        .when(text.rlike(rf"^{_DAY}{_MINUTES}{_ZONE}\z"), F.overlay(text, F.lit(":00"), 17, 0))
     )
     return with_zone.try_cast("timestamp")
 

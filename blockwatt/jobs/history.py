@@ -1,5 +1,6 @@
 """Batch jobs over the history: weather export and backfill, features and their profile."""
 
+import logging
 import time
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,11 @@ from blockwatt.schemas import INT, LONG, PREPARED_WEATHER, STRING, struct
 from blockwatt.session import concurrently, small_table
 from blockwatt.sources.csv_files import read_export, write_export
 from blockwatt.sources.datasets import read_table, save_table
-from blockwatt.sources.messages import WEATHER, decode, encode
+from blockwatt.sources.messages import WEATHER, encode
 from blockwatt.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 _EXPORT = "weather_export"
 _FEATURES = "features"
 
@@ -27,32 +30,23 @@ def export_weather(workspace: Workspace) -> DataFrame:
     return read_export(workspace.path(_EXPORT), PREPARED_WEATHER)
 
 
-def publish_weather(workspace: Workspace) -> DataFrame:
+def publish_weather(workspace: Workspace, first_send_time: int | None = None) -> None:
     """Backfill the weather feed from the export, in observation order.
 
-    The send time starts now and moves on one second per tick. Returns the feed's messages from
-    that time on, decoded and with their ``tick``.
+    The send time, in epoch seconds, starts now unless given and moves on by one with each tick.
     """
     settings = workspace.config.feeds
-    first_send_time = int(time.time())
+    send_time = F.col("tick") + (first_send_time or int(time.time()))
     prepared = read_export(workspace.path(_EXPORT), PREPARED_WEATHER)
     records = with_ticks(prepared, settings.tick_size).withColumns(
-        {"weather_ts": F.col("tick") + first_send_time, "_origin": F.spark_partition_id()}
+        {"weather_ts": send_time, "_origin": F.spark_partition_id()}
     )
     # The last sort key lets very many copies of one observation spread over several tasks.
     ordered = records.orderBy("timestamp", "site_id", "_origin")
     # Only a transport with partitions reads this column, and so only it can fail on a site id.
     partition = site_partition(F.col("site_id"), settings.partitions, strict=True)
-    feed = workspace.feed(WEATHER)
-    feed.publish(encode(ordered, WEATHER, partition.alias("partition")))
-
-    published = decode(feed.read(), WEATHER).where(F.col("weather_ts") >= first_send_time)
-    return published.select(
-        (F.col("weather_ts") - first_send_time).alias("tick"),
-        "msg_key",
-        *(F.col(field.name).cast(field.dataType) for field in PREPARED_WEATHER),
-        "weather_ts",
-    )
+    sent = workspace.feed(WEATHER).publish(encode(ordered, WEATHER, partition.alias("partition")))
+    logger.info("published %d weather messages", sent)
 
 
 def build_features(workspace: Workspace) -> DataFrame:

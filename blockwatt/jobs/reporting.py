@@ -9,6 +9,14 @@ from blockwatt.sources.datasets import SCHEMAS, save_table
 from blockwatt.workspace import Workspace
 
 
+def recent_results(workspace: Workspace) -> RecentResults:
+    """What the dashboard retains of the workspace's result feeds."""
+    settings = workspace.config.reports
+    return RecentResults(
+        lambda feed: workspace.feed(feed).read(), settings.retention_days, settings.max_predictions
+    )
+
+
 def forecast_report(workspace: Workspace, recent: RecentResults) -> DataFrame:
     """Predicted against metered daily energy; empty if the readings or the register are absent."""
     names = ("live_meters", "live_buildings")
@@ -21,10 +29,7 @@ def forecast_report(workspace: Workspace, recent: RecentResults) -> DataFrame:
 
 def build_report(workspace: Workspace) -> DataFrame:
     """Save the comparison with metered energy, the recent forecasts, feed counts and catalog."""
-    settings = workspace.config.reports
-    recent = RecentResults(
-        lambda feed: workspace.feed(feed).read(), settings.retention_days, settings.max_predictions
-    )
+    recent = recent_results(workspace)
     tables = {
         "comparison": forecast_report(workspace, recent),
         "recent_predictions": recent.predictions,

@@ -13,7 +13,13 @@ from blockwatt.plans.replay import Replay
 from blockwatt.schemas import SITE_DAY
 from blockwatt.sources import messages as feeds
 from blockwatt.sources.tables import merge_outcomes
-from blockwatt.streaming.lakehouse import TABLES, start_table_sink, store_messages, stored_records
+from blockwatt.streaming.lakehouse import (
+    TABLES,
+    start_table_sink,
+    store_records,
+    stored_records,
+    table_records,
+)
 from blockwatt.streaming.runner import supervise
 
 
@@ -50,7 +56,7 @@ def gold_building_blocks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark, data_dir, feed)
 
     def merge(batch: DataFrame) -> DataFrame:
-        store_messages(replay.workspace, feed, batch)
+        store_records(replay.workspace, feed, table_records(batch, feed))
         return replay.workspace.table(TABLES[feed]).read()
 
     before, after = map(merge, split_in_half(replay.logs[feed], "seq"))

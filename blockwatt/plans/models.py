@@ -9,6 +9,7 @@ from blockwatt.jobs.training import train_model
 from blockwatt.ml import encoding, evaluation, trees
 from blockwatt.ml.split import DateSplit, split_by_date
 from blockwatt.ml.tuning import tune_boosted
+from blockwatt.operators.scoring import formula_model
 from blockwatt.plans.features import feature_rows
 from blockwatt.schemas import BUILDING_BLOCK, LABEL
 from blockwatt.sources.storage import scratch_folder
@@ -93,10 +94,14 @@ def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out predictions of the boosted model before saving and after loading it again."""
+    """Held-out predictions of the boosted model before saving and after loading it again.
+
+    It is saved over the fixed formula, as when a deployment gets its first trained model.
+    """
     split = history_split(spark, data_dir)
     folder = scratch_folder(spark, "model")
     fitted = trees.fit_model(split.train, trees.boosted_trees())
+    trees.save_model(PipelineModel([formula_model()]), folder)
     trees.save_model(fitted, folder)
 
     before, after = F.col("prediction_before"), F.col("prediction")

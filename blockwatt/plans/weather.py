@@ -1,11 +1,16 @@
 """Preparing, explaining and publishing the weather history."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blockwatt.jobs.history import export_weather, publish_weather
 from blockwatt.operators import weather_history
 from blockwatt.operators.publishing import route_sites
+from blockwatt.schemas import PREPARED_WEATHER
 from blockwatt.sources.datasets import load
+from blockwatt.sources.messages import WEATHER, decode
 from blockwatt.workspace import Workspace
 
 
@@ -18,7 +23,14 @@ def weather_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history, publish it as keyed JSON and return the feed's messages."""
     workspace = Workspace.temporary(spark, data_dir)
     export_weather(workspace)
-    return publish_weather(workspace)
+    first_send_time = int(time.time())
+    publish_weather(workspace, first_send_time)
+    return decode(workspace.feed(WEATHER).read(), WEATHER).select(
+        (F.col("weather_ts") - first_send_time).alias("tick"),
+        "msg_key",
+        *(F.col(field.name).cast(field.dataType) for field in PREPARED_WEATHER),
+        "weather_ts",
+    )
 
 
 def weather_partition_routing(

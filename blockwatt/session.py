@@ -1,7 +1,8 @@
 """Starting a Spark session and working politely inside one that the caller owns."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
@@ -21,6 +22,7 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column slows down planning in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CANCEL_SECONDS = 0.1
 
 
 def start_session(app_name: str, settings: Mapping[str, object] | None = None) -> SparkSession:
@@ -71,11 +73,24 @@ def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], limit: int = 8
 ) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    If one fails, or the caller is interrupted, the Spark jobs of the others are cancelled.
+    """
+    tag = f"blockwatt-{uuid.uuid4().hex}"
+
+    def tagged(item: Item) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return action(item)
+
     with ThreadPoolExecutor(limit) as pool:
         # Wrapped once per item: threads must not share one set of Spark local properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), item) for item in items]
         try:
-            return [future.result() for future in futures]
+            for future in as_completed(futures):
+                future.result()
         finally:
-            pool.shutdown(cancel_futures=True)
+            running = [future for future in futures if not future.cancel()]
+            while wait(running, _CANCEL_SECONDS).not_done:
+                spark.sparkContext.cancelJobsWithTag(tag)
+    return [future.result() for future in futures]

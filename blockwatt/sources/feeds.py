@@ -31,6 +31,7 @@ class FileFeed:
     Each write becomes a *segment*: a folder of Parquet files that appears in one step, named
     ``<number>_<last seq>_<token>``. Spark's file source reads files by modification time, so
     those times are set to follow ``seq``; a stream may then cut its batches between any two files.
+    That takes a file system such as HDFS. With an object store, use Kafka.
     """
 
     folder: SharedPath
@@ -74,18 +75,17 @@ class FileFeed:
 
     def _append(self, messages: DataFrame, token: str | None) -> int:
         started = time.time_ns() // 1_000_000
-        draft = self.folder.temporary_child("_draft")
         written = Observation()
         observed = messages.observe(written, F.count("*").alias("rows"), F.max("seq").alias("last"))
-        observed.write.parquet(str(draft), mode="append")
-        totals = written.get
-        if not totals.get("rows"):
-            return 0
-        files = sorted((name for name in draft.names() if name.startswith("part-")), key=_file_order)
-        for position, name in enumerate(files):
-            (draft / name).set_modified(started + position)
-        number = f"{self._last_number() + 1:0{_NUMBER_WIDTH}d}"
-        draft.rename(self.folder / f"{number}_{totals['last']}_{token or uuid.uuid4().hex}")
+        with self.folder.draft_child() as draft:
+            observed.write.parquet(str(draft), mode="append")
+            totals = written.get
+            if totals["rows"]:
+                files = [name for name in draft.names() if name.startswith("part-")]
+                for position, name in enumerate(sorted(files, key=_file_order)):
+                    (draft / name).set_modified(started + position)
+                number = f"{self._last_number() + 1:0{_NUMBER_WIDTH}d}"
+                draft.rename(self.folder / f"{number}_{totals['last']}_{token or uuid.uuid4().hex}")
         return totals["rows"]
 
     def _segments(self) -> list[re.Match]:

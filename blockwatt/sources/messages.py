@@ -92,13 +92,13 @@ def decode(messages: DataFrame, feed: FeedSpec, fields: Sequence[str] | None = N
     # end with a second, empty object, such a tail is an error.
     as_list = F.concat(F.lit("["), F.col("msg_value"), F.lit(",{}]"))
     parsed = F.from_json(as_list, ArrayType(on_the_wire), _STRICT_JSON)
-    record = F.when(F.size("_parsed") == 2, F.get("_parsed", 0))
+    only_object = F.transform(F.array(parsed), lambda both: F.when(F.size(both) == 2, both[0]))
     typed = F.struct(
-        *(_typed(record[field.name], field, feed).alias(field.name) for field in wanted),
-        record.isNotNull().alias("is_object"),
+        *(_typed(field, feed).alias(field.name) for field in wanted),
+        F.col("_record").isNotNull().alias("is_object"),
     )
     # The one-row generators keep later filters from being rewritten into a parse per field.
-    return messages.select("*", F.explode(F.array(parsed)).alias("_parsed")).select(
+    return messages.select("*", F.explode(only_object).alias("_record")).select(
         *messages.columns, F.inline(F.array(typed))
     )
 
@@ -133,7 +133,8 @@ def first_missing(fields: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(F.col(name).isNull(), name) for name in fields))
 
 
-def _typed(value: Column, field: StructField, feed: FeedSpec) -> Column:
+def _typed(field: StructField, feed: FeedSpec) -> Column:
+    value = F.col(f"_record.{field.name}")
     if field.dataType in feed.text_types:
         return parse_as(value, field.dataType)
     if field.dataType == STRING:
@@ -146,6 +147,6 @@ def _text_or_number(value: Column, name: str) -> Column:
 
     Only a value that looks like one of them pays for a second look at its message.
     """
-    suspect = value.isin("true", "false") | value.startswith("{") | value.startswith("[")
+    suspect = F.substring(value, 1, 1).isin("{", "[") | value.isin("true", "false")
     original = F.try_variant_get(F.try_parse_json("msg_value"), f"$.{name}", "variant")
     return F.when(~suspect, value).when(F.schema_of_variant(original) == "STRING", value)

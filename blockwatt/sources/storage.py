@@ -4,7 +4,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,8 +69,20 @@ class SharedPath:
             raise OSError(f"could not rename {self} to {target}")
 
     def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time."""
+        """Set the modification time, or fail on a file system that ignores the request."""
         self._fs.setTimes(self._path, epoch_millis, -1)
+        if self._fs.getFileStatus(self._path).getModificationTime() != epoch_millis:
+            raise OSError(f"the file system of {self} does not keep modification times")
+
+    @contextmanager
+    def draft_child(self) -> Iterator["SharedPath"]:
+        """Make a hidden folder in this one, removed after the block unless it was renamed."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        draft._fs.mkdirs(draft._path)
+        try:
+            yield draft
+        finally:
+            draft._fs.delete(draft._path, True)
 
     def temporary_child(self, prefix: str) -> "SharedPath":
         """Make a uniquely named folder in this one, removed when the Spark application ends."""

@@ -25,7 +25,7 @@ _TOTALS = TableSpec(
 def start_building_daily(workspace: Workspace) -> StreamJob:
     """Update the stored totals after every batch; a resent block replaces its old value."""
     job = StreamJob(workspace, _NAME)
-    ledger = BlockLedger(job, struct(_DAY, **{ENERGY: DOUBLE}), BUILDING_DAY)
+    ledger = BlockLedger(job, struct(_DAY, **{ENERGY: DOUBLE}), BUILDING_DAY, ARRIVAL)
     newest_day = HighWaterMark(job)
 
     def update_totals(batch: Batch) -> None:
@@ -34,13 +34,13 @@ def start_building_daily(workspace: Workspace) -> StreamJob:
         newest = newest_day.advance(batch, newest_here)
         if newest_here is None:
             return
-        entries = ledger.apply(batch, blocks, since=_window_start(workspace, newest))
-        totals = entries.groupBy(*BUILDING_DAY).agg(
-            sum_or_zero(ENERGY).alias("predicted_daily"),
-            F.count_if("is_counted").alias("block_count"),
-            F.lit(batch.number).cast("long").alias("seq"),
-        )
-        workspace.parquet_table(_TOTALS).append(totals)
+        with ledger.revise(batch, blocks, _in_window(workspace, newest)) as entries:
+            totals = entries.groupBy(*BUILDING_DAY).agg(
+                sum_or_zero(ENERGY).alias("predicted_daily"),
+                F.count_if("is_counted").alias("block_count"),
+                F.lit(batch.number).cast("long").alias("seq"),
+            )
+            workspace.parquet_table(_TOTALS).append(totals)
 
     blocks = reportable_blocks(job.subscribe(BUILDING_BLOCKS))
     identity = record_identity(F.col("record_key"), F.col("seq"))
@@ -50,10 +50,10 @@ def start_building_daily(workspace: Workspace) -> StreamJob:
 def read_building_daily(workspace: Workspace) -> DataFrame:
     """The current totals, without days that left the window or lost their last block."""
     newest = HighWaterMark(StreamJob(workspace, _NAME)).latest()
-    recent = workspace.parquet_table(_TOTALS).read(F.col("date") >= _window_start(workspace, newest))
+    recent = workspace.parquet_table(_TOTALS).read(_in_window(workspace, newest))
     return recent.where(F.col("block_count") > 0).drop("seq")
 
 
-def _window_start(workspace: Workspace, newest_day: int | None) -> Column:
+def _in_window(workspace: Workspace, newest_day: int | None) -> Column:
     newest = F.date_from_unix_date(F.lit(newest_day).cast("int"))
-    return F.date_sub(newest, workspace.config.reports.retention_days - 1)
+    return F.col("date") > F.date_sub(newest, workspace.config.reports.retention_days)

@@ -29,23 +29,25 @@ TABLES = {
 }
 
 
-def store_messages(workspace: Workspace, feed: FeedSpec, messages: DataFrame) -> None:
-    """Upsert the usable messages into the feed's table, unless table writes are switched off."""
-    if not workspace.config.tables.enabled:
-        return
-    if feed is feeds.WEATHER:
-        observations = valid_weather(messages, envelope=("seq", "msg_key", "broker_ts"))
-        records = observations.withColumns(observation_columns())
-    else:
-        records = usable_records(messages, feed)
-    workspace.table(TABLES[feed]).upsert(records)
+def table_records(messages: DataFrame, feed: FeedSpec) -> DataFrame:
+    """A feed's usable messages with the columns of its table."""
+    if feed is not feeds.WEATHER:
+        return usable_records(messages, feed)
+    observations = valid_weather(messages, envelope=("seq", "msg_key", "broker_ts"))
+    return observations.withColumns(observation_columns())
+
+
+def store_records(workspace: Workspace, feed: FeedSpec, records: DataFrame) -> None:
+    """Upsert records into the feed's table, unless table writes are switched off."""
+    if workspace.config.tables.enabled:
+        workspace.table(TABLES[feed]).upsert(records)
 
 
 def start_table_sink(workspace: Workspace, feed: FeedSpec) -> StreamJob:
     """Keep a feed's table up to date, from a position of its own."""
     job = StreamJob(workspace, TABLES[feed].name)
-    messages = job.subscribe(feed, start=workspace.config.tables.start)
-    return job.start(messages, lambda batch: store_messages(workspace, feed, batch.rows))
+    records = table_records(job.subscribe(feed, start=workspace.config.tables.start), feed)
+    return job.start(records, lambda batch: store_records(workspace, feed, batch.rows))
 
 
 def stored_records(workspace: Workspace, feed: FeedSpec) -> DataFrame:

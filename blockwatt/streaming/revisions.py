@@ -5,53 +5,63 @@ old value keep the blocks in a table partitioned by date instead, and sum up aga
 that a batch touches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blockwatt.operators.versions import ARRIVAL, latest_per_key
+from blockwatt.operators.versions import latest_per_key
 from blockwatt.schemas import BOOLEAN, STRING, struct
 from blockwatt.sources.tables import ParquetTable, TableSpec
 from blockwatt.streaming.runner import Batch, StreamJob
 
 
 class BlockLedger:
-    """Which version of which record counts towards which ``group``, such as a site-day.
+    """Which version of each ``record_id`` counts, and towards which ``group``, such as a site-day.
 
-    A record that moves to another group is withdrawn from its old one by an entry with
-    ``is_counted`` false and no values, so each group can be summed from its own entries.
+    The greatest ``version`` counts. A record that moves to another group is withdrawn from its old
+    one by an entry without values whose ``is_counted`` is false, so that every group can be summed
+    from its own entries.
     """
 
-    def __init__(self, job: StreamJob, record: StructType, group: Sequence[str]):
+    def __init__(
+        self, job: StreamJob, record: StructType, group: Sequence[str], version: tuple[str, ...]
+    ):
         self._group = list(group)
         schema = struct(record, record_id=STRING, is_counted=BOOLEAN)
-        spec = TableSpec("ledger", schema, (*group, "record_id"), ARRIVAL, partition="date")
-        self._table = ParquetTable(spec, job.checkpoint / spec.name)
+        self._spec = TableSpec("ledger", schema, (*group, "record_id"), version, partition="date")
+        self._table = ParquetTable(self._spec, job.checkpoint / self._spec.name)
 
-    def apply(self, batch: Batch, records: DataFrame, since: Column) -> DataFrame:
-        """Enter records, highest ``seq`` last, and return all entries of the groups they touch.
+    @contextmanager
+    def revise(self, batch: Batch, records: DataFrame, in_range: Column) -> Iterator[DataFrame]:
+        """Yield the current entries of every group that ``records`` touch, then store the changes.
 
-        Dates before ``since`` are neither read nor written.
+        Only the dates for which ``in_range`` holds are read or written.
         """
-        in_range = F.col("date") >= since
-        newest = batch.cache(latest_per_key(records, ["record_id"]))
-        counted = newest.where(in_range).withColumn("is_counted", F.lit(True))
-        withdrawn = self._left_behind(newest, self._table.versions().where(in_range))
-        entries = batch.cache(counted.unionByName(withdrawn, allowMissingColumns=True))
-        days = entries.agg(F.collect_set(F.unix_date("date"))).first()[0]
-        self._table.upsert(entries)
-        on_those_days = self._table.versions().where(F.unix_date("date").isin(days))
-        return self._table.spec.winners(on_those_days.join(entries, self._group, "left_semi"))
-
-    def _left_behind(self, newest: DataFrame, stored: DataFrame) -> DataFrame:
+        stored = self._table.versions().where(in_range)
+        changes = batch.cache(self._changes(batch, records, stored).where(in_range))
+        days = changes.agg(F.collect_set(F.unix_date("date"))).first()[0]
+        on_those_days = stored.where(F.unix_date("date").isin(days))
+        touched = on_those_days.join(changes.select(*self._group), self._group, "left_semi")
+        yield self._spec.winners(touched.unionByName(changes))
+        self._table.append(changes)
+
+    def _changes(self, batch: Batch, records: DataFrame, stored: DataFrame) -> DataFrame:
+        """One entry for each record's newest version, and one for each group that it has left."""
+        arrived = records.withColumn("is_counted", F.lit(True)).select(*stored.columns)
+        ids = records.select("record_id").distinct()
+        known = batch.cache(stored.where("is_counted").join(ids, "record_id", "left_semi"))
+        newest = latest_per_key(arrived.unionByName(known), ["record_id"], self._spec.version)
+
         group = F.struct(*self._group)
-        moves = newest.select("record_id", "seq", group.alias("_new_group"))
-        return (
-            stored.where("is_counted")
-            .select("record_id", *self._group)
-            .join(moves, "record_id")
-            .where(group != F.col("_new_group"))
-            .select("record_id", *self._group, "seq", F.lit(False).alias("is_counted"))
+        withdrawn = (
+            known.select("record_id", *self._group)
+            .distinct()
+            .join(newest.select("record_id", *self._spec.version, group.alias("_now")), "record_id")
+            .where(group != F.col("_now"))
+            .drop("_now")
+            .withColumn("is_counted", F.lit(False))
         )
+        return newest.unionByName(withdrawn, allowMissingColumns=True)

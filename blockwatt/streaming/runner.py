@@ -100,7 +100,9 @@ class StreamJob:
         """Write a log record for each committed batch that has none yet."""
         if not self._counts:
             return
-        for progress in self.query.recentProgress:
+        last = self.query.lastProgress
+        is_behind = last is None or min(self._counts) < last.batchId
+        for progress in self.query.recentProgress if is_behind else [last]:
             if progress.batchId not in self._counts or "addBatch" not in progress.durationMs:
                 continue
             record = {

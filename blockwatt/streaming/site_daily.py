@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwatt.functions.calendar import day_start
+from blockwatt.functions.keys import record_key
 from blockwatt.operators.buildings import site_counts
 from blockwatt.operators.rollups import site_day_totals, with_completeness
+from blockwatt.operators.versions import SEND_TIME_THEN_ARRIVAL
 from blockwatt.schemas import SITE_DAY
 from blockwatt.sources.messages import (
     BUILDING_BLOCKS,
@@ -40,7 +42,8 @@ def start_site_daily(
 ) -> StreamJob:
     """Start the roll-up of ``feed``; ``buildings`` says how many forecasts a day should have.
 
-    The setting ``corrections`` decides whether a block's first version counts or its last.
+    The setting ``corrections`` decides whether a block's first arrival counts, or the version
+    that the gold tables keep: the one sent last.
     """
     counts = materialize(site_counts(buildings))
     if workspace.config.streaming.corrections == "apply":
@@ -54,16 +57,18 @@ def start_site_daily(
 
 
 def _start_with_corrections(job: StreamJob, counts: DataFrame, feed: FeedSpec) -> StreamJob:
-    ledger = BlockLedger(job, feed.schema, SITE_DAY)
+    ledger = BlockLedger(job, feed.schema, SITE_DAY, SEND_TIME_THEN_ARRIVAL)
 
     def revise_and_publish(batch: Batch) -> dict[str, int]:
         blocks = batch.cache(batch.rows)
-        # A record key contains its date, so earlier dates hold nothing to correct.
-        oldest = blocks.agg(F.min(F.unix_date("date"))).first()[0]
-        if oldest is None:
+        days = blocks.agg(F.collect_set(F.unix_date("date"))).first()[0]
+        if not days:
             return {"rows_out": 0}
-        totals = site_day_totals(ledger.apply(batch, blocks, F.date_from_unix_date(F.lit(oldest))))
-        return {"rows_out": batch.publish(with_completeness(totals, counts), SITE_DAILY)}
+        with ledger.revise(batch, blocks, F.unix_date("date").isin(days)) as entries:
+            site_days = with_completeness(site_day_totals(entries), counts)
+            return {"rows_out": batch.publish(site_days, SITE_DAILY)}
 
     blocks = usable_records(job.subscribe(feed), feed, COUNTABLE_BLOCK)
-    return job.start(blocks.withColumn("record_id", F.col("record_key")), revise_and_publish)
+    # A correction keeps its block's date, so a batch needs only the ledger of the dates it names.
+    identified = blocks.withColumn("record_id", record_key("date", "record_key"))
+    return job.start(identified, revise_and_publish)
