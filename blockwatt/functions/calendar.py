@@ -26,6 +26,11 @@ def utc_hour(ts: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(ts), F.lit(DAY_SECONDS)) / HOUR_SECONDS).cast("int")
 
 
+def hour_bit(ts: Column | str) -> Column:
+    """The bit of an instant's UTC hour; ``bit_or`` of it is a fixed-size set of hours."""
+    return F.call_function("shiftleft", F.lit(1), utc_hour(ts))
+
+
 def utc_text(ts: Column | str) -> Column:
     """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums of doubles depend on row order in their last bits; digits beyond this one are noise.
-SIGNIFICANT_DECIMALS = 9
+# Sums of doubles depend on row order in their last bits; whatever is below a billionth is noise.
+_BILLION = 1e9
 
 
 def recorded(value: Column | str) -> Column:
@@ -21,7 +21,7 @@ def is_finite(value: Column | str) -> Column:
 
 def denoised(value: Column | str) -> Column:
     """A computed value without summation noise, so that ties and edges fall the same way."""
-    return F.round(value, SIGNIFICANT_DECIMALS)
+    return F.rint(recorded(value) * _BILLION) / _BILLION
 
 
 def two_decimals(value: Column) -> Column:
@@ -30,6 +30,12 @@ def two_decimals(value: Column) -> Column:
     return F.when(F.rint(value * 100) / 100 == value, value).otherwise(F.round(value, 2))
 
 
+def mean_to_two_decimals(mean: Column) -> Column:
+    """``two_decimals`` for a computed value: within summation noise of a half counts as a half."""
+    hundredths = F.floor(F.rint(F.abs(mean) * _BILLION) / (_BILLION / 100) + 0.5)
+    return F.signum(mean) * hundredths / 100 + 0.0
+
+
 def numeric_bin(value: Column | str, width: int = 10) -> Column:
     """The lower edge of the value's bin: -0.1 falls in bin -10."""
     return F.floor(denoised(value) / width) * width

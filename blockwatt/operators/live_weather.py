@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockwatt.functions.calendar import block_columns, block_floor, utc_hour, utc_text
+from blockwatt.functions.calendar import block_columns, block_floor, hour_bit, utc_hour, utc_text
 from blockwatt.functions.keys import record_key
 from blockwatt.operators.versions import first_per_key
 from blockwatt.schemas import BLOCK_HOURS, BLOCK_MEANS, OBSERVATION, SITE_BLOCK
@@ -45,7 +45,7 @@ def serving_blocks(valid_messages: DataFrame) -> DataFrame:
 
 def incomplete_blocks(valid_messages: DataFrame, min_rows: int = BLOCK_HOURS) -> DataFrame:
     """The blocks with too few timestamps, and the hours of the day that have none."""
-    hour_bit = F.pow(2, utc_hour("timestamp")).cast("int")
+    hours_seen = F.bit_or(hour_bit("timestamp"))
     first_hour = utc_hour("_start")
     hours = F.sequence(first_hour, first_hour + (BLOCK_HOURS - 1))
     missing = F.filter(hours, lambda hour: F.bit_get("_hours", hour) == 0)
@@ -53,7 +53,7 @@ def incomplete_blocks(valid_messages: DataFrame, min_rows: int = BLOCK_HOURS) ->
         valid_messages.select(*OBSERVATION)
         .distinct()
         .groupBy("site_id", block_floor("timestamp").alias("_start"))
-        .agg(F.count("*").alias("weather_rows_in_block"), F.bit_or(hour_bit).alias("_hours"))
+        .agg(F.count("*").alias("weather_rows_in_block"), hours_seen.alias("_hours"))
         .where(F.col("weather_rows_in_block") < min_rows)
         .withColumns(block_columns("_start"))
         .withColumn("missing_hours", F.array_join(missing.cast("array<string>"), ","))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockwatt.session import shuffle_partitions
 from blockwatt.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -62,17 +63,26 @@ def _running(
     earlier = (Window.unboundedPreceding, -1)
     every = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-    # These windows see one row per slice, so their size is bounded by the partition count.
+    # These windows see one row per slice. Only a group that crosses a slice boundary carries
+    # anything over, so at most two rows per slice remain, and that bounds the broadcast.
     slices = Window.partitionBy(*by).orderBy("_slice")
     carried = (
         sliced.groupBy(*by, "_slice")
         .agg(aggregate(value).alias("_total"))
         .withColumn("_carried", aggregate("_total").over(slices.rowsBetween(*earlier)))
-        .withColumn("overall", aggregate("_total").over(slices.rowsBetween(*every)))
+        .withColumn("_all_slices", aggregate("_total").over(slices.rowsBetween(*every)))
+        .withColumn("_slices", F.count("*").over(slices.rowsBetween(*every)))
+        .where(F.col("_slices") > 1)
     )
     rows = Window.partitionBy(*by, "_slice").orderBy(*order)
     return (
-        sliced.withColumn("_local", aggregate(value).over(rows.rowsBetween(*earlier)))
-        .join(carried, [*by, "_slice"])
-        .select(*df.columns, combine(F.col("_carried"), F.col("_local")).alias("before"), "overall")
+        sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+        .withColumn("_local", aggregate(value).over(rows.rowsBetween(*earlier)))
+        .withColumn("_this_slice", aggregate(value).over(rows.rowsBetween(*every)))
+        .join(F.broadcast(carried), [*by, "_slice"], "left")
+        .select(
+            *df.columns,
+            combine(F.col("_carried"), F.col("_local")).alias("before"),
+            F.coalesce("_all_slices", "_this_slice").alias("overall"),
+        )
     )

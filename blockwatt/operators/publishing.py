@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwatt.functions.keys import routing_status, site_partition
+from blockwatt.operators.lookups import join_lookup
 from blockwatt.operators.ordering import with_place
 
 FEED_PARTITIONS = 16
@@ -17,9 +18,11 @@ def with_ticks(prepared: DataFrame, tick_size: int = TICK_SIZE) -> DataFrame:
     """
     if tick_size < 1:
         raise ValueError(f"tick_size must be at least 1, got {tick_size}")
-    instants = with_place(prepared.select("timestamp").dropna().distinct(), "place", ["timestamp"])
-    ticks = instants.select("timestamp", F.floor((F.col("place") - 1) / tick_size).alias("tick"))
-    return prepared.join(ticks, "timestamp")
+    instants = prepared.groupBy("timestamp").agg(F.count("*").alias("rows")).dropna()
+    ticks = with_place(instants, "place", ["timestamp"]).select(
+        "timestamp", "rows", F.floor((F.col("place") - 1) / tick_size).alias("tick")
+    )
+    return join_lookup(prepared, ticks, ["timestamp"])
 
 
 def route_sites(

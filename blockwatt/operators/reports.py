@@ -166,13 +166,15 @@ def entity_catalog(views: Sequence[DataFrame]) -> DataFrame:
         for view in views
     )
     entities = materialize(mentions.dropna(subset=["site_id"]).distinct())
-    sites = with_place(
-        entities.select("site_id").distinct(), "site_place", natural_order(F.col("site_id"))
-    )
+    sizes = entities.groupBy("site_id").agg(F.count("building_id").alias("buildings"))
+    sites = with_place(sizes, "site_place", natural_order(F.col("site_id")))
     buildings = with_place(
         entities.dropna(), "building_place", natural_order(F.col("building_id")), by=["site_id"]
     )
-    return sites.join(buildings, "site_id", "left").fillna({"building_place": 0})
+    # Not an outer join from the sites: Spark could not split that for a site with most buildings.
+    empty_sites = sizes.where(F.col("buildings") == 0).select("site_id", no_building, "buildings")
+    listed = buildings.union(empty_sites).join(sites, "site_id")
+    return listed.select("site_id", "site_place", "building_id", "building_place")
 
 
 def _retention_counts(name: str, messages: DataFrame, retained: DataFrame) -> DataFrame:

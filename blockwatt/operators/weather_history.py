@@ -12,8 +12,15 @@ calendar day however many observations or copies a site sends.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from blockwatt.functions.calendar import block_columns, block_floor, utc_date
-from blockwatt.functions.numbers import denoised, recorded, two_decimals
+from blockwatt.functions.calendar import (
+    HOUR_SECONDS,
+    block_columns,
+    block_floor,
+    hour_bit,
+    utc_date,
+)
+from blockwatt.functions.numbers import denoised, mean_to_two_decimals, recorded, two_decimals
+from blockwatt.operators.lookups import join_lookup
 from blockwatt.operators.versions import date_cutoff
 from blockwatt.schemas import BLOCK_MEANS, MEASURES, SITE_BLOCK
 
@@ -27,15 +34,10 @@ def prepare_weather(weather: DataFrame, learn_until: Column | None = None) -> Da
     that one. Rows without a time form one day per site and are never in season.
     """
     days = _with_seasons(_with_fills(_day_tallies(weather), weather, learn_until), learn_until)
-    lookup = days.select(
-        F.col("site_id").alias("_site"),
-        "date",
-        "month",
-        "season_peak",
-        *(f"{measure}_fill" for measure in MEASURES),
-    )
-    same_day = (F.col("site_id") == F.col("_site")) & utc_date("ts").eqNullSafe(F.col("date"))
-    return weather.join(lookup, same_day).select(
+    fills = (f"{measure}_fill" for measure in MEASURES)
+    lookup = days.select("site_id", _day_key(F.col("date")), "rows", "month", "season_peak", *fills)
+    keyed = weather.select("*", _day_key(utc_date("ts")))
+    return join_lookup(keyed, lookup, ["site_id", "_day"]).select(
         "site_id",
         "month",
         F.col("ts").alias("timestamp"),
@@ -59,7 +61,7 @@ def history_blocks(weather: DataFrame) -> DataFrame:
     """Means of the prepared weather per site and block; partial blocks stay."""
     tallies = (
         weather.groupBy("site_id", block_floor("ts").alias("_start"))
-        .agg(*_tallies(), F.count_distinct("ts").alias("weather_rows_in_block"))
+        .agg(*_tallies(), _distinct_times().alias("weather_rows_in_block"))
         .withColumns(block_columns("_start"))
     )
     blocks = _with_seasons(_with_fills(tallies, weather)).where(F.col("date").isNotNull())
@@ -113,6 +115,11 @@ def fill_sources(weather: DataFrame) -> DataFrame:
     )
 
 
+def _day_key(date: Column) -> Column:
+    """A date as a join key that is never null."""
+    return F.coalesce(F.unix_date(date), F.lit(-(2**31))).alias("_day")
+
+
 def _tallies() -> list[Column]:
     tallies = [F.count("*").alias("rows")]
     for measure in MEASURES:
@@ -125,6 +132,13 @@ def _tallies() -> list[Column]:
     return tallies
 
 
+def _distinct_times() -> Column:
+    """A block's distinct times. Full hours are counted in bits, which merge before the shuffle."""
+    on_the_hour = F.unix_micros("ts") % (HOUR_SECONDS * 1_000_000) == 0
+    full_hours = F.bit_or(F.when(on_the_hour, hour_bit("ts")).otherwise(0))
+    return F.bit_count(full_hours) + F.count_distinct(F.when(~on_the_hour, F.col("ts")))
+
+
 def _day_tallies(weather: DataFrame) -> DataFrame:
     return weather.groupBy("site_id", utc_date("ts").alias("date")).agg(*_tallies())
 
@@ -156,7 +170,7 @@ def _with_fills(
 
     def fill(measure: str) -> Column:
         nearest = F.coalesce(f"{measure}_day", f"{measure}_site", f"_overall.{measure}")
-        return F.round(denoised(nearest), 2)
+        return mean_to_two_decimals(nearest)
 
     # The site window comes first so that the day and month windows reuse its shuffle.
     return (

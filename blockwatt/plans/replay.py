@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockwatt.operators.versions import latest_per_key
 from blockwatt.session import concurrently, shuffle_partitions
-from blockwatt.sources.datasets import load, locate
+from blockwatt.sources.datasets import MIN_TASK_LOG_BYTES, load, stored_bytes
 from blockwatt.sources.messages import FeedSpec, decode
-from blockwatt.sources.storage import SharedPath
 from blockwatt.workspace import Workspace
 
-# Stored bytes of a log per replayed file and per state partition: enough to be worth a task,
-# and no more than a task should handle.
-_MIN_TASK_BYTES = 128 << 10
-_MAX_TASK_BYTES = 128 << 20
+_MAX_FILE_BYTES = 128 << 20
 
 
 class Replay:
@@ -27,10 +23,8 @@ class Replay:
     def __init__(self, spark: SparkSession, data_dir: str, *feeds: FeedSpec, batches: int = 2):
         self.logs = {feed: load(spark, data_dir, feed.archive) for feed in feeds}
         self._batches = batches
-        self._sizes = {
-            feed: SharedPath(spark, locate(spark, data_dir, feed.archive)).size() for feed in feeds
-        }
-        worthwhile_tasks = max(1, max(self._sizes.values()) // (_MIN_TASK_BYTES * batches))
+        self._sizes = {feed: stored_bytes(spark, data_dir, feed.archive) for feed in feeds}
+        worthwhile_tasks = max(1, max(self._sizes.values()) // (MIN_TASK_LOG_BYTES * batches))
         self._files_per_batch = min(worthwhile_tasks, spark.sparkContext.defaultParallelism)
         self.workspace = Workspace.temporary(spark, data_dir).with_settings(
             "streaming",
@@ -40,7 +34,7 @@ class Replay:
 
     def deliver(self, feed: FeedSpec, messages: DataFrame, batches: int = 1) -> None:
         """Append a part of a log to its feed."""
-        needed = math.ceil(self._sizes[feed] / _MAX_TASK_BYTES)
+        needed = math.ceil(self._sizes[feed] / _MAX_FILE_BYTES)
         self.workspace.feed(feed).replay(messages, max(needed, batches * self._files_per_batch))
 
     def deliver_all(self) -> Workspace:

@@ -7,8 +7,8 @@ from blockwatt.operators import meters, reports
 from blockwatt.operators.rollups import building_day_totals
 from blockwatt.plans.lakehouse import landed_table
 from blockwatt.schemas import SITE_DAY
-from blockwatt.sources.datasets import load
-from blockwatt.sources.messages import SITE_DAILY
+from blockwatt.sources.datasets import load, load_messages
+from blockwatt.sources.messages import BUILDING_BLOCKS, SITE_DAILY
 from blockwatt.workspace import Workspace
 
 
@@ -42,7 +42,7 @@ def site_daily_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_matched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each building's chart series: its last 30 days with both a forecast and readings."""
-    blocks = reports.reportable_blocks(load(spark, data_dir, "building_block_feed"))
+    blocks = reports.reportable_blocks(load_messages(spark, data_dir, BUILDING_BLOCKS))
     readings = load(spark, data_dir, "live_meters")
     compared = reports.compare_building_days(building_day_totals(blocks), readings)
     return reports.last_matched_days(compared, series=("site_id", "building_id"))
@@ -69,4 +69,4 @@ def entity_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recent(spark: SparkSession, data_dir: str) -> reports.RecentResults:
-    return reports.RecentResults(lambda feed: load(spark, data_dir, feed.archive))
+    return reports.RecentResults(lambda feed: load_messages(spark, data_dir, feed))

@@ -19,6 +19,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows here are small but costly to process, so keep the cores busy even after a small shuffle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Several streams in one application would otherwise evict each other's compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column slows down planning in each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

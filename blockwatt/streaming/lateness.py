@@ -52,25 +52,25 @@ LATENESS_RULES = (LATE_WEATHER, LATE_FORECASTS)
 def start_late_report(workspace: Workspace, rule: LatenessRule) -> StreamJob:
     """Record each late message, how far behind it is, and whether it repeats a record."""
     job = StreamJob(workspace, f"late_{rule.feed.name}")
-    columns = dict.fromkeys(("seq", "site_id", "event_time", *rule.key))
 
     def report(batch: Batch) -> None:
         rows = batch.cache(batch.rows)
-        messages = rows.where(F.col("first_seq").isNull()).drop("first_seq")
-        firsts = rows.where(F.col("first_seq").isNotNull()).select(*rule.key, "first_seq")
-        late = _with_seconds_behind(job, batch, messages).where(
-            F.col("seconds_behind") >= rule.limit_seconds
-        )
-        judged = late.join(firsts, list(rule.key))
-        late_messages(workspace, rule).append(
-            judged.withColumn("is_repeat", F.col("seq") > F.col("first_seq"))
-        )
-
-    # Each batch carries its messages and, from state, the first ``seq`` of each of their keys.
+        messages = rows.where(F.col("is_repeat").isNull()).drop("is_repeat")
+        firsts = rows.where(F.col("is_repeat").isNotNull()).select("seq", "is_repeat")
+        is_late = F.col("seconds_behind") >= rule.limit_seconds
+        late = _with_seconds_behind(job, batch, messages).where(is_late)
+        late_messages(workspace, rule).append(late.join(firsts, "seq", "left").fillna(True))
+
+    # Each batch carries its messages and, from state, the first ``seq`` of each of their records.
+    # Matching the two on ``seq`` rather than on the record leaves no hot join key.
     received = job.subscribe(rule.feed)
     counted = received.observe("received", F.count("*").alias("messages_read"))
-    firsts = rule.usable(received).groupBy(*rule.key).agg(F.min("seq").alias("first_seq"))
-    both = rule.usable(counted).select(*columns).unionByName(firsts, allowMissingColumns=True)
+    firsts = rule.usable(received).groupBy(*rule.key).agg(F.min("seq").alias("seq"))
+    both = (
+        rule.usable(counted)
+        .select("seq", "site_id", "event_time")
+        .unionByName(firsts.select("seq", F.lit(False).alias("is_repeat")), True)
+    )
     return job.start(both, report)
 
 

@@ -67,7 +67,8 @@ def test_weekends_and_names(check):
 
 def test_halves_round_away_from_zero_as_written(check):
     expected = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 1.004: 1.0, 17.1: 17.1, None: None}
-    check(numbers.two_decimals, DOUBLE, expected)
+    check(numbers.two_decimals, DOUBLE, {**expected, 1.0049999999999: 1.0})
+    check(numbers.mean_to_two_decimals, DOUBLE, {**expected, 1.0049999999999: 1.01, 1.0049999: 1.0})
 
 
 def test_bins_round_down_but_ignore_summation_noise(check):

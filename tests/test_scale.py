@@ -4,13 +4,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from blockwatt.operators.buildings import SaltedRegister
+from blockwatt.operators.publishing import with_ticks
+from blockwatt.operators.weather_history import prepare_weather
 from blockwatt.plans import features, forecasts, ingest, reports, weather
+from blockwatt.schemas import WEATHER
 from blockwatt.session import concurrently
-from tests.support import physical_plan, rows
+from blockwatt.sources.storage import materialize
+from tests.support import at, frame, observation, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
+def largest_task_share(df) -> float:
+    per_task = [count for _, count in rows(df.groupBy(F.spark_partition_id()).count())]
+    return max(per_task) / sum(per_task)
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -52,8 +61,16 @@ def test_a_site_with_most_buildings_is_spread_over_the_tasks(spark):
 
     joined = SaltedRegister.of(buildings).fan_out(days)
     assert rows(joined) == rows(days.join(buildings, "site_id"))
-    per_task = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
-    assert max(per_task) < sum(per_task) / 3
+    assert largest_task_share(joined) < 1 / 3
+
+
+def test_copies_of_one_observation_are_not_gathered_in_one_task(spark):
+    others = [observation("1", at(day), None if day == 2 else 1.0) for day in range(2, 402)]
+    copies = [observation("1", at(), 3.0)] * 399
+    prepared = prepare_weather(materialize(frame(spark, WEATHER, others + copies).repartition(8)))
+    assert rows(prepared.groupBy("air_temperature").count()) == [(1.0, 399), (2.0, 1), (3.0, 399)]
+    assert largest_task_share(prepared) < 1 / 4
+    assert largest_task_share(with_ticks(prepared)) < 1 / 4
 
 
 def test_a_failed_action_cancels_the_jobs_beside_it(spark):
