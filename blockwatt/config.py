@@ -8,6 +8,7 @@ from pathlib import Path
 from blockwatt.operators.features import OUTLIER_DAILY_ENERGY
 from blockwatt.operators.publishing import FEED_PARTITIONS, TICK_SIZE
 from blockwatt.operators.reports import RECENT_PREDICTIONS, RETENTION_DAYS
+from blockwatt.schemas import BUILDING_BLOCK
 
 
 class ConfigError(ValueError):
@@ -91,6 +92,10 @@ class ModelSettings:
 
     def __post_init__(self):
         _require_choice(self, "serve", "trained", "formula")
+        if not (0 < self.train_fraction < 1 and 0 < self.sample_fraction <= 1):
+            raise ConfigError("train_fraction must lie in (0, 1) and sample_fraction in (0, 1]")
+        if not all(isinstance(building_id, str) for building_id in self.excluded_buildings or ()):
+            raise ConfigError("excluded_buildings are ids and must be quoted")
 
 
 @dataclass(frozen=True)
@@ -102,6 +107,7 @@ class SearchSettings:
     step_size: Sequence[float] = (0.05, 0.1)
     max_bins: Sequence[int] = (64, 128)
     folds: int = 3
+    fold_keys: Sequence[str] = BUILDING_BLOCK
     parallelism: int = 12
 
     def __post_init__(self):

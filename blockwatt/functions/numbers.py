@@ -32,8 +32,9 @@ def two_decimals(value: Column) -> Column:
 
 def mean_to_two_decimals(mean: Column) -> Column:
     """``two_decimals`` for a computed value: within summation noise of a half counts as a half."""
-    hundredths = F.floor(F.rint(F.abs(mean) * _BILLION) / (_BILLION / 100) + 0.5)
-    return F.signum(mean) * hundredths / 100 + 0.0
+    billionths = F.rint(mean * _BILLION)
+    # Half a billionth tips an exact half away from zero; adding 0 turns -0.0 into 0.0.
+    return F.rint((billionths + F.signum(mean) / 2) / (_BILLION / 100)) / 100 + 0.0
 
 
 def numeric_bin(value: Column | str, width: int = 10) -> Column:

@@ -38,14 +38,12 @@ def publish_weather(workspace: Workspace, first_send_time: int | None = None) ->
     settings = workspace.config.feeds
     send_time = F.col("tick") + (first_send_time or int(time.time()))
     prepared = read_export(workspace.path(_EXPORT), PREPARED_WEATHER)
-    records = with_ticks(prepared, settings.tick_size).withColumns(
-        {"weather_ts": send_time, "_origin": F.spark_partition_id()}
-    )
-    # The last sort key lets very many copies of one observation spread over several tasks.
-    ordered = records.orderBy("timestamp", "site_id", "_origin")
+    records = with_ticks(prepared, settings.tick_size).withColumn("weather_ts", send_time)
+    feed = workspace.feed(WEATHER)
+    ordered = feed.arrange(records, WEATHER.key, "timestamp")
     # Only a transport with partitions reads this column, and so only it can fail on a site id.
     partition = site_partition(F.col("site_id"), settings.partitions, strict=True)
-    sent = workspace.feed(WEATHER).publish(encode(ordered, WEATHER, partition.alias("partition")))
+    sent = feed.publish(encode(ordered, WEATHER, partition.alias("partition")))
     logger.info("published %d weather messages", sent)
 
 

@@ -9,6 +9,7 @@ from blockwatt import schemas
 from blockwatt.plans.features_sql import features_from
 from blockwatt.plans.weather_sql import recorded
 from blockwatt.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, MEASURES, STRING, TIMESTAMP
+from blockwatt.sources.messages import FEEDS
 
 _INTEGERS = "'BIGINT', 'UBIGINT'"
 _NUMBERS = f"{_INTEGERS}, 'DOUBLE'"
@@ -35,7 +36,8 @@ def _csv(dataset: str, schema: StructType) -> str:
     return f"""
         SELECT {columns} FROM (
             SELECT regexp_extract_all(',' || line_text, ',("[^"]*"|[^,]*)', 1) AS cells
-            FROM csv_lines WHERE dataset = '{dataset}' AND line_no <> 1 AND trim(line_text) <> '')"""
+            FROM csv_lines
+            WHERE dataset = '{dataset}' AND line_no <> 1 AND trim(line_text) <> '')"""
 
 
 def _field(name: str, kind: object, numbers_as_text: bool) -> str:
@@ -144,3 +146,11 @@ SELECT record_key,
 FROM {newest("prediction_messages")} p
     FULL JOIN {newest("building_block_messages")} b USING (record_key)
 WHERE p.seq IS NULL OR b.seq IS NULL OR prediction IS DISTINCT FROM energy_consumption_6h"""
+
+# The exact figures behind the estimated distinct keys.
+DAILY_KEY_COUNTS = "\nUNION ALL ".join(
+    f"""SELECT '{feed.archive}' AS feed, make_timestamp(epoch_us(broker_ts))::DATE AS arrival_date,
+        count(*) AS received, count(msg_key) AS keyed, count(DISTINCT msg_key) AS exact_keys
+    FROM {feed.archive} GROUP BY ALL"""
+    for feed in FEEDS
+)

@@ -12,6 +12,7 @@ from blockwatt.operators.versions import union_all
 from blockwatt.plans.replay import Replay
 from blockwatt.schemas import SITE_DAY
 from blockwatt.sources import messages as feeds
+from blockwatt.sources.datasets import load_messages
 from blockwatt.sources.tables import merge_outcomes
 from blockwatt.streaming.lakehouse import (
     TABLES,
@@ -21,6 +22,7 @@ from blockwatt.streaming.lakehouse import (
     table_records,
 )
 from blockwatt.streaming.runner import supervise
+from blockwatt.workspace import Workspace
 
 
 def landed_table(spark: SparkSession, data_dir: str, feed: feeds.FeedSpec) -> DataFrame:
@@ -53,13 +55,13 @@ def gold_site_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_building_blocks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load half of the building forecasts, merge in the rest and say what became of each."""
     feed = feeds.BUILDING_BLOCKS
-    replay = Replay(spark, data_dir, feed)
+    workspace = Workspace.temporary(spark, data_dir)
 
     def merge(batch: DataFrame) -> DataFrame:
-        store_records(replay.workspace, feed, table_records(batch, feed))
-        return replay.workspace.table(TABLES[feed]).read()
+        store_records(workspace, feed, table_records(batch, feed))
+        return workspace.table(TABLES[feed]).read()
 
-    before, after = map(merge, split_in_half(replay.logs[feed], "seq"))
+    before, after = map(merge, split_in_half(load_messages(spark, data_dir, feed), "seq"))
     return merge_outcomes(TABLES[feed], before, after)
 
 

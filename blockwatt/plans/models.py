@@ -81,6 +81,14 @@ def tune_boosted_trees(
     return tune_boosted(split.train, search).report(split)
 
 
+def quick_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look before the full search: six short models, with whole days kept in one fold."""
+    search = SearchSettings(
+        rounds=(5, 10, 20), max_depth=(3, 5), step_size=(0.1,), max_bins=(64,), fold_keys=("date",)
+    )
+    return tune_boosted_trees(spark, data_dir, search)
+
+
 def date_fold_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model's error on each third of the training dates, fitted on the others."""
     train = history_split(spark, data_dir).train

@@ -10,7 +10,7 @@ from blockwatt.sources.datasets import MIN_TASK_LOG_BYTES, load, stored_bytes
 from blockwatt.sources.messages import FeedSpec, decode
 from blockwatt.workspace import Workspace
 
-_MAX_FILE_BYTES = 128 << 20
+_MAX_FILE_BYTES = 32 << 20
 
 
 class Replay:
@@ -24,18 +24,20 @@ class Replay:
         self.logs = {feed: load(spark, data_dir, feed.archive) for feed in feeds}
         self._batches = batches
         self._sizes = {feed: stored_bytes(spark, data_dir, feed.archive) for feed in feeds}
-        worthwhile_tasks = max(1, max(self._sizes.values()) // (MIN_TASK_LOG_BYTES * batches))
+        largest = max(self._sizes.values())
+        worthwhile_tasks = max(1, largest // (MIN_TASK_LOG_BYTES * batches))
         self._files_per_batch = min(worthwhile_tasks, spark.sparkContext.defaultParallelism)
+        roomy_state = min(_files_needed(largest), shuffle_partitions(spark))
         self.workspace = Workspace.temporary(spark, data_dir).with_settings(
             "streaming",
             max_files_per_trigger=self._files_per_batch,
-            state_partitions=min(worthwhile_tasks, shuffle_partitions(spark)),
+            state_partitions=max(self._files_per_batch, roomy_state),
         )
 
     def deliver(self, feed: FeedSpec, messages: DataFrame, batches: int = 1) -> None:
         """Append a part of a log to its feed."""
-        needed = math.ceil(self._sizes[feed] / _MAX_FILE_BYTES)
-        self.workspace.feed(feed).replay(messages, max(needed, batches * self._files_per_batch))
+        files = max(_files_needed(self._sizes[feed]), batches * self._files_per_batch)
+        self.workspace.feed(feed).replay(messages, files)
 
     def deliver_all(self) -> Workspace:
         """Append every log to its feed and return the workspace."""
@@ -51,3 +53,7 @@ def last_published(workspace: Workspace, feed: FeedSpec) -> DataFrame:
     """The ``msg_key`` and the fields of each key's last message in a feed."""
     newest = latest_per_key(workspace.feed(feed).read().drop("broker_ts"), ["msg_key"])
     return decode(newest, feed).select("msg_key", *feed.schema.names)
+
+
+def _files_needed(log_bytes: int) -> int:
+    return math.ceil(log_bytes / _MAX_FILE_BYTES)

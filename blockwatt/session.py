@@ -17,6 +17,7 @@ Result = TypeVar("Result")
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows here are small but costly to process, so keep the cores busy even after a small shuffle.

@@ -3,10 +3,11 @@
 Both kinds deliver the columns of ``schemas.MESSAGE`` and take ``msg_key`` and ``msg_value``.
 """
 
-import re
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,30 @@ from blockwatt.session import small_table
 from blockwatt.sources.storage import SharedPath
 
 _NUMBER_WIDTH = 10
-_SEGMENT = re.compile(rf"(?P<number>\d{{{_NUMBER_WIDTH}}})_(?P<last_seq>-?\d+)_(?P<token>.+)")
 _ALL_SEGMENTS = "[0-9]*"
 
 # Kafka orders offsets per partition; leaving room for the partition makes ``seq`` unique.
 _MAX_KAFKA_PARTITIONS = 1 << 16
 
 
+class _Segment(NamedTuple):
+    number: int
+    last_seq: int
+    token: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Segment":
+        number, last_seq, token = name.split("_", 2)
+        return cls(int(number), int(last_seq), token)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:0{_NUMBER_WIDTH}d}_{self.last_seq}_{self.token}"
+
+
+_BEFORE_FIRST = _Segment(number=0, last_seq=-1, token="")
+
+
 @dataclass(frozen=True)
 class FileFeed:
     """A feed in a shared folder, with one writer at a time.
@@ -39,30 +57,35 @@ class FileFeed:
     def read(self) -> DataFrame:
         """Every message published so far."""
         spark = self.folder.spark
-        if not self._segments():
+        if self._newest() == _BEFORE_FIRST:
             return small_table(spark, MESSAGE)
         return spark.read.schema(MESSAGE).parquet(f"{self.folder}/{_ALL_SEGMENTS}")
 
     def stream(self, settings: StreamSettings, checkpoint: SharedPath) -> DataFrame:
         """The messages as a stream. Its first start decides for good where it begins."""
         marker = checkpoint / "skipped-segments"
-        marker.write_once(str(self._last_number() if settings.start == "latest" else 0))
+        marker.write_once(str(self._newest().number if settings.start == "latest" else 0))
         reader = self.folder.spark.readStream.schema(MESSAGE)
         if settings.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
         return reader.parquet(f"{self.folder}/{_segments_after(int(marker.read_text()))}")
 
+    def arrange(self, records: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+        """Lay records out so that, once published, all of them arrive in ``order``."""
+        # The last sort key lets very many copies of one record spread over several tasks.
+        tagged = records.withColumn("_origin", F.spark_partition_id())
+        return tagged.orderBy(order, *key, "_origin").drop("_origin")
+
     def publish(self, messages: DataFrame, token: str | None = None) -> int:
         """Append messages in their partition and row order, and return how many there are.
 
         A write that repeats the ``token`` of the newest segment is a retry and adds nothing.
         """
-        newest = self._segments()[-1:]
-        if newest and newest[0]["token"] == token:
+        newest = self._newest()
+        if newest.token == token:
             return messages.count()
-        next_seq = int(newest[0]["last_seq"]) + 1 if newest else 0
         numbered = messages.select(
-            (F.monotonically_increasing_id() + next_seq).alias("seq"),
+            (F.monotonically_increasing_id() + (newest.last_seq + 1)).alias("seq"),
             "msg_key",
             "msg_value",
             F.current_timestamp().alias("broker_ts"),
@@ -84,22 +107,22 @@ class FileFeed:
                 files = [name for name in draft.names() if name.startswith("part-")]
                 for position, name in enumerate(sorted(files, key=_file_order)):
                     (draft / name).set_modified(started + position)
-                number = f"{self._last_number() + 1:0{_NUMBER_WIDTH}d}"
-                draft.rename(self.folder / f"{number}_{totals['last']}_{token or uuid.uuid4().hex}")
+                number = self._newest().number + 1
+                segment = _Segment(number, totals["last"], token or uuid.uuid4().hex)
+                draft.rename(self.folder / segment.name)
         return totals["rows"]
 
-    def _segments(self) -> list[re.Match]:
-        return [match for match in map(_SEGMENT.fullmatch, self.folder.names()) if match]
-
-    def _last_number(self) -> int:
-        return max((int(segment["number"]) for segment in self._segments()), default=0)
+    def _newest(self) -> _Segment:
+        name = (self.folder / _ALL_SEGMENTS).last_name()
+        return _Segment.parse(name) if name else _BEFORE_FIRST
 
 
 @dataclass(frozen=True)
 class KafkaFeed:
     """A feed in a Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    Delivery is at least once; every consumer in this library tolerates repeats.
+    Delivery is at least once; every consumer in this library tolerates repeats. ``seq`` is the
+    true order of arrival within a partition, and so for each key, but not between partitions.
     """
 
     spark: SparkSession
@@ -116,13 +139,17 @@ class KafkaFeed:
         options = self.source_options(settings)
         return from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
+    def arrange(self, records: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+        """Lay records out so that those of one ``key`` have one sender and arrive in ``order``."""
+        return records.repartition(*key).sortWithinPartitions(order)
+
     def publish(self, messages: DataFrame, token: str | None = None) -> int:
         """Send messages, to the partition that a ``partition`` column names, and count them."""
         written = Observation()
         records = to_kafka(messages).observe(written, F.count("*").alias("rows"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
         records.write.format("kafka").options(**options).save()
-        return written.get.get("rows", 0)
+        return written.get["rows"]
 
     def source_options(self, settings: StreamSettings) -> dict[str, object]:
         """The connector's options for reading with the given settings."""

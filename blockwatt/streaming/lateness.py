@@ -59,19 +59,17 @@ def start_late_report(workspace: Workspace, rule: LatenessRule) -> StreamJob:
         firsts = rows.where(F.col("is_repeat").isNotNull()).select("seq", "is_repeat")
         is_late = F.col("seconds_behind") >= rule.limit_seconds
         late = _with_seconds_behind(job, batch, messages).where(is_late)
-        late_messages(workspace, rule).append(late.join(firsts, "seq", "left").fillna(True))
+        judged = late.join(firsts, "seq", "left").fillna({"is_repeat": True})
+        late_messages(workspace, rule).append(judged)
 
     # Each batch carries its messages and, from state, the first ``seq`` of each of their records.
     # Matching the two on ``seq`` rather than on the record leaves no hot join key.
     received = job.subscribe(rule.feed)
     counted = received.observe("received", F.count("*").alias("messages_read"))
     firsts = rule.usable(received).groupBy(*rule.key).agg(F.min("seq").alias("seq"))
-    both = (
-        rule.usable(counted)
-        .select("seq", "site_id", "event_time")
-        .unionByName(firsts.select("seq", F.lit(False).alias("is_repeat")), True)
-    )
-    return job.start(both, report)
+    originals = firsts.select("seq", F.lit(False).alias("is_repeat"))
+    arrivals = rule.usable(counted).select("seq", "site_id", "event_time")
+    return job.start(arrivals.unionByName(originals, allowMissingColumns=True), report)
 
 
 def late_messages(workspace: Workspace, rule: LatenessRule) -> ParquetTable:
@@ -88,7 +86,8 @@ def start_forecast_gate(workspace: Workspace, rule: LatenessRule = LATE_FORECAST
         blocks = batch.cache(batch.rows)
         behind = F.coalesce("seconds_behind", F.lit(0.0))
         on_time = _with_seconds_behind(job, batch, blocks).where(behind < rule.limit_seconds)
-        passed = batch.publish(batch.cache(on_time).orderBy("seq"), ON_TIME_BLOCKS)
+        ordered = workspace.feed(ON_TIME_BLOCKS).arrange(batch.cache(on_time), rule.key, "seq")
+        passed = batch.publish(ordered, ON_TIME_BLOCKS)
         return {"rows_out": passed, "late_messages": blocks.count() - passed}
 
     return job.start(rule.usable(job.subscribe(rule.feed)), pass_on)

@@ -4,8 +4,7 @@ import math
 
 import numpy as np
 
-from blockwatt.plans import features, features_sql, ingest, models, models_sql
-from blockwatt.sources.messages import FEEDS
+from blockwatt.plans import features, features_sql, ingest, ingest_sql, models, models_sql
 from tests.support import run_sql
 
 
@@ -29,8 +28,8 @@ def test_sketched_quartiles_are_within_one_percent_of_rank(spark, sample_data):
 
 
 def test_sketched_temperature_bands_cover_every_group(spark, sample_data):
-    sql = f"WITH {features_sql.temperature_bands} FROM temperature_bands"
-    groups = run_sql(sample_data, sql).to_pandas().groupby(["primary_use", "temp_bin"]).energy_6h
+    bands = run_sql(sample_data, features_sql.TEMPERATURE_BANDS).to_pandas()
+    groups = bands.groupby(["primary_use", "temp_bin"]).energy_6h
     estimates = features.energy_by_temperature_approx(spark, sample_data).collect()
     assert len(estimates) == groups.ngroups
     for estimate in estimates:
@@ -65,14 +64,9 @@ def test_samples_keep_two_fifths_of_every_site_on_both_sides(spark, sample_data)
 
 
 def test_distinct_key_estimates_are_within_five_percent(spark, sample_data):
-    sql = " UNION ALL ".join(
-        f"""SELECT '{feed.archive}' AS feed, make_timestamp(epoch_us(broker_ts))::DATE
-            AS arrival_date, count(*) AS received, count(msg_key) AS keyed,
-            count(DISTINCT msg_key) AS truth FROM {feed.archive} GROUP BY ALL"""
-        for feed in FEEDS
-    )
-    exact = run_sql(sample_data, sql).to_pandas()
+    exact = run_sql(sample_data, ingest_sql.DAILY_KEY_COUNTS).to_pandas()
     estimated = ingest.feed_distinct_keys_approx(spark, sample_data).toArrow().to_pandas()
     both = estimated.merge(exact, on=["feed", "arrival_date", "received", "keyed"])
     assert len(both) == len(exact) == len(estimated)
-    assert ((both.distinct_keys - both.truth).abs() <= np.maximum(0.05 * both.truth, 2)).all()
+    error = (both.distinct_keys - both.exact_keys).abs()
+    assert (error <= np.maximum(0.05 * both.exact_keys, 2)).all()

@@ -62,9 +62,9 @@ def deployment(spark, tmp_path_factory) -> Workspace:
     config = folder / "settings.toml"
     config.write_text(SETTINGS.format(folder=folder))
 
-    jobs = "export-weather publish-weather train-model serving-chain backfill-forecasts build-report"
     with session_settings(spark, {"spark.sql.session.timeZone": "UTC"}):
-        main(["--config", str(config), *jobs.split()])
+        main(["--config", str(config), "export-weather", "publish-weather", "train-model"])
+        main(["--config", str(config), "serving-chain", "backfill-forecasts", "build-report"])
     return Workspace(spark, load_config(config))
 
 
@@ -125,6 +125,8 @@ def test_saved_features_are_reused_without_the_raw_inputs(deployment):
         ('output = "x"\n[streaming]\nstart = "now"', "start must be one of"),
         ('output = "x"\n[streaming]\nstrat = "latest"', "unknown settings"),
         ('output = "x"\n[search]\nfolds = 1', "folds must be at least 2"),
+        ('output = "x"\n[model]\ntrain_fraction = 1.0', "train_fraction must lie in"),
+        ('output = "x"\n[model]\nexcluded_buildings = [17]', "must be quoted"),
     ],
 )
 def test_bad_settings_are_explained_before_spark_starts(tmp_path, capsys, text, complaint):

@@ -204,7 +204,8 @@ def test_building_totals_follow_corrections_and_the_window(workspace, monkeypatc
     assert totals() == [(on(1), 1.0, 1), (on(2), 1.5, 1), (on(3), 9.0, 1)]
 
     send(workspace, BUILDING_BLOCKS, "link check")
-    send(workspace, BUILDING_BLOCKS, block("a", 2, 2.0), block("b", 2, 3.0), block("moves", 4, None))
+    second = [block("a", 2, 2.0), block("b", 2, 3.0), block("moves", 4, None)]
+    send(workspace, BUILDING_BLOCKS, *second)
     fail_once(monkeypatch, ParquetTable, "append", "ledger", after_writing=True)
     with pytest.raises(StreamFailure):
         totals()

@@ -51,6 +51,15 @@ def test_building_size_is_among_the_most_important_features(run):
     assert report.place["latent_s"] <= 4
 
 
+def test_the_best_searched_setting_beats_the_mean(run, sides):
+    train, test = sides
+    report = run(models.quick_tree_search).sort_values("place")
+    assert list(report.place) == [1, 2, 3, 4, 5, 6]
+    assert report.cv_rmsle.is_monotonic_increasing
+    assert (report.train_rows == len(train)).all()
+    assert report.test_rmsle.iloc[0] < rmsle(train.energy_6h.mean(), test.energy_6h)
+
+
 def test_the_model_carries_over_to_other_buildings_and_live_weather(run):
     sites = run(forecasts.live_forecast_accuracy)
     assert sites.pair_count @ sites.rmsle**2 < sites.pair_count @ sites.baseline_rmsle**2
