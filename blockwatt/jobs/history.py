@@ -16,6 +16,7 @@ from blockwatt.session import concurrently, small_table
 from blockwatt.sources.csv_files import read_export, write_export
 from blockwatt.sources.datasets import read_table, save_table
 from blockwatt.sources.messages import WEATHER, encode
+from blockwatt.sources.storage import materialize
 from blockwatt.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def publish_weather(workspace: Workspace, first_send_time: int | None = None) ->
     """
     settings = workspace.config.feeds
     send_time = F.col("tick") + (first_send_time or int(time.time()))
-    prepared = read_export(workspace.path(_EXPORT), PREPARED_WEATHER)
+    prepared = materialize(read_export(workspace.path(_EXPORT), PREPARED_WEATHER))
     records = with_ticks(prepared, settings.tick_size).withColumn("weather_ts", send_time)
     feed = workspace.feed(WEATHER)
     ordered = feed.arrange(records, WEATHER.key, "timestamp")

@@ -3,11 +3,12 @@
 A model is a ``PipelineModel``: the category encoding followed by the trees.
 """
 
-import json
 import math
 import re
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
@@ -29,10 +30,10 @@ from blockwatt.schemas import (
 from blockwatt.session import concurrently, small_table
 from blockwatt.sources.storage import SharedPath, checkpoint_root, current_output, replace_output
 
-# Every tree level is a Spark job. Below the first figure a task costs more to schedule than to
-# run; above the second its rows no longer sit comfortably in an executor's cache.
-_MIN_TASK_ROWS = 25_000
-_MAX_TASK_ROWS = 2_000_000
+# Rows times vector slots per task. Every tree level is a Spark job: below the first figure a task
+# costs more to schedule than to run, and above the second it no longer fits comfortably in memory.
+_MIN_TASK_CELLS = 4_000_000
+_MAX_TASK_CELLS = 64_000_000
 
 
 def random_forest() -> RandomForestRegressor:
@@ -62,9 +63,9 @@ def model_families() -> dict[str, Estimator]:
 def training_vectors(encoder: PipelineModel, train: DataFrame, *extra: Column) -> DataFrame:
     """Encode training rows once, in tasks of a good size and in a repeatable order."""
     spark = train.sparkSession
-    rows = train.count()
-    tasks = min(math.ceil(rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    tasks = max(tasks, math.ceil(rows / _MAX_TASK_ROWS))
+    cells = train.count() * len(slots(encoder))
+    tasks = min(math.ceil(cells / _MIN_TASK_CELLS), spark.sparkContext.defaultParallelism)
+    tasks = max(tasks, math.ceil(cells / _MAX_TASK_CELLS))
     arranged = train.repartition(tasks, *BUILDING_BLOCK).sortWithinPartitions(*BUILDING_BLOCK)
     # Boosting also checkpoints its residuals there, so a lost executor replays few trees.
     checkpoint_root(spark)
@@ -91,25 +92,20 @@ def staged_predictions(
 
     A boosted model contains all shorter ones, so one fit and one pass serve every length.
     """
-    # A tree lists its leaves in the order in which ``leafCol`` numbers them.
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for tree, weight in zip(trees.toDebugString.split("  Tree ")[1:], trees.treeWeights)
-    ]
-    lookup = F.from_json(F.lit(json.dumps(leaf_values)), "array<array<double>>")
-    steps = F.transform("_leaves", lambda leaf, tree: lookup[tree][leaf.cast("int")])
-    spans = F.lit([[start + 1, end - start] for start, end in zip([0, *stages], stages)])
-
-    def extend(totals: Column, span: Column) -> Column:
-        so_far = F.coalesce(F.try_element_at(totals, F.lit(-1)), F.lit(0.0))
-        added = F.slice("_steps", span[0], span[1])
-        return F.array_append(totals, F.aggregate(added, so_far, lambda a, b: a + b))
-
-    totals = F.aggregate(spans, F.array().cast("array<double>"), extend)
+    leaf_values = _weighted_leaf_values(trees)
+    first_leaf = np.cumsum([0, *map(len, leaf_values[:-1])])
+    values = np.concatenate(leaf_values)
+    last_trees = np.array(stages) - 1
+
+    # Spark has no running sum over an array.
+    @F.pandas_udf("array<double>")
+    def running_totals(leaves: pd.Series) -> pd.Series:
+        steps = values[np.stack(leaves).astype(int) + first_leaf]
+        return pd.Series(list(steps.cumsum(axis=1)[:, last_trees]))
+
+    totals = running_totals(vector_to_array(F.col("_leaves"), "float32"))
     return (
         trees.transform(vectors, {trees.leafCol: "_leaves"})
-        .select(LABEL, F.explode(F.array(vector_to_array(F.col("_leaves")))).alias("_leaves"))
-        .select(LABEL, F.explode(F.array(steps)).alias("_steps"))
         .select(LABEL, F.posexplode(totals).alias("_stage", "prediction"))
         .select(LABEL, F.lit(list(stages))[F.col("_stage")].alias("round_no"), "prediction")
     )
@@ -140,11 +136,18 @@ def save_model(model: PipelineModel, folder: SharedPath) -> None:
 
 def load_model(folder: SharedPath) -> PipelineModel:
     """Load the model last saved in ``folder``."""
-    if not folder.exists():
-        raise FileNotFoundError(f"no model has been saved in {folder}")
     return PipelineModel.load(str(current_output(folder)))
 
 
+def _weighted_leaf_values(trees: GBTRegressionModel) -> list[list[float]]:
+    """What each leaf of each tree adds to a prediction, in the order that ``leafCol`` numbers."""
+    descriptions = trees.toDebugString.split("  Tree ")[1:]
+    return [
+        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
+        for description, weight in zip(descriptions, trees.treeWeights, strict=True)
+    ]
+
+
 def _slot_shares(model: PipelineModel) -> list[tuple[str, str, float]]:
     shares = model.stages[-1].featureImportances.toArray()
     return [(*slot, float(share)) for slot, share in zip(slots(model), shares, strict=True)]

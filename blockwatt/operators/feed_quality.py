@@ -16,7 +16,8 @@ from blockwatt.sources.messages import (
     usable_records,
 )
 
-# A sketch with 2 ** 14 buckets has a standard error below 1%.
+# The sketch keeps the 2 ** 14 lowest key hashes. It is exact up to that many keys, has a standard
+# error below 1% beyond, and does not depend on the order of the messages.
 _SKETCH_SIZE_LOG2 = 14
 
 
@@ -55,7 +56,7 @@ def daily_key_estimates(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     ).agg(
         F.count("*").alias("received"),
         F.count("msg_key").alias("keyed"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, _SKETCH_SIZE_LOG2)).alias("distinct_keys"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(key, _SKETCH_SIZE_LOG2)).alias("distinct_keys"),
     )
 
 

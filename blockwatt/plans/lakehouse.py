@@ -13,9 +13,9 @@ from blockwatt.plans.replay import Replay
 from blockwatt.schemas import SITE_DAY
 from blockwatt.sources import messages as feeds
 from blockwatt.sources.datasets import load_messages
-from blockwatt.sources.tables import merge_outcomes
 from blockwatt.streaming.lakehouse import (
     TABLES,
+    merge_records,
     start_table_sink,
     store_records,
     stored_records,
@@ -56,13 +56,9 @@ def gold_building_blocks_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load half of the building forecasts, merge in the rest and say what became of each."""
     feed = feeds.BUILDING_BLOCKS
     workspace = Workspace.temporary(spark, data_dir)
-
-    def merge(batch: DataFrame) -> DataFrame:
-        store_records(workspace, feed, table_records(batch, feed))
-        return workspace.table(TABLES[feed]).read()
-
-    before, after = map(merge, split_in_half(load_messages(spark, data_dir, feed), "seq"))
-    return merge_outcomes(TABLES[feed], before, after)
+    first, second = split_in_half(load_messages(spark, data_dir, feed), "seq")
+    store_records(workspace, feed, table_records(first, feed))
+    return merge_records(workspace, feed, table_records(second, feed))
 
 
 def lakehouse_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,9 +57,11 @@ class FileFeed:
     def read(self) -> DataFrame:
         """Every message published so far."""
         spark = self.folder.spark
-        if self._newest() == _BEFORE_FIRST:
+        # Spark takes two scans of the same paths for the same rows, so each segment is named.
+        segments = [f"{self.folder}/{name}" for name in self.folder.names() if name[0].isdigit()]
+        if not segments:
             return small_table(spark, MESSAGE)
-        return spark.read.schema(MESSAGE).parquet(f"{self.folder}/{_ALL_SEGMENTS}")
+        return spark.read.schema(MESSAGE).parquet(*segments)
 
     def stream(self, settings: StreamSettings, checkpoint: SharedPath) -> DataFrame:
         """The messages as a stream. Its first start decides for good where it begins."""

@@ -150,8 +150,8 @@ def current_output(folder: SharedPath) -> SharedPath:
         candidate = folder / versions[number]
         if (candidate / _COMPLETE).exists():
             return candidate
-    if versions:
-        raise FileNotFoundError(f"{folder} holds no complete version")
+    if versions or not folder.exists():
+        raise FileNotFoundError(f"no job has finished writing {folder} yet")
     return folder
 
 

@@ -65,7 +65,7 @@ class ParquetTable:
         return self.spec.winners(versions if where is None else versions.where(where))
 
     def versions(self) -> DataFrame:
-        """Every version stored at the time of this call."""
+        """Every stored version. Materialize a read that must show the state before a write."""
         spark, schema, partition = self.folder.spark, self.spec.stored_schema, self.spec.partition
         if not self.folder.exists():
             return small_table(spark, schema)
@@ -123,15 +123,3 @@ class HudiTable:
 
 
 KeyedTable = ParquetTable | HudiTable
-
-
-def merge_outcomes(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
-    """The records read ``after`` an upsert, each marked ``inserted``, ``updated`` or ``kept``."""
-    earlier = before.select(*spec.key, F.col("seq").alias("_earlier_seq"))
-    outcome = (
-        F.when(F.col("_earlier_seq").isNull(), "inserted")
-        .when(F.col("_earlier_seq") == F.col("seq"), "kept")
-        .otherwise("updated")
-    )
-    compared = after.join(earlier, list(spec.key), "left")
-    return compared.select(*spec.schema.names, outcome.alias("outcome"))

@@ -4,11 +4,13 @@ Nothing here is too late: the greatest send time wins whenever it arrives, then
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blockwatt.operators.live_weather import observation_columns
 from blockwatt.schemas import BRONZE_WEATHER
 from blockwatt.sources import messages as feeds
 from blockwatt.sources.messages import FeedSpec, usable_records, valid_weather
+from blockwatt.sources.storage import materialize
 from blockwatt.sources.tables import TableSpec
 from blockwatt.streaming.runner import StreamJob
 from blockwatt.workspace import Workspace
@@ -43,6 +45,21 @@ def store_records(workspace: Workspace, feed: FeedSpec, records: DataFrame) -> N
         workspace.table(TABLES[feed]).upsert(records)
 
 
+def merge_records(workspace: Workspace, feed: FeedSpec, records: DataFrame) -> DataFrame:
+    """Store records and return the whole table, marked ``inserted``, ``updated`` or ``kept``."""
+    spec = TABLES[feed]
+    table = workspace.table(spec)
+    earlier = materialize(table.read().select(*spec.key, F.col("seq").alias("_earlier_seq")))
+    store_records(workspace, feed, records)
+    outcome = (
+        F.when(F.col("_earlier_seq").isNull(), "inserted")
+        .when(F.col("_earlier_seq") == F.col("seq"), "kept")
+        .otherwise("updated")
+    )
+    compared = table.read().join(earlier, list(spec.key), "left")
+    return compared.select(*spec.schema.names, outcome.alias("outcome"))
+
+
 def start_table_sink(workspace: Workspace, feed: FeedSpec) -> StreamJob:
     """Keep a feed's table up to date, from a position of its own."""
     job = StreamJob(workspace, TABLES[feed].name)

@@ -6,6 +6,15 @@ import pytest
 from blockwatt.session import session_settings, start_session
 from tests.awkward import write_with_awkward_rows
 
+# The tests run thousands of tiny tasks, for which large buffers and deep JIT compilation are waste.
+SMALL_TASK_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    ),
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +26,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": False,
+        **SMALL_TASK_SETTINGS,
     }
     session = start_session("blockwatt tests", settings)
     session.sparkContext.setLogLevel("OFF")

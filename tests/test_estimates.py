@@ -3,9 +3,13 @@
 import math
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from blockwatt.operators.feed_quality import daily_key_estimates
 from blockwatt.plans import features, features_sql, ingest, ingest_sql, models, models_sql
-from tests.support import run_sql
+from blockwatt.sources.messages import WEATHER
+from tests.support import at, run_sql
 
 
 def assert_near_quartiles(estimate, values):
@@ -70,3 +74,15 @@ def test_distinct_key_estimates_are_within_five_percent(spark, sample_data):
     assert len(both) == len(exact) == len(estimated)
     error = (both.distinct_keys - both.exact_keys).abs()
     assert (error <= np.maximum(0.05 * both.exact_keys, 2)).all()
+
+
+def test_redelivery_and_order_do_not_move_a_large_estimate(spark):
+    key = F.when(F.col("id") == 0, "").otherwise(F.col("id").cast("string"))
+    once = spark.range(100_000).select(key.alias("msg_key"), F.lit(at()).alias("broker_ts"))
+    again = once.union(once.limit(30_000)).repartition(3)
+    first, second, few = (
+        daily_key_estimates(messages, WEATHER).first().distinct_keys
+        for messages in (once.coalesce(1), again, once.limit(2))
+    )
+    assert first == second == pytest.approx(100_000, rel=0.05)
+    assert few == 2

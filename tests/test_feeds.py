@@ -27,6 +27,14 @@ def test_messages_are_numbered_in_the_order_published(spark, feed):
     assert [value for _, value in rows(feed.read(), "seq", "msg_value")] == list("cabed")
 
 
+def test_an_earlier_read_stays_distinct_from_a_later_one_in_the_same_query(spark, feed):
+    feed.publish(messages(spark, "a"))
+    earlier = feed.read().groupBy("msg_key").count()
+    feed.publish(messages(spark, "b"))
+    later = feed.read().groupBy("msg_key").count()
+    assert rows(earlier.union(later)) == [("key", 1), ("key", 2)]
+
+
 def test_a_retried_write_adds_nothing(spark, feed):
     for token in ("job-0", "job-0", "job-1"):
         assert feed.publish(messages(spark, token), token) == 1

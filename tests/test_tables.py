@@ -1,25 +1,22 @@
-import pytest
-
+from blockwatt.config import Config
 from blockwatt.sources.messages import PREDICTIONS
 from blockwatt.sources.storage import SharedPath
-from blockwatt.sources.tables import HudiTable, ParquetTable, merge_outcomes
-from blockwatt.streaming.lakehouse import TABLES
+from blockwatt.sources.tables import HudiTable, ParquetTable
+from blockwatt.streaming.lakehouse import TABLES, merge_records
+from blockwatt.workspace import Workspace
 from tests.support import at, frame, rows
 
 SPEC = TABLES[PREDICTIONS]
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    return ParquetTable(SPEC, SharedPath(spark, tmp_path / "table"))
-
-
 def versions(spark, *records):
     names = ("record_key", "site_id", "prediction", "event_time", "seq")
     return frame(spark, SPEC.stored_schema, (dict(zip(names, record)) for record in records))
 
 
-def test_the_greatest_send_time_wins_then_the_last_arrival(spark, table):
+def test_the_greatest_send_time_wins_then_the_last_arrival(spark, tmp_path):
+    workspace = Workspace(spark, Config(str(tmp_path)))
+    table = workspace.table(SPEC)
     first = versions(spark, *((key, "1", 1.0, at(2), seq) for seq, key in enumerate("abc")))
     second = versions(
         spark,
@@ -30,9 +27,7 @@ def test_the_greatest_send_time_wins_then_the_last_arrival(spark, table):
     )
     assert table.read().count() == 0
     table.upsert(first)
-    before = table.read()
-    table.upsert(second)
-    merged = merge_outcomes(SPEC, before, table.read())
+    merged = merge_records(workspace, PREDICTIONS, second)
     assert rows(merged, "record_key", "site_id", "prediction", "outcome") == [
         ("a", "2", None, "updated"),
         ("b", "1", 1.0, "kept"),
@@ -46,7 +41,8 @@ def test_the_greatest_send_time_wins_then_the_last_arrival(spark, table):
     assert rows(table.read()) == stored
 
 
-def test_site_ids_come_back_exactly_whatever_their_folder(spark, table, tmp_path):
+def test_site_ids_come_back_exactly_whatever_their_folder(spark, tmp_path):
+    table = ParquetTable(SPEC, SharedPath(spark, tmp_path / "table"))
     sites = sorted(["007", "7", "", "a/b", "..", "é", "x" * 300, "__HIVE_DEFAULT_PARTITION__"])
     table.upsert(versions(spark, *((site, site, 1.0, at(), 1) for site in sites)))
     assert rows(table.read(), "site_id") == [(site,) for site in sites]
