@@ -1,7 +1,7 @@
 """Settings shared by all jobs, read from one TOML file. ``conf/example.toml`` explains each."""
 
 import tomllib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, fields, is_dataclass
 from pathlib import Path
 
@@ -9,6 +9,7 @@ from blockwatt.operators.features import OUTLIER_DAILY_ENERGY
 from blockwatt.operators.publishing import FEED_PARTITIONS, TICK_SIZE
 from blockwatt.operators.reports import RECENT_PREDICTIONS, RETENTION_DAYS
 from blockwatt.schemas import BUILDING_BLOCK
+from blockwatt.sources.messages import FEEDS
 
 
 class ConfigError(ValueError):
@@ -41,6 +42,7 @@ class FeedSettings:
         _require_positive(self, "partitions", "tick_size")
         if self.transport == "kafka" and not self.bootstrap_servers:
             raise ConfigError("the kafka transport needs bootstrap_servers")
+        _require_known(self.topics, [feed.name for feed in FEEDS])
 
 
 @dataclass(frozen=True)
@@ -155,9 +157,7 @@ def load_config(path: str | Path) -> Config:
 
 def _build(section: type, values: Mapping[str, object]):
     kinds = {setting.name: setting.type for setting in fields(section)}
-    unknown = sorted(set(values) - set(kinds))
-    if unknown:
-        raise ConfigError(f"unknown settings {unknown}; known here are {sorted(kinds)}")
+    _require_known(values, kinds)
     return section(
         **{
             name: _build(kinds[name], value) if is_dataclass(kinds[name]) else value
@@ -166,6 +166,11 @@ def _build(section: type, values: Mapping[str, object]):
     )
 
 
+def _require_known(given: Collection[str], known: Collection[str]) -> None:
+    if unknown := sorted(set(given) - set(known)):
+        raise ConfigError(f"unknown settings {unknown}; known here are {sorted(known)}")
+
+
 def _require_choice(section: object, name: str, *choices: object) -> None:
     value = getattr(section, name)
     if value not in choices:

@@ -89,7 +89,7 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class HudiTable:
-    """A keyed Apache Hudi merge-on-read table. Needs the Hudi bundle on the class path."""
+    """A keyed Apache Hudi merge-on-read table. Needs a Hudi 1.1 bundle on the class path."""
 
     spec: TableSpec
     folder: SharedPath

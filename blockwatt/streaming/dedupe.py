@@ -13,6 +13,7 @@ from blockwatt.schemas import (
     TIMESTAMP,
     struct,
 )
+from blockwatt.sources.messages import WEATHER
 from blockwatt.sources.tables import TableSpec
 from blockwatt.streaming.inference import new_observations
 from blockwatt.streaming.runner import StreamJob
@@ -39,7 +40,8 @@ FIRST_BLOCKS = TableSpec("first_blocks", BUILDING_BLOCK_RECORD, ARRIVAL, ARRIVAL
 def start_weather_dedupe(workspace: Workspace) -> StreamJob:
     """Write the first valid message for each site and timestamp to ``OBSERVATIONS``."""
     job = StreamJob(workspace, OBSERVATIONS.name)
-    return _start_copy(job, new_observations(job).withColumns(observation_columns()), OBSERVATIONS)
+    observations = new_observations(workspace, job.subscribe(WEATHER))
+    return _start_copy(job, observations.withColumns(observation_columns()), OBSERVATIONS)
 
 
 def start_block_dedupe(workspace: Workspace) -> StreamJob:

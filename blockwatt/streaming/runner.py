@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blockwatt.schemas import DOUBLE, LONG, struct
 from blockwatt.session import caching, session_settings, small_table
 from blockwatt.sources.messages import FeedSpec, encode
+from blockwatt.sources.storage import SharedPath
 from blockwatt.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -117,7 +118,7 @@ class StreamJob:
                 record.update(observed.asDict())
             line = json.dumps(record)
             logger.info("%s %s", self.name, line)
-            self.workspace.path("logs", self.name, f"{progress.batchId:010d}.json").write_once(line)
+            self.workspace.path("logs", self.name, _batch_file(progress.batchId)).write_once(line)
 
     def _state_settings(self) -> dict[str, object]:
         conf = self.workspace.spark.conf
@@ -138,21 +139,21 @@ class HighWaterMark:
 
     def before(self, batch: Batch) -> int | None:
         """The mark of all earlier batches."""
-        return self._read(batch.number - 1) if batch.number else None
+        return json.loads(self._file(batch.number - 1).read_text()) if batch.number else None
 
     def advance(self, batch: Batch, value: int | None) -> int | None:
         """Raise the mark to a batch's greatest ``value`` and return it. Call it in every batch."""
         mark = max((v for v in (self.before(batch), value) if v is not None), default=None)
-        (self._folder / str(batch.number)).write_once(json.dumps(mark))
+        self._file(batch.number).write_once(json.dumps(mark))
         return mark
 
     def latest(self) -> int | None:
         """The mark after the newest batch."""
-        numbers = [int(name) for name in self._folder.names() if name.isdigit()]
-        return self._read(max(numbers)) if numbers else None
+        name = (self._folder / "[0-9]*").last_name()
+        return json.loads((self._folder / name).read_text()) if name else None
 
-    def _read(self, number: int) -> int | None:
-        return json.loads((self._folder / str(number)).read_text())
+    def _file(self, batch_number: int) -> SharedPath:
+        return self._folder / _batch_file(batch_number)
 
 
 def supervise(starting: Iterable[StreamJob]) -> None:
@@ -192,6 +193,10 @@ def read_batch_log(workspace: Workspace, name: str, counts: Sequence[str] = ())
     return workspace.spark.read.schema(schema).json(str(folder))
 
 
+def _batch_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _ended_early(job: StreamJob) -> bool:
     is_endless = job.workspace.config.streaming.trigger_interval is not None
     return not job.query.isActive and (is_endless or job.query.exception() is not None)

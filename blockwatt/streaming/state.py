@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Spark refuses to chain aggregations in update mode, because a re-emitted row would be counted
 # again downstream. Here that cannot happen: ``first_arrivals`` emits each key once, and
-# ``with_debut`` keeps one version of a row however often it comes.
+# ``with_previous_count`` keeps one version of a row however often it comes.
 CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
@@ -30,25 +30,35 @@ def drop_late(stream: DataFrame, time_column: str, hours: int | None) -> DataFra
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's row with the lowest ``seq``, emitted once, in the batch that brings it."""
-    first = F.min_by(_other_columns(stream, keys), "seq")
-    return _one_per_key(stream, keys, first).where("is_debut").drop("is_debut")
-
-
-def with_debut(updates: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Pass updated rows on, with ``is_debut`` set in the first batch that has their key."""
-    return _one_per_key(updates, keys, F.max_by(_other_columns(updates, keys), version))
-
-
-def _other_columns(stream: DataFrame, keys: Sequence[str]) -> Column:
-    return F.struct(*(name for name in stream.columns if name not in keys))
-
-
-def _one_per_key(stream: DataFrame, keys: Sequence[str], chosen: Column) -> DataFrame:
     # In a stream, current_timestamp() identifies the batch and stays the same on a retry. Only
     # keys that the batch touches are emitted, so a key seen in a single batch is new in this one.
     return (
         stream.withColumn("_batch", F.current_timestamp())
         .groupBy(*keys)
-        .agg(chosen.alias("_row"), (F.min("_batch") == F.max("_batch")).alias("is_debut"))
-        .select(*keys, "_row.*", "is_debut")
+        .agg(
+            F.min_by(_other_columns(stream, keys), "seq").alias("_row"),
+            (F.min("_batch") == F.max("_batch")).alias("_is_new"),
+        )
+        .where("_is_new")
+        .select(*keys, "_row.*")
+    )
+
+
+def with_previous_count(updates: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Pass on an aggregation's updated rows, with what their growing ``count`` was before.
+
+    ``previous_count`` is 0 for a new key. State gains one number per batch that changes a key.
+    """
+    earlier = F.get(F.sort_array(F.collect_list(count), asc=False), 1)
+    return (
+        updates.groupBy(*keys)
+        .agg(
+            F.max_by(_other_columns(updates, keys), count).alias("_row"),
+            F.coalesce(earlier, F.lit(0)).alias("previous_count"),
+        )
+        .select(*keys, "_row.*", "previous_count")
     )
+
+
+def _other_columns(stream: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(name for name in stream.columns if name not in keys))

@@ -124,6 +124,7 @@ def test_saved_features_are_reused_without_the_raw_inputs(deployment):
         ('output = "x"\n[feeds]\ntransport = "kafka"', "needs bootstrap_servers"),
         ('output = "x"\n[streaming]\nstart = "now"', "start must be one of"),
         ('output = "x"\n[streaming]\nstrat = "latest"', "unknown settings"),
+        ('output = "x"\n[feeds.topics]\nwether = "w"', "unknown settings ['wether']"),
         ('output = "x"\n[search]\nfolds = 1', "folds must be at least 2"),
         ('output = "x"\n[model]\ntrain_fraction = 1.0', "train_fraction must lie in"),
         ('output = "x"\n[model]\nexcluded_buildings = [17]', "must be quoted"),

@@ -9,6 +9,7 @@ from blockwatt.jobs import serving
 from blockwatt.operators.scoring import formula_model
 from blockwatt.plans.replay import last_published
 from blockwatt.schemas import HOUR_BLOCKS, MESSAGE
+from blockwatt.session import concurrently
 from blockwatt.sources.feeds import FileFeed
 from blockwatt.sources.messages import (
     BUILDING_BLOCKS,
@@ -114,6 +115,33 @@ def test_a_batch_that_fails_between_its_writes_leaves_the_feeds_in_agreement(
     assert rows(log, "batch_id", *inference.LOGGED_COUNTS) == [(0, 6, 1, 1)]
 
 
+def test_a_batch_survives_the_loss_of_its_cached_rows_and_shuffle_files(
+    spark, workspace, monkeypatch
+):
+    lost = []
+
+    def lose_everything_first(*arguments):
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+            lost.append(rdd_id)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return concurrently(*arguments)
+
+    monkeypatch.setattr(inference, "concurrently", lose_everything_first)
+    send(workspace, WEATHER, *hours(*range(9)))
+    send(workspace, WEATHER, *hours(*range(7, 12), temperature=16.0))
+    serving.run_inference(workspace)
+    assert lost
+    assert published(workspace, PREDICTIONS, "prediction") == [(21.0,), (18.0,)]
+    assert published(workspace, WEATHER_BLOCKS, "weather_rows_in_block") == [(6,), (6,)]
+    log = read_batch_log(workspace, inference.INFERENCE, inference.LOGGED_COUNTS)
+    assert rows(log, "batch_id", "messages_read", *inference.LOGGED_COUNTS) == [
+        (0, 9, 9, 1, 1),
+        (1, 5, 3, 1, 1),
+    ]
+
+
 def test_a_live_start_skips_the_backlog_only_once(workspace):
     live = workspace.with_settings("streaming", start="latest")
     for arriving in (hours(*range(9)), hours(6, 7, 8, temperature=4.0), hours(9, 10, 11)):
