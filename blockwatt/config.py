@@ -57,10 +57,12 @@ class StreamSettings:
     state_partitions: int | None = None
     horizon_hours: int | None = None
     corrections: str = "ignore"
+    late_forecasts: str = "count"
 
     def __post_init__(self):
         _require_choice(self, "start", "earliest", "latest")
         _require_choice(self, "corrections", "ignore", "apply")
+        _require_choice(self, "late_forecasts", "count", "drop")
         _require_positive(self, "max_files_per_trigger", "max_offsets_per_trigger")
         _require_positive(self, "min_partitions", "state_partitions", "horizon_hours")
 

@@ -6,6 +6,7 @@ runs until stopped; without one it works off what its feed holds and ends.
 
 import json
 import logging
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
@@ -23,7 +24,7 @@ from blockwatt.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
-# State lives on local disk, not on the heap, unless the session has chosen otherwise.
+# State is kept off the heap and backed by the checkpoint, unless the session has chosen otherwise.
 _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +32,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 0.5
+_START_LOCK = threading.Lock()
 
 
 class StreamFailure(RuntimeError):
@@ -93,7 +95,8 @@ class StreamJob:
             .foreachBatch(run_batch)
         )
         # The query copies the session's settings as it starts.
-        with session_settings(stream.sparkSession, {**self._state_settings(), **(settings or {})}):
+        chosen = {**self._state_settings(), **(settings or {})}
+        with _START_LOCK, session_settings(stream.sparkSession, chosen):
             self.query = writer.start()
         return self
 

@@ -14,7 +14,7 @@ from blockwatt.sources import messages as feeds
 from blockwatt.sources.datasets import read_table
 from blockwatt.streaming.lakehouse import stored_records
 from blockwatt.workspace import Workspace
-from tests.support import at, building, observation, reading, rows
+from tests.support import at, building, observation, on, reading, rows
 
 SETTINGS = """
 output = "{folder}/output"
@@ -81,6 +81,15 @@ def test_training_saves_its_reports(deployment):
     assert sizes == [2, 12, 16, 2]
 
 
+def test_every_model_beats_the_mean_and_the_tuned_one_is_saved(deployment):
+    summary = read_table(deployment.path("training", "summary"))
+    better = summary.where("test_rmsle < baseline_rmsle")
+    assert rows(better, "model", "cutoff_date", "train_rows", "test_rows", "is_saved") == [
+        (model, on(4), 48, 12, model == "gbt_tuned")
+        for model in ("gbt", "gbt_tuned", "random_forest")
+    ]
+
+
 def test_the_serving_chain_fills_all_five_tables(deployment):
     per_day = [stored_records(deployment, feed).count() / DAYS for feed in feeds.FEEDS]
     assert per_day == [48, 8, 12, 12, 2]
