@@ -89,12 +89,19 @@ class SharedPath:
         finally:
             draft._fs.delete(draft._path, True)
 
-    def temporary_child(self, prefix: str) -> "SharedPath":
-        """Make a uniquely named folder in this one, removed when the Spark application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        child._fs.mkdirs(child._path)
-        child._fs.deleteOnExit(child._path)
-        return child
+
+class ScratchFolder(SharedPath):
+    """A new, uniquely named folder, removed when the Spark application ends at the latest."""
+
+    def __init__(self, parent: SharedPath, prefix: str):
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Give the space back early."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
 
 
 def checkpoint_root(spark: SparkSession) -> SharedPath:
@@ -109,15 +116,15 @@ def checkpoint_root(spark: SparkSession) -> SharedPath:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             local = SharedPath(spark, f"file://{tempfile.gettempdir()}")
-            root = str(local.temporary_child("blockwatt"))
+            root = str(ScratchFolder(local, "blockwatt"))
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(root)
     return SharedPath(spark, root)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> SharedPath:
+def scratch_folder(spark: SparkSession, purpose: str) -> ScratchFolder:
     """A new shared folder that lasts as long as the Spark application."""
-    return checkpoint_root(spark).temporary_child(purpose)
+    return ScratchFolder(checkpoint_root(spark), purpose)
 
 
 def materialize(df: DataFrame) -> DataFrame:
