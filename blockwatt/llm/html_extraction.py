@@ -6,7 +6,7 @@ best container is kept, along with those of its siblings that look like more of
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -38,7 +38,7 @@ _INVISIBLE = re.compile(r"""display\s*:\s*none|visibility\s*:\s*hidden|aria-hidd
 
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _CONTENT_BONUS = 25
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _SIBLING_POINTS = 0.2, 10
 _SHORT_LINE, _PROSE_LINE = 25, 80
 
 
@@ -71,6 +71,7 @@ def main_text(markup: str) -> str:
     elements = page.elements
     lines = list(_lines(page, _furniture(page)))
     link_share = _link_shares(elements, lines)
+    lines = _without_link_lists(elements, lines)
     points = [own * (1 - share) for own, share in zip(_points(elements, lines), link_share)]
 
     def merit(number: int) -> float:
@@ -78,10 +79,9 @@ def main_text(markup: str) -> str:
         return points[number] + is_content * min(_CONTENT_BONUS, 3 * points[number])
 
     best = max((number for number, own in enumerate(points) if own), key=merit, default=0)
-    kept = _with_siblings(best, elements, lines, points, link_share)
+    kept = _with_siblings(best, elements, lines, points)
     for number, element in enumerate(elements):
-        is_link_list = element.tag not in PARAGRAPHS and link_share[number] > 0.5
-        if element.parent in kept and not is_link_list:
+        if element.parent in kept:
             kept.add(number)
     return "\n".join(line.text for line in lines if line.block in kept)
 
@@ -111,7 +111,7 @@ def _furniture(page: Page) -> list[bool]:
     """
     elements = page.elements
     sizes = _totals(elements, [(piece.element, len(piece.text)) for piece in page.pieces])
-    titles = _totals(elements, [(at, 1) for at, own in enumerate(elements) if own.tag in ("h1", "main")])
+    titles = _totals(elements, enumerate(own.tag in ("h1", "main") for own in elements))
     furniture, in_article = [False], [False]
     for number, element in enumerate(elements[1:], 1):
         names = _names(element)
@@ -141,7 +141,7 @@ def _lines(page: Page, furniture: list[bool]) -> Iterator[_Line]:
             yield _Line(text, page.elements[pieces[0].element].block, min(linked, len(text)))
 
 
-def _totals(elements: list[Element], amounts: list[tuple[int, int]]) -> list[int]:
+def _totals(elements: list[Element], amounts: Iterable[tuple[int, int]]) -> list[int]:
     """For each element, the sum of the amounts that lie at or below it."""
     totals = [0] * len(elements)
     for number, amount in amounts:
@@ -157,6 +157,22 @@ def _link_shares(elements: list[Element], lines: list[_Line]) -> list[float]:
     return [own / max(size, 1) for own, size in zip(linked, sizes)]
 
 
+def _without_link_lists(elements: list[Element], lines: list[_Line]) -> list[_Line]:
+    """Drop the innermost lists and boxes that are mostly links. A single paragraph may be."""
+    excess = [0] * len(elements)
+    for line in lines:
+        excess[line.block] += 2 * line.linked - len(line.text)
+    is_list = [False] * len(elements)
+    for number in range(len(elements) - 1, 0, -1):
+        element = elements[number]
+        is_box = element.block == number and element.tag not in PARAGRAPHS
+        is_list[number] = is_box and excess[number] > 0
+        excess[element.parent] += 0 if is_list[number] else excess[number]
+    for number, element in enumerate(elements):
+        is_list[number] |= is_list[element.parent]
+    return [line for line in lines if not is_list[line.block]]
+
+
 def _points(elements: list[Element], lines: list[_Line]) -> list[float]:
     """What each container collects from the paragraphs below it."""
     container = [0]
@@ -180,31 +196,32 @@ def _points(elements: list[Element], lines: list[_Line]) -> list[float]:
 
 
 def _with_siblings(
-    best: int, elements: list[Element], lines: list[_Line], points: list, link_share: list
+    best: int, elements: list[Element], lines: list[_Line], points: list[float]
 ) -> set[int]:
     """The best container, or the article that it is a section of, and the siblings that go on."""
     sizes = _totals(elements, [(line.block, len(line.text)) for line in lines])
-    top = enclosing = best
-    while enclosing and elements[enclosing].tag != "article":
-        enclosing = elements[enclosing].parent
-    top = enclosing or top
+    article = best
+    while article and elements[article].tag != "article":
+        article = elements[article].parent
+    top = article or best
     while top and sizes[elements[top].parent] == sizes[top]:
         top = elements[top].parent
     peak = list(points)
     for number in range(len(elements) - 1, 0, -1):
         peak[elements[number].parent] = max(peak[elements[number].parent], peak[number])
+    enough = max(_SIBLING_SHARE * points[best], min(_SIBLING_POINTS, points[best] / 2))
 
     def goes_on(number: int, sibling: Element) -> bool:
         if sibling.tag in HEADINGS:
             return number < top
-        if enclosing:
-            return sibling.tag == "article" and peak[number] >= _SIBLING_SHARE * points[best]
+        if article:
+            return sibling.tag == "article" and peak[number] >= enough
         if sibling.tag in PARAGRAPHS or sibling.tag in _ARRANGING_TAGS:
             return sizes[number] >= _PROSE_LINE
         names = _names(sibling)
         is_twin = names == _names(elements[top]) and names not in (["div"], ["td"])
-        return is_twin or peak[number] >= max(_SIBLING_SHARE * points[best], min(10, points[best] / 2))
+        return is_twin or peak[number] >= enough
 
     parent = elements[top].parent
-    siblings = (own for own in enumerate(elements) if top and own[0] and own[1].parent == parent)
-    return {top, *(at for at, own in siblings if link_share[at] < 0.25 and goes_on(at, own))}
+    siblings = ((at, own) for at, own in enumerate(elements) if top and at and own.parent == parent)
+    return {top, *(at for at, own in siblings if goes_on(at, own))}
