@@ -1,22 +1,35 @@
 """Small numpy building blocks that the tasks of several operators share."""
 
+from collections.abc import Callable
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 # The golden ratio and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_STEP = 1 << 14
+
+
+def in_steps(function: Callable[..., np.ndarray], *arrays: np.ndarray) -> np.ndarray:
+    """Apply an elementwise function piece by piece, so that its temporaries stay in the cache."""
+    if len(arrays[0]) <= _STEP:
+        return function(*arrays)
+    starts = range(0, len(arrays[0]), _STEP)
+    return np.concatenate([function(*(own[at : at + _STEP] for own in arrays)) for at in starts])
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
-    mixed = values ^ (values >> 30)
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
+
+    def scrambled(some: np.ndarray) -> np.ndarray:
+        mixed = some ^ (some >> 30)
+        mixed *= _MULTIPLIERS[0]
+        mixed ^= mixed >> 27
+        mixed *= _MULTIPLIERS[1]
+        mixed ^= mixed >> 31
+        return mixed
+
+    return in_steps(scrambled, values)
 
 
 def spread(hashes: np.ndarray, count: int | np.ndarray) -> np.ndarray:
@@ -48,17 +61,39 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
 
 
 def group_reduce(combine: np.ufunc, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each element, the combination of the values of all elements with its key."""
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    result = np.empty_like(values)
-    result[order] = np.repeat(combine.reduceat(values[order], bounds[:-1]), np.diff(bounds), axis=0)
-    return result
+    """For each element, the sum or minimum of the values of all elements with its key."""
+    first = find(keys, keys)
+    totals = values.copy() if combine.identity is None else np.full_like(values, combine.identity)
+    combine.at(totals, first, values)
+    return totals.take(first)
 
 
 def find(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """The place of each value in ``known``, or -1."""
-    return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
+    """The first place of each integer in ``known``, or -1.
+
+    This is a hash table without probing: keys that lose their slot go on to a smaller table.
+    """
+    if not len(values) or not len(known):
+        return np.full(len(values), -1)
+    bits = len(known).bit_length() + 1
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * GOLDEN >> 64 - bits).view(np.int64)
+
+    def look_up(keys: np.ndarray) -> np.ndarray:
+        holder = table.take(slots(keys)).astype(np.int64)
+        return np.where(known.take(holder) == keys, holder, -1)
+
+    table = np.full(1 << bits, -1, np.int32)
+    table[in_steps(slots, known[::-1])] = np.arange(len(known) - 1, -1, -1, dtype=np.int32)
+    found = in_steps(look_up, values)
+    lost = np.flatnonzero((found if values is known else in_steps(look_up, known)) < 0)
+    contested = np.zeros(len(table), bool)
+    contested[slots(known[lost])] = True
+    again = np.flatnonzero(in_steps(lambda keys: contested.take(slots(keys)), values) & (found < 0))
+    further = find(mix(values[again].astype(np.uint64)), mix(known[lost].astype(np.uint64)))
+    found[again] = np.append(lost, -1)[further]
+    return found
 
 
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

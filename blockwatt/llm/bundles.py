@@ -185,8 +185,9 @@ def _local_counts(bundle: int, kinds: Sequence[np.ndarray], buckets: int) -> pa.
 def _repeated_counts(mail: pa.Table) -> pa.Table:
     keys, senders = opened_with_senders(mail, "keys", np.uint32)
     counts = opened(mail, "counts", np.uint16).reshape(len(keys), -1)
-    totals = group_reduce(np.add, keys, counts.astype(np.int64))
-    repeated = np.flatnonzero(totals.sum(axis=1) > 1)
-    capped = np.minimum(totals[repeated], MAX_COUNT).astype(np.uint16)
+    first = find(keys, keys)
+    totals = np.array([np.bincount(first, kind) for kind in counts.T])
+    repeated = np.flatnonzero((totals.sum(axis=0) > 1).take(first))
+    capped = np.minimum(totals.take(first[repeated], axis=1), MAX_COUNT).astype(np.uint16).T
     bucket = mail["address"][0].as_py()
     return parcels(senders[repeated], bucket, keys=keys[repeated], counts=capped)

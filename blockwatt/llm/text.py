@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from blockwatt.llm.arrays import GOLDEN, covered, mix, run_bounds, true_spans
+from blockwatt.llm.arrays import GOLDEN, covered, in_steps, mix, run_bounds, true_spans
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -63,10 +63,14 @@ class Texts:
 
     def hash_spans(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of the bytes of each span."""
-        lengths = np.broadcast_to(lengths, starts.shape)
+        return in_steps(self._hash_some, starts, np.broadcast_to(lengths, starts.shape))
+
+    def _hash_some(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         hashes = mix(self.load(starts, lengths) + lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _LONG_SPAN, 8):
+            if not len(longer):
+                break
             left = lengths[longer] - done
             hashes[longer] = mix(hashes[longer] ^ self.load(starts[longer] + done, left))
             longer = longer[left > 8]
@@ -122,7 +126,7 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     done = 1
     while done < length:
         step = min(done, length - done)
-        hashes = mix(hashes * GOLDEN + np.roll(hashes, -step))
+        hashes = in_steps(lambda head, tail: mix(head * GOLDEN + tail), hashes, np.roll(hashes, -step))
         done += step
     return hashes
 
