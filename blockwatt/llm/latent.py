@@ -93,12 +93,17 @@ def randomised_svd(
 
 
 def padded_terms(words: Words, multiple: int, gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of each text, padded to a ``multiple`` and then by a ``gap``, and their bounds."""
+    """The terms of each text, padded to a ``multiple`` and then by a ``gap``, and their bounds.
+
+    A run of one word counts once, or it would drown out the rest of its passage.
+    """
     counts = np.diff(words.bounds)
     bounds = bounds_of(-(-counts // multiple) * multiple + gap * (counts > 0))
     terms = np.full(bounds[-1], BLANK)
     terms[ranges(bounds[:-1], counts)] = spread(words.hashes, TERMS)
-    return terms, bounds
+    is_repeat = terms == np.roll(terms, 1)
+    is_repeat[bounds[:-1][counts > 0]] = False
+    return np.where(is_repeat, BLANK, terms), bounds
 
 
 def _term_columns() -> tuple[np.ndarray, np.ndarray]:
