@@ -2,7 +2,7 @@
 
 import tomllib
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field, fields, is_dataclass
+from dataclasses import dataclass, field, fields, is_dataclass, replace
 from pathlib import Path
 
 from blockwatt.operators.features import OUTLIER_DAILY_ENERGY
@@ -11,6 +11,10 @@ from blockwatt.operators.reports import RECENT_PREDICTIONS, RETENTION_DAYS
 from blockwatt.schemas import BUILDING_BLOCK
 from blockwatt.sources.messages import FEEDS
 
+TRAINING_PARTITIONS = 4
+
+_RATE_LIMITS = ("max_segments_per_trigger", "max_offsets_per_trigger", "min_partitions")
+
 
 class ConfigError(ValueError):
     """A setting is unknown, missing or out of range."""
@@ -34,15 +38,21 @@ class FeedSettings:
     transport: str = "files"
     bootstrap_servers: str | None = None
     topics: Mapping[str, str] = field(default_factory=dict)
+    routing: str = "key"
     partitions: int = FEED_PARTITIONS
+    segment_files: Mapping[str, int] = field(default_factory=dict)
+    backfill_segment_messages: int = 100_000_000
     tick_size: int = TICK_SIZE
 
     def __post_init__(self):
         _require_choice(self, "transport", "files", "kafka")
-        _require_positive(self, "partitions", "tick_size")
+        _require_choice(self, "routing", "key", "site_number")
+        _require_positive(self, "partitions", "backfill_segment_messages", "tick_size")
         if self.transport == "kafka" and not self.bootstrap_servers:
             raise ConfigError("the kafka transport needs bootstrap_servers")
-        _require_known(self.topics, [feed.name for feed in FEEDS])
+        _require_known([*self.topics, *self.segment_files], [feed.name for feed in FEEDS])
+        if not all(isinstance(files, int) and files > 0 for files in self.segment_files.values()):
+            raise ConfigError("segment_files must be whole numbers of at least 1")
 
 
 @dataclass(frozen=True)
@@ -51,11 +61,12 @@ class StreamSettings:
 
     start: str = "earliest"
     trigger_interval: str | None = None
-    max_files_per_trigger: int | None = None
+    max_segments_per_trigger: int | None = None
     max_offsets_per_trigger: int | None = None
     min_partitions: int | None = None
     state_partitions: int | None = None
     horizon_hours: int | None = None
+    ledger_buckets: int = 16
     corrections: str = "ignore"
     late_forecasts: str = "count"
 
@@ -63,24 +74,37 @@ class StreamSettings:
         _require_choice(self, "start", "earliest", "latest")
         _require_choice(self, "corrections", "ignore", "apply")
         _require_choice(self, "late_forecasts", "count", "drop")
-        _require_positive(self, "max_files_per_trigger", "max_offsets_per_trigger")
-        _require_positive(self, "min_partitions", "state_partitions", "horizon_hours")
+        _require_positive(self, *_RATE_LIMITS)
+        _require_positive(self, "state_partitions", "horizon_hours", "ledger_buckets")
 
 
 @dataclass(frozen=True)
 class TableSettings:
-    """Whether and how the bronze, silver and gold tables are written."""
+    """Whether, how and at what pace the bronze, silver and gold tables are written."""
 
     enabled: bool = True
     format: str = "parquet"
     start: str = "earliest"
+    trigger_interval: str | None = None
+    max_segments_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
     compaction_commits: int = 10
+    retained_commits: int = 10
+    max_file_megabytes: int = 128
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self):
         _require_choice(self, "enabled", True, False)
         _require_choice(self, "format", "parquet", "hudi")
         _require_choice(self, "start", "earliest", "latest")
-        _require_positive(self, "compaction_commits")
+        _require_positive(self, *_RATE_LIMITS)
+        _require_positive(self, "compaction_commits", "retained_commits", "max_file_megabytes")
+
+    def pace(self, shared: StreamSettings) -> StreamSettings:
+        """The sink's stream settings: its own where it has them, else the ``shared`` ones."""
+        own = {name: getattr(self, name) for name in ("start", "trigger_interval", *_RATE_LIMITS)}
+        return replace(shared, **{name: value for name, value in own.items() if value})
 
 
 @dataclass(frozen=True)
@@ -93,8 +117,10 @@ class ModelSettings:
     excluded_buildings: Sequence[str] | None = None
     train_fraction: float = 0.8
     sample_fraction: float = 1.0
+    training_partitions: int = TRAINING_PARTITIONS
 
     def __post_init__(self):
+        _require_positive(self, "training_partitions")
         _require_choice(self, "serve", "trained", "formula")
         if not (0 < self.train_fraction < 1 and 0 < self.sample_fraction <= 1):
             raise ConfigError("train_fraction must lie in (0, 1) and sample_fraction in (0, 1]")
@@ -112,22 +138,24 @@ class SearchSettings:
     max_bins: Sequence[int] = (64, 128)
     folds: int = 3
     fold_keys: Sequence[str] = BUILDING_BLOCK
-    parallelism: int = 12
 
     def __post_init__(self):
-        _require_positive(self, "parallelism")
         if self.folds < 2:
             raise ConfigError(f"folds must be at least 2, got {self.folds}")
         if not (self.rounds and self.max_depth and self.step_size and self.max_bins):
             raise ConfigError("every searched setting needs at least one value")
+        if min(*self.rounds, *self.max_depth) < 1 or min(self.max_bins) < 2:
+            raise ConfigError("rounds and max_depth must be at least 1, and max_bins at least 2")
 
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """How much of the recent results the reports show."""
+    """How much of the recent results the reports show, and whose charts."""
 
     retention_days: int = RETENTION_DAYS
     max_predictions: int = RECENT_PREDICTIONS
+    site_id: str | None = None
+    building_id: str | None = None
 
     def __post_init__(self):
         _require_positive(self, "retention_days", "max_predictions")

@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +17,6 @@ from blockwatt.sources.storage import materialize
 
 VECTOR = "features"
 
-# A model carries its category labels to every task, so their number needs a bound.
-MAX_CATEGORIES = 100_000
-
 
 class Slot(NamedTuple):
     """One position in the vector, such as ``site_id=7``, and the feature that it belongs to."""
@@ -29,9 +25,9 @@ class Slot(NamedTuple):
     name: str
 
 
-def fit_encoder(train: DataFrame, max_categories: int = MAX_CATEGORIES) -> PipelineModel:
+def fit_encoder(train: DataFrame) -> PipelineModel:
     """Learn the categories of ``train`` and return the stages that add the ``features`` vector."""
-    labels = _labels(train, max_categories)
+    labels = _labels(train)
     tags, indices, vectors = (
         [f"{feature}_{step}" for feature in labels] for step in ("tag", "index", "one_hot")
     )
@@ -51,11 +47,15 @@ def fit_encoder(train: DataFrame, max_categories: int = MAX_CATEGORIES) -> Pipel
 
 def slots(model: PipelineModel) -> list[Slot]:
     """What each position of a fitted encoder's or model's vector stands for."""
-    indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
-    names = [*NUMERIC_FEATURES, *(label for indexer in indexers for label in indexer.labels)]
+    names = [*NUMERIC_FEATURES, *(label for own in _indexers(model) for label in own.labels)]
     return [Slot(name.partition("=")[0], name) for name in names]
 
 
+def category_columns(encoder: PipelineModel) -> dict[str, int]:
+    """The columns in which an encoder numbers the categories, and how many values each knows."""
+    return {indexer.getOutputCol(): len(indexer.labels) for indexer in _indexers(encoder)}
+
+
 def category_table(rows: DataFrame) -> DataFrame:
     """Each category's number with its train and test rows; a null category is the spare one."""
     is_train = F.col("split_name") == "train"
@@ -79,25 +79,38 @@ def category_table(rows: DataFrame) -> DataFrame:
 
 
 def describe_vectors(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Encode rows and read each vector back: its numbers, and the slot that each category sets."""
+    """Encode rows and read each vector back: its numbers, and the slot that each category sets.
+
+    Only the stored entries are read, so the cost of a row does not grow with the number of slots.
+    """
     features = [slot.feature for slot in slots(encoder)]
-    values = F.col("_values")
+    entries = F.col("_entries")
 
     def set_slot(feature: str) -> Column:
         width = features.count(feature)
         first = features.index(feature) if width else 0
-        position = F.array_position(F.slice(values, first + 1, width), 1.0)
-        return F.when(position > 0, position + (first - 1)).cast("int")
-
-    encoded = encoder.transform(rows).withColumn("_values", vector_to_array(F.col(VECTOR)))
+        own = F.map_filter(entries, lambda at, one: at.between(first, first + width - 1) & (one > 0))
+        return F.get(F.map_keys(own), 0)
+
+    # Spark ML stores a very short vector densely, without size and indices.
+    stored = F.unwrap_udt(VECTOR)
+    size = F.coalesce(stored["size"], F.size(stored["values"]))
+    indices = F.coalesce(stored["indices"], F.sequence(F.lit(0), size - 1))
+    columns = {"vector_size": size, "_entries": F.map_from_arrays(indices, stored["values"])}
+    numbers = (F.coalesce(entries[at], F.lit(0.0)) for at in range(len(NUMERIC_FEATURES)))
+    encoded = encoder.transform(rows).withColumns(columns)
     return encoded.select(
         *BUILDING_BLOCK,
-        F.size(values).alias("vector_size"),
-        *(values[slot].alias(name) for slot, name in enumerate(NUMERIC_FEATURES)),
+        "vector_size",
+        *(value.alias(name) for value, name in zip(numbers, NUMERIC_FEATURES)),
         *(set_slot(feature).alias(f"{feature}_slot") for feature in CATEGORY_FEATURES),
     )
 
 
+def _indexers(model: PipelineModel) -> list[StringIndexerModel]:
+    return [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+
+
 def _categories(rows: DataFrame, *ids: str) -> DataFrame:
     return rows.unpivot(list(ids), list(CATEGORY_FEATURES), "feature", "category")
 
@@ -106,20 +119,18 @@ def _commonest_first() -> list[Column]:
     return [F.desc("train_rows"), F.asc("category")]
 
 
-def _labels(train: DataFrame, limit: int) -> dict[str, list[str]]:
-    """The tagged values of each feature that has any, commonest first."""
+def _labels(train: DataFrame) -> dict[str, list[str]]:
+    """The tagged values of each feature that has any, commonest first. They are the model's."""
     counted = (
         _categories(train)
         .dropna()
         .groupBy("feature", "category")
         .agg(F.count("*").alias("train_rows"))
         .orderBy(*_commonest_first())
-        .take(limit + 1)
+        .collect()
     )
     if not counted:
         raise ValueError("there are no training rows")
-    if len(counted) > limit:
-        raise ValueError(f"more than {limit} categories to encode; train one model per region")
     labels = {
         feature: [f"{feature}={row.category}" for row in counted if row.feature == feature]
         for feature in CATEGORY_FEATURES

@@ -1,0 +1,77 @@
+"""What a task does when many boosted models grow side by side: route rows and tally residuals.
+
+A *trial* is one model on one choice of training folds. The current trees of all trials form one
+``Forest``, whose first nodes are their roots. A row has one *bin* per feature, categories included,
+so the work on a row does not grow with the number of sites.
+"""
+
+import sys
+from collections.abc import Iterable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# This code travels with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Block(NamedTuple):
+    """Some rows: ``bins`` by binning, row and feature, and ``predictions`` by trial and row."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    predictions: np.ndarray
+
+
+class Forest(NamedTuple):
+    """A row goes to a node's second child if its bin of ``feature`` is from ``low`` to ``high``.
+
+    Both children of a leaf are the leaf itself.
+    """
+
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    children: np.ndarray
+
+
+def total(parts: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Add up sparse histograms: sorted cells, with a row count and a residual sum for each."""
+    cells, counts, sums = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[firsts], *(np.add.reduceat(own[order], firsts) for own in (counts, sums))
+
+
+def route(bins: np.ndarray, forest: tuple, binnings: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """The node that each row reaches in the first trials, whose ``depths`` must descend."""
+    feature, low, high, children = forest
+    _, rows, features = bins.shape
+    starts = (binnings[: len(depths), None] * rows + np.arange(rows)) * features
+    nodes = np.repeat(np.arange(len(depths))[:, None], rows, axis=1)
+    for level in range(depths[0]):
+        at = nodes[: np.count_nonzero(depths > level)]
+        own = bins.take(starts[: len(at)] + feature.take(at))
+        at[:] = children.take(2 * at + ((own >= low.take(at)) & (own <= high.take(at))))
+    return nodes
+
+
+def tally(
+    block: tuple, nodes: np.ndarray, wanted: np.ndarray, trials: tuple, width: int
+) -> tuple[np.ndarray, ...]:
+    """The sparse histogram of the ``wanted`` nodes. A cell is ``node * width + bin``."""
+    bins, labels, folds, predictions = block
+    binnings, held_out = trials
+    chosen = np.flatnonzero(wanted.take(nodes) & (folds != held_out[: len(nodes), None]))
+    trial, row = np.divmod(chosen, len(labels))
+    own = bins.reshape(-1, bins.shape[2]).take(binnings[trial] * len(labels) + row, axis=0)
+    cells = pa.array((own + width * nodes.take(chosen)[:, None]).ravel()).dictionary_encode()
+    places = cells.indices.to_numpy().astype(np.intp)
+    residuals = np.repeat(labels[row] - predictions.take(chosen), bins.shape[2])
+    distinct = cells.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    return distinct[order], np.bincount(places)[order], np.bincount(places, residuals)[order]

@@ -1,0 +1,239 @@
+"""Cross-validate many boosted-tree settings in the same passes over the rows.
+
+Spark ML needs a job for every level of every tree of every fit. Here the rows are binned once, and
+one distributed histogram aggregation advances all fits by a level. Only the smaller child of each
+split is tallied; the other follows by subtraction. The trees are those that Spark ML would grow,
+with squared loss, the same split candidates and the same step rule.
+
+The passes use RDDs: each depends on the last, so they cannot wait for a query plan apiece.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blockwatt.ml.histograms import Block, Forest, route, tally, total
+from blockwatt.sources.storage import checkpoint_root
+
+_BLOCK_ROWS = 1 << 14
+_CHECKPOINT_ROUNDS = 4
+# As in Spark ML, split candidates come from the square of the bin count in rows, or this many.
+_MIN_CANDIDATE_ROWS = 10_000
+
+
+class Trial(NamedTuple):
+    """One fit: a setting, and the fold that it does not learn from."""
+
+    max_depth: int
+    step_size: float
+    max_bins: int
+    fold: int
+
+
+def held_out_errors(
+    rows: DataFrame, category_slots: Sequence[int], trials: Iterable[Trial], lengths: Sequence[int]
+) -> dict[tuple[Trial, int], float]:
+    """Each trial's RMSLE on its own fold, after each of the given numbers of trees.
+
+    ``rows`` has ``label``, ``fold``, a repeatable random ``draw``, an array of ``numbers`` and one
+    of ``categories``. Category ``i`` counts from 0, and ``category_slots[i]`` is its spare value.
+    """
+    trials = sorted(trials, reverse=True)
+    grower = _Grower(rows, category_slots, trials)
+    checkpoint_root(rows.sparkSession)
+    blocks, errors = _kept(grower.binned(rows), True), {}
+    for trees in range(1, max(lengths) + 1):
+        # The first tree fits the labels. The others step along the gradient, twice the residual.
+        steps = np.array([2 * trial.step_size if trees > 1 else 1.0 for trial in trials])
+        earlier, blocks = blocks, grower.with_next_trees(blocks, steps)
+        _kept(blocks, trees % _CHECKPOINT_ROUNDS == 0)
+        earlier.unpersist()
+        if trees in lengths:
+            errors |= {(trial, trees): own for trial, own in zip(trials, grower.rmsle(blocks))}
+    blocks.unpersist()
+    return errors
+
+
+def split_candidates(values: np.ndarray, max_bins: int) -> np.ndarray:
+    """Midpoints between distinct values that cut them into bins of about equal size."""
+    distinct, counts = np.unique(values, return_counts=True)
+    midpoints, bins = (distinct[:-1] + distinct[1:]) / 2, min(max_bins, len(values))
+    if len(distinct) <= bins:
+        return midpoints
+    reached, chosen = np.cumsum(counts), []
+    for at, middle in enumerate((reached[:-1] + reached[1:]) / 2):
+        if middle > (len(chosen) + 1) * len(values) / bins:
+            chosen.append(at)
+    return midpoints[chosen]
+
+
+def _kept(blocks: RDD, reliably: bool) -> RDD:
+    """Cache blocks. A checkpoint now and then limits what a lost executor has to replay."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if reliably:
+        blocks.checkpoint()
+    blocks.count()
+    return blocks
+
+
+class _Grower:
+    """Chooses the splits from the histograms that the tasks add up. Trials come deepest first."""
+
+    def __init__(self, rows: DataFrame, category_slots: Sequence[int], trials: list[Trial]):
+        kinds = sorted({(trial.fold, trial.max_bins) for trial in trials})
+        self._candidates = [_candidates_without(rows, *kind) for kind in kinds]
+        self._binnings = np.array([kinds.index((own.fold, own.max_bins)) for own in trials])
+        self._held_out = np.array([trial.fold for trial in trials])
+        self._depths = np.array([trial.max_depth for trial in trials])
+
+        # The bins of all features are numbered through. A category's spare bin is never split off.
+        numbers = len(self._candidates[0])
+        sizes = [max(trial.max_bins for trial in trials)] * numbers
+        sizes += [slots + 1 for slots in category_slots]
+        self._first_bins = np.cumsum([0, *sizes])
+        self._width = int(self._first_bins[-1])
+        self._feature_of = np.repeat(np.arange(len(sizes)), sizes)
+        is_number = self._feature_of < numbers
+        self._low_of = np.where(is_number, self._first_bins[self._feature_of], range(self._width))
+        self._is_spare = np.isin(range(self._width), self._first_bins[numbers + 1 :] - 1)
+
+    def binned(self, rows: DataFrame) -> RDD:
+        """The rows in blocks, with a prediction of 0 for every trial."""
+        candidates, first_bins, trials = self._candidates, self._first_bins[:-1], len(self._depths)
+        bin_type = np.min_scalar_type(self._width)
+
+        def blocks(records: Iterator[tuple]) -> Iterator[tuple]:
+            while some := list(islice(records, _BLOCK_ROWS)):
+                labels, folds, numbers, categories = map(np.array, zip(*some))
+                bins = [
+                    np.column_stack([*map(np.searchsorted, own, numbers.T), categories]) + first_bins
+                    for own in candidates
+                ]
+                zeros = np.zeros((trials, len(some)))
+                yield tuple(Block(np.array(bins, bin_type), labels, folds, zeros))
+
+        return rows.select("label", "fold", "numbers", "categories").rdd.mapPartitions(blocks)
+
+    def with_next_trees(self, blocks: RDD, steps: np.ndarray) -> RDD:
+        """Grow one more tree for every trial, and add it to the predictions."""
+        forest, values = self._grow(blocks, steps)
+        forest, binnings, depths = tuple(forest), self._binnings, self._depths
+
+        def advanced(block: tuple) -> tuple:
+            bins, labels, folds, predictions = block
+            return bins, labels, folds, predictions + values[route(bins, forest, binnings, depths)]
+
+        return blocks.map(advanced)
+
+    def rmsle(self, blocks: RDD) -> list[float]:
+        """Each trial's error on its own fold."""
+        held_out = self._held_out
+
+        def squares(block: tuple) -> np.ndarray:
+            _, labels, folds, predictions = block
+            errors = np.log1p(np.maximum(predictions, 0)) - np.log1p(np.maximum(labels, 0))
+            is_own = folds == held_out[:, None]
+            return np.array([(errors**2 * is_own).sum(axis=1), is_own.sum(axis=1)])
+
+        sums, counts = blocks.map(squares).treeReduce(np.add)
+        return np.sqrt(sums / counts).tolist()
+
+    def _grow(self, blocks: RDD, steps: np.ndarray) -> tuple[Forest, np.ndarray]:
+        """The next trees, and what each of their nodes adds to a prediction."""
+        trial_of = np.arange(len(steps))
+        forest = _with_leaves(None, len(steps))
+        histogram = self._tallied(blocks, forest, trial_of, 0)
+        _, counts, sums = self._node_totals(histogram)
+        values = steps * sums / counts
+        for level in range(1, self._depths[0] + 1):
+            nodes, bins, counts, sums = self._best_splits(histogram)
+            children = len(trial_of) + np.arange(counts.size).reshape(-1, 2)
+            forest = _with_leaves(forest, children.size)
+            forest.feature[nodes], forest.children[nodes] = self._feature_of[bins], children
+            forest.low[nodes], forest.high[nodes] = self._low_of[bins], bins
+            values = np.append(values, steps[trial_of[nodes], None] * sums / counts)
+            trial_of = np.append(trial_of, np.repeat(trial_of[nodes], 2))
+
+            goes_on = self._depths[trial_of[nodes]] > level
+            if not goes_on.any():
+                break
+            by_size = np.take_along_axis(children, np.argsort(counts, axis=1), axis=1)
+            smaller, larger = by_size[goes_on].T
+            tallied = self._tallied(blocks, forest, smaller, level)
+            heir = np.zeros(len(trial_of), int)
+            heir[nodes[goes_on]] = heir[smaller] = larger
+            handed_on = [self._moved(histogram, heir, 1), self._moved(tallied, heir, -1)]
+            cells, counts, sums = total([tallied, *handed_on])
+            histogram = cells[counts > 0], counts[counts > 0], sums[counts > 0]
+        return forest, values
+
+    def _tallied(self, blocks: RDD, forest: Forest, nodes: np.ndarray, level: int) -> tuple:
+        """One pass over all rows: the histogram of some nodes of a level."""
+        wanted = np.isin(np.arange(len(forest.feature)), nodes)
+        depths = np.full(np.count_nonzero(self._depths > level), level)
+        forest, trials, width = tuple(forest), (self._binnings, self._held_out), self._width
+
+        def histogram(block: tuple) -> tuple:
+            return tally(block, route(block[0], forest, trials[0], depths), wanted, trials, width)
+
+        return blocks.map(histogram).treeReduce(lambda one, other: total([one, other]))
+
+    def _moved(self, histogram: tuple, heir: np.ndarray, sign: int) -> tuple:
+        """The cells of the nodes that have an heir, as the heir's cells."""
+        cells, counts, sums = histogram
+        nodes, bins = np.divmod(cells, self._width)
+        kept = np.flatnonzero(heir[nodes])
+        return heir[nodes[kept]] * self._width + bins[kept], sign * counts[kept], sign * sums[kept]
+
+    def _node_totals(self, histogram: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each cell's node, and by node number the row count and the residual sum."""
+        cells, counts, sums = histogram
+        nodes, bins = np.divmod(cells, self._width)
+        once = np.flatnonzero(bins < self._first_bins[1])
+        return nodes, np.bincount(nodes[once], counts[once]), np.bincount(nodes[once], sums[once])
+
+    def _best_splits(self, histogram: tuple) -> tuple[np.ndarray, ...]:
+        """The nodes that gain from a split, its last bin, and both children's counts and sums."""
+        cells, counts, sums = histogram
+        nodes, node_counts, node_sums = self._node_totals(histogram)
+        bins, rows = cells - nodes * self._width, node_counts[nodes]
+        mean = node_sums[nodes] / rows
+
+        # Around the node's mean every feature sums to 0, so one running sum serves them all.
+        own_excess = sums - counts * mean
+        is_first = np.diff(nodes * self._width + self._low_of[bins], prepend=-1) > 0
+        first = np.maximum.accumulate(np.where(is_first, np.arange(len(cells)), 0))
+        inside, excess = (_running_sum(own, first) for own in (counts, own_excess))
+        allowed = (inside < rows) & ~self._is_spare[bins]
+        gain = np.where(allowed, excess**2 / np.maximum(inside * (rows - inside), 1), 0)
+
+        # Of gains that differ only by rounding, the first wins.
+        best = np.zeros(len(node_counts))
+        np.maximum.at(best, nodes, gain)
+        good = np.flatnonzero(gain > np.maximum(best[nodes] * (1 - 1e-9), 1e-20 * mean**2))
+        at = good[np.diff(nodes[good], prepend=-1) > 0]
+        sides = np.column_stack([rows[at] - inside[at], inside[at]])
+        return nodes[at], bins[at], sides, sides * mean[at, None] + excess[at, None] * [-1, 1]
+
+
+def _running_sum(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    through = np.cumsum(values)
+    return through - (through - values)[first]
+
+
+def _with_leaves(forest: Forest | None, count: int) -> Forest:
+    numbers = np.arange(count, dtype=np.int32) + (len(forest.feature) if forest else 0)
+    leaves = Forest(*np.zeros((3, count), np.int32), np.column_stack([numbers, numbers]))
+    return Forest(*map(np.concatenate, zip(forest, leaves))) if forest else leaves
+
+
+def _candidates_without(rows: DataFrame, fold: int, max_bins: int) -> list[np.ndarray]:
+    """Each number's split candidates, from a sample of bounded size of the other folds."""
+    others = rows.where(F.col("fold") != fold).orderBy("draw").select("numbers")
+    sample = np.array([row.numbers for row in others.take(max(max_bins**2, _MIN_CANDIDATE_ROWS))])
+    return [split_candidates(values, max_bins) for values in sample.T]

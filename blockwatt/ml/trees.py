@@ -4,7 +4,6 @@ A model is a ``PipelineModel``: the category encoding followed by the trees.
 """
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -15,6 +14,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockwatt.config import TRAINING_PARTITIONS
 from blockwatt.ml.encoding import VECTOR, fit_encoder, slots
 from blockwatt.ml.split import SEED
 from blockwatt.schemas import (
@@ -28,12 +28,13 @@ from blockwatt.schemas import (
     struct,
 )
 from blockwatt.session import concurrently, small_table
-from blockwatt.sources.storage import SharedPath, checkpoint_root, current_output, replace_output
-
-# Rows times vector slots per task. Every tree level is a Spark job: below the first figure a task
-# costs more to schedule than to run, and above the second it no longer fits comfortably in memory.
-_MIN_TASK_CELLS = 4_000_000
-_MAX_TASK_CELLS = 64_000_000
+from blockwatt.sources.storage import (
+    SharedPath,
+    checkpoint_root,
+    current_output,
+    replace_output,
+    scratch_folder,
+)
 
 
 def random_forest() -> RandomForestRegressor:
@@ -60,29 +61,39 @@ def model_families() -> dict[str, Estimator]:
     return {"random_forest": random_forest(), "gbt": boosted_trees()}
 
 
-def training_vectors(encoder: PipelineModel, train: DataFrame, *extra: Column) -> DataFrame:
-    """Encode training rows once, in tasks of a good size and in a repeatable order."""
-    spark = train.sparkSession
-    cells = train.count() * len(slots(encoder))
-    tasks = min(math.ceil(cells / _MIN_TASK_CELLS), spark.sparkContext.defaultParallelism)
-    tasks = max(tasks, math.ceil(cells / _MAX_TASK_CELLS))
-    arranged = train.repartition(tasks, *BUILDING_BLOCK).sortWithinPartitions(*BUILDING_BLOCK)
+def training_layout(train: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Training rows in a layout that depends on the rows and on ``partitions`` alone.
+
+    Spark ML seeds its draws per partition, so this is what makes a fit the same on any cluster.
+    """
+    return train.repartition(partitions, *BUILDING_BLOCK).sortWithinPartitions(*BUILDING_BLOCK)
+
+
+def training_vectors(
+    encoder: PipelineModel, train: DataFrame, *extra: Column, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
+    """Encode training rows once, in their repeatable layout."""
     # Boosting also checkpoints its residuals there, so a lost executor replays few trees.
-    checkpoint_root(spark)
-    return encoder.transform(arranged).select(VECTOR, LABEL, *extra).checkpoint()
+    checkpoint_root(train.sparkSession)
+    encoded = encoder.transform(training_layout(train, partitions))
+    return encoded.select(VECTOR, LABEL, *extra).checkpoint()
 
 
-def fit_models(train: DataFrame, estimators: Mapping[str, Estimator]) -> dict[str, PipelineModel]:
+def fit_models(
+    train: DataFrame, estimators: Mapping[str, Estimator], partitions: int = TRAINING_PARTITIONS
+) -> dict[str, PipelineModel]:
     """Fit named estimators side by side on one encoding of ``train``."""
     encoder = fit_encoder(train)
-    vectors = training_vectors(encoder, train)
+    vectors = training_vectors(encoder, train, partitions=partitions)
     fitted = concurrently(train.sparkSession, lambda e: e.fit(vectors), estimators.values())
     return {name: PipelineModel([*encoder.stages, t]) for name, t in zip(estimators, fitted)}
 
 
-def fit_model(train: DataFrame, estimator: Estimator) -> PipelineModel:
+def fit_model(
+    train: DataFrame, estimator: Estimator, partitions: int = TRAINING_PARTITIONS
+) -> PipelineModel:
     """Fit the encoding and one estimator on ``train``."""
-    return fit_models(train, {"model": estimator})["model"]
+    return fit_models(train, {"model": estimator}, partitions)["model"]
 
 
 def staged_predictions(
@@ -92,7 +103,7 @@ def staged_predictions(
 
     A boosted model contains all shorter ones, so one fit and one pass serve every length.
     """
-    leaf_values = _weighted_leaf_values(trees)
+    leaf_values = _weighted_leaf_values(vectors.sparkSession, trees)
     first_leaf = np.cumsum([0, *map(len, leaf_values[:-1])])
     values = np.concatenate(leaf_values)
     last_trees = np.array(stages) - 1
@@ -139,13 +150,16 @@ def load_model(folder: SharedPath) -> PipelineModel:
     return PipelineModel.load(str(current_output(folder)))
 
 
-def _weighted_leaf_values(trees: GBTRegressionModel) -> list[list[float]]:
+def _weighted_leaf_values(spark: SparkSession, trees: GBTRegressionModel) -> list[np.ndarray]:
     """What each leaf of each tree adds to a prediction, in the order that ``leafCol`` numbers."""
-    descriptions = trees.toDebugString.split("  Tree ")[1:]
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", description)]
-        for description, weight in zip(descriptions, trees.treeWeights, strict=True)
-    ]
+    folder = scratch_folder(spark, "trees")
+    trees.save(str(folder / "model"))
+    nodes = spark.read.parquet(str(folder / "model" / "data")).select("treeID", "nodeData.*")
+    leaves = nodes.where(F.col("leftChild") < 0).select("treeID", "id", "prediction").toArrow()
+    folder.remove()
+    by_tree = leaves.to_pandas().sort_values("id").groupby("treeID").prediction
+    weights = trees.treeWeights
+    return [weights[number] * values.to_numpy() for number, values in by_tree]
 
 
 def _slot_shares(model: PipelineModel) -> list[tuple[str, str, float]]:

@@ -24,8 +24,9 @@ from blockwatt.schemas import (
     STRING,
     struct,
 )
+from blockwatt.session import session_settings
 from blockwatt.sources.storage import SharedPath
-from tests.support import frame, on, rows
+from tests.support import frame, on, physical_plan, rows
 
 FEATURES = struct(
     **dict.fromkeys(("building_id", *CATEGORY_FEATURES), STRING),
@@ -97,9 +98,18 @@ def test_a_feature_without_any_value_has_no_slots(spark):
     assert rows(vectors, "vector_size", "primary_use_slot", "site_id_slot") == [(11, None, 10)]
 
 
-def test_too_many_categories_are_refused_not_cut_off(split):
-    with pytest.raises(ValueError, match="more than 8 categories"):
-        encoding.fit_encoder(split.train, max_categories=8)
+def test_any_number_of_sites_is_encoded_and_read_back_sparsely(spark):
+    sites = spark.range(100_500).select(F.format_string("%06d", "id").alias("site_id"))
+    train = sites.crossJoin(frame(spark, FEATURES, [feature_row(1)]).drop("site_id"))
+    last = train.where(F.col("site_id") == "100499")
+    vectors = encoding.describe_vectors(encoding.fit_encoder(train), last)
+    assert rows(vectors, "vector_size", "site_id_slot") == [(100_511, 100_510)]
+
+
+def test_vectors_are_read_without_a_dense_array(split, models):
+    encoder = PipelineModel(models["gbt"].stages[:-1])
+    plan = physical_plan(encoding.describe_vectors(encoder, split.test))
+    assert "vector_to_array" not in plan and "indices" in plan
 
 
 def test_both_models_beat_the_mean_and_the_better_is_chosen(split, models):
@@ -120,6 +130,17 @@ def test_a_fit_does_not_depend_on_row_order(split, models):
     assert predictions(refitted, split.test) == predictions(models["random_forest"], split.test)
 
 
+@pytest.mark.parametrize("estimator", [trees.random_forest, lambda: trees.boosted_trees(3, 3)])
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, split, monkeypatch, estimator):
+    def fitted_with(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": cores}):
+            model = trees.fit_model(split.train.repartition(cores), estimator())
+        return predictions(model, split.test)
+
+    assert fitted_with(2) == fitted_with(7)
+
+
 def test_importance_finds_the_category_that_carries_the_signal(spark, models):
     report = trees.feature_importance(spark, models["gbt"])
     ranked = rows(report, "place", "feature", "slot_count", "importance")
