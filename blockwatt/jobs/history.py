@@ -16,7 +16,6 @@ from blockwatt.session import concurrently, small_table
 from blockwatt.sources.csv_files import read_export, write_export
 from blockwatt.sources.datasets import read_table, save_table
 from blockwatt.sources.messages import WEATHER, encode
-from blockwatt.sources.storage import materialize
 from blockwatt.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -38,13 +37,15 @@ def publish_weather(workspace: Workspace, first_send_time: int | None = None) ->
     """
     settings = workspace.config.feeds
     send_time = F.col("tick") + (first_send_time or int(time.time()))
-    prepared = materialize(read_export(workspace.path(_EXPORT), PREPARED_WEATHER))
+    prepared = read_export(workspace.path(_EXPORT), PREPARED_WEATHER)
     records = with_ticks(prepared, settings.tick_size).withColumn("weather_ts", send_time)
     feed = workspace.feed(WEATHER)
     ordered = feed.arrange(records, WEATHER.key, "timestamp")
-    # Only a transport with partitions reads this column, and so only it can fail on a site id.
-    partition = site_partition(F.col("site_id"), settings.partitions, strict=True)
-    sent = feed.publish(encode(ordered, WEATHER, partition.alias("partition")))
+    routing = []
+    if settings.routing == "site_number":
+        routing = [site_partition(F.col("site_id"), settings.partitions, True).alias("partition")]
+    messages = encode(ordered, WEATHER, *routing)
+    sent = feed.publish(messages, segment_messages=settings.backfill_segment_messages)
     logger.info("published %d weather messages", sent)
 
 

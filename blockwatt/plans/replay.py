@@ -1,50 +1,44 @@
 """Running the streaming jobs over stored message logs."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blockwatt.operators.versions import latest_per_key
 from blockwatt.session import concurrently, shuffle_partitions
-from blockwatt.sources.datasets import MIN_TASK_LOG_BYTES, load, stored_bytes
+from blockwatt.sources.datasets import load, stored_bytes
 from blockwatt.sources.messages import FeedSpec, decode
 from blockwatt.workspace import Workspace
 
-_MAX_FILE_BYTES = 32 << 20
+# The stored bytes of a log that are worth a task and a state store of their own.
+_TASK_BYTES = 256 << 10
 
 
 class Replay:
     """A scratch workspace whose feeds are filled from the logs in a data folder.
 
-    A delivered log reaches the jobs in ``seq`` order and in at least ``batches`` micro-batches.
-    A large one takes more, because a batch holds at most one file per core.
+    A delivered log reaches the jobs in ``seq`` order and in at least ``batches`` micro-batches. The
+    messages alone decide where those are cut; a log's stored size sets only the number of tasks.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, *feeds: FeedSpec, batches: int = 2):
         self.logs = {feed: load(spark, data_dir, feed.archive) for feed in feeds}
         self._batches = batches
-        self._sizes = {feed: stored_bytes(spark, data_dir, feed.archive) for feed in feeds}
-        largest = max(self._sizes.values())
-        worthwhile_tasks = max(1, largest // (MIN_TASK_LOG_BYTES * batches))
-        self._files_per_batch = min(worthwhile_tasks, spark.sparkContext.defaultParallelism)
-        roomy_state = min(_files_needed(largest), shuffle_partitions(spark))
-        self.workspace = Workspace.temporary(spark, data_dir).with_settings(
-            "streaming",
-            max_files_per_trigger=self._files_per_batch,
-            state_partitions=max(self._files_per_batch, roomy_state),
-        )
+        sizes = {feed.name: stored_bytes(spark, data_dir, feed.archive) for feed in feeds}
+        most = shuffle_partitions(spark)
+        tasks = {name: min(size // _TASK_BYTES + 1, most) for name, size in sizes.items()}
+        streaming = {"max_segments_per_trigger": 1, "state_partitions": max(tasks.values())}
+        workspace = Workspace.temporary(spark, data_dir).with_settings("streaming", **streaming)
+        self.workspace = workspace.with_settings("feeds", segment_files=tasks)
 
     def deliver(self, feed: FeedSpec, messages: DataFrame, batches: int = 1) -> None:
         """Append a part of a log to its feed."""
-        files = max(_files_needed(self._sizes[feed]), batches * self._files_per_batch)
-        self.workspace.feed(feed).replay(messages, files)
+        segment_messages = self.workspace.config.feeds.backfill_segment_messages
+        self.workspace.feed(feed).replay(messages, batches, segment_messages)
 
-    def deliver_all(self) -> Workspace:
-        """Append every log to its feed and return the workspace."""
+    def deliver_all(self, parts: dict[FeedSpec, DataFrame] | None = None) -> Workspace:
+        """Append every log, or the given part of each, to its feed and return the workspace."""
+        parts = parts or self.logs
         concurrently(
-            self.workspace.spark,
-            lambda feed: self.deliver(feed, self.logs[feed], self._batches),
-            self.logs,
+            self.workspace.spark, lambda feed: self.deliver(feed, parts[feed], self._batches), parts
         )
         return self.workspace
 
@@ -53,7 +47,3 @@ def last_published(workspace: Workspace, feed: FeedSpec) -> DataFrame:
     """The ``msg_key`` and the fields of each key's last message in a feed."""
     newest = latest_per_key(workspace.feed(feed).read().drop("broker_ts"), ["msg_key"])
     return decode(newest, feed).select("msg_key", *feed.schema.names)
-
-
-def _files_needed(log_bytes: int) -> int:
-    return math.ceil(log_bytes / _MAX_FILE_BYTES)

@@ -21,10 +21,6 @@ SCHEMAS = {
     "site_daily_feed": schemas.MESSAGE,
 }
 
-# The stored bytes of a log that are worth a task, and the least that Spark gives a file split.
-MIN_TASK_LOG_BYTES = 128 << 10
-_MIN_SPLIT_BYTES = 4 << 20
-
 
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """The path of a table in a data folder: ``NAME.csv`` if present, else ``NAME.parquet``."""
@@ -50,18 +46,8 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_messages(spark: SparkSession, data_dir: str, feed: FeedSpec) -> DataFrame:
-    """Read a feed's stored log in order to parse it.
-
-    JSON compresses so well that a log too small to give every core a split can still be most of a
-    query's work. Such a log is spread out first; a larger one is read as it lies.
-    """
-    messages = load(spark, data_dir, feed.archive)
-    size = stored_bytes(spark, data_dir, feed.archive)
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // MIN_TASK_LOG_BYTES)
-    if tasks > 1 and size < cores * _MIN_SPLIT_BYTES:
-        return messages.repartition(tasks, "seq")
-    return messages
+    """Read a feed's stored log."""
+    return load(spark, data_dir, feed.archive)
 
 
 def stored_bytes(spark: SparkSession, data_dir: str, name: str) -> int:

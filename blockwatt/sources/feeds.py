@@ -3,25 +3,30 @@
 Both kinds deliver the columns of ``schemas.MESSAGE`` and take ``msg_key`` and ``msg_value``.
 """
 
-import time
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from blockwatt.config import StreamSettings
+from blockwatt.config import ConfigError, StreamSettings
 from blockwatt.schemas import MESSAGE
-from blockwatt.session import small_table
+from blockwatt.session import caching, small_table
 from blockwatt.sources.storage import SharedPath
 
+# On Kafka, ``seq`` is the digits of the broker's millisecond, the partition and the offset.
+KAFKA_SEQ = DecimalType(38, 0)
+_KAFKA_SEQ_FORMAT = "%d%05d%019d"
+
 _NUMBER_WIDTH = 10
 _ALL_SEGMENTS = "[0-9]*"
-
-# Kafka orders offsets per partition; leaving room for the partition makes ``seq`` unique.
-_MAX_KAFKA_PARTITIONS = 1 << 16
+# ``monotonically_increasing_id`` counts a partition's rows in this many bits.
+_ROW_BITS = 33
 
 
 class _Segment(NamedTuple):
@@ -47,30 +52,34 @@ class FileFeed:
     """A feed in a shared folder, with one writer at a time.
 
     Each write becomes a *segment*: a folder of Parquet files that appears in one step, named
-    ``<number>_<last seq>_<token>``. Spark's file source reads files by modification time, so
-    those times are set to follow ``seq``; a stream may then cut its batches between any two files.
-    That takes a file system such as HDFS. With an object store, use Kafka.
+    ``<number>_<last seq>_<token>``. Segments are written in ``seq`` order, and a stream's batch
+    takes whole segments, so the order of the files within one means nothing. Spark limits batches
+    by their files, so only a feed with a fixed number of ``segment_files`` can be rate-limited.
     """
 
     folder: SharedPath
+    segment_files: int | None = None
 
     def read(self) -> DataFrame:
         """Every message published so far."""
-        spark = self.folder.spark
-        # Spark takes two scans of the same paths for the same rows, so each segment is named.
-        segments = [f"{self.folder}/{name}" for name in self.folder.names() if name[0].isdigit()]
-        if not segments:
+        spark, newest = self.folder.spark, self._newest().number
+        if not newest:
             return small_table(spark, MESSAGE)
-        return spark.read.schema(MESSAGE).parquet(*segments)
+        # Spark takes two scans of the same paths for the same rows, so the glob names its end.
+        rows = spark.read.schema(MESSAGE).parquet(f"{self.folder}/{_segments_before(newest + 1)}")
+        return _without_fillers(rows)
 
     def stream(self, settings: StreamSettings, checkpoint: SharedPath) -> DataFrame:
         """The messages as a stream. Its first start decides for good where it begins."""
         marker = checkpoint / "skipped-segments"
         marker.write_once(str(self._newest().number if settings.start == "latest" else 0))
         reader = self.folder.spark.readStream.schema(MESSAGE)
-        if settings.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", settings.max_files_per_trigger)
-        return reader.parquet(f"{self.folder}/{_segments_after(int(marker.read_text()))}")
+        if settings.max_segments_per_trigger and self.segment_files:
+            self._require_same_segment_files()
+            files = settings.max_segments_per_trigger * self.segment_files
+            reader = reader.option("maxFilesPerTrigger", files)
+        rows = reader.parquet(f"{self.folder}/{_segments_after(int(marker.read_text()))}")
+        return _without_fillers(rows)
 
     def arrange(self, records: DataFrame, key: Sequence[str], order: str) -> DataFrame:
         """Lay records out so that, once published, all of them arrive in ``order``."""
@@ -78,41 +87,72 @@ class FileFeed:
         tagged = records.withColumn("_origin", F.spark_partition_id())
         return tagged.orderBy(order, *key, "_origin").drop("_origin")
 
-    def publish(self, messages: DataFrame, token: str | None = None) -> int:
+    def publish(
+        self, messages: DataFrame, token: str | None = None, segment_messages: int | None = None
+    ) -> int:
         """Append messages in their partition and row order, and return how many there are.
 
-        A write that repeats the ``token`` of the newest segment is a retry and adds nothing.
+        They are numbered without gaps. A write that repeats the ``token`` of the newest segment is
+        a retry and adds nothing. One without a token can be cut into ``segment_messages``.
         """
         newest = self._newest()
         if newest.token == token:
             return messages.count()
-        numbered = messages.select(
-            (F.monotonically_increasing_id() + (newest.last_seq + 1)).alias("seq"),
-            "msg_key",
-            "msg_value",
-            F.current_timestamp().alias("broker_ts"),
-        )
-        return self._append(numbered, token)
-
-    def replay(self, log: DataFrame, files: int) -> int:
-        """Append a stored log as it is, cut by ``seq`` into ``files`` consecutive files."""
-        return self._append(log.repartitionByRange(files, "seq").sortWithinPartitions("seq"), None)
-
-    def _append(self, messages: DataFrame, token: str | None) -> int:
-        started = time.time_ns() // 1_000_000
-        written = Observation()
-        observed = messages.observe(written, F.count("*").alias("rows"), F.max("seq").alias("last"))
-        with self.folder.draft_child() as draft:
-            observed.write.parquet(str(draft), mode="append")
-            totals = written.get
-            if totals["rows"]:
-                files = [name for name in draft.names() if name.startswith("part-")]
-                for position, name in enumerate(sorted(files, key=_file_order)):
-                    (draft / name).set_modified(started + position)
-                number = self._newest().number + 1
-                segment = _Segment(number, totals["last"], token or uuid.uuid4().hex)
-                draft.rename(self.folder / segment.name)
-        return totals["rows"]
+        with caching() as cache:
+            placed = cache(messages.withColumn("_place", F.monotonically_increasing_id()))
+            task, row = F.shiftright("_place", _ROW_BITS), F.col("_place") % (1 << _ROW_BITS)
+            counts = dict(placed.groupBy(task).count().collect())
+            if not counts:
+                return 0
+            sizes = (counts.get(number, 0) for number in range(max(counts) + 1))
+            firsts = list(accumulate(sizes, initial=newest.last_seq + 1))
+            seq = F.from_json(F.lit(json.dumps(firsts)), "array<long>")[task.cast("int")] + row
+            numbered = placed.withColumns({"seq": seq, "broker_ts": F.current_timestamp()})
+            total = firsts[-1] - firsts[0]
+            step = total if token or not segment_messages else segment_messages
+            self._append(numbered, [*range(firsts[0], firsts[-1], step), firsts[-1]], newest, token)
+        return total
+
+    def replay(self, log: DataFrame, segments: int, segment_messages: int) -> None:
+        """Append a stored log as it is, cut into at least ``segments`` equal ranges of ``seq``.
+
+        A long log gets one range for every ``segment_messages``. Nothing else moves the cuts.
+        """
+        count, first, last = log.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+        if count:
+            parts = max(segments, -(-count // segment_messages))
+            cuts = [first + (last + 1 - first) * part // parts for part in range(parts + 1)]
+            self._append(log, cuts, self._newest(), None)
+
+    def _append(
+        self, messages: DataFrame, cuts: Sequence[int], newest: _Segment, token: str | None
+    ) -> None:
+        """Write a segment for each range of ``seq`` between the cuts that has messages."""
+        self._require_same_segment_files()
+        for first, end in pairwise(cuts):
+            written = Observation()
+            part = messages.select(*MESSAGE.names).where(F.col("seq").between(first, end - 1))
+            observed = self._in_files(part).observe(written, F.max("seq").alias("last"))
+            with self.folder.draft_child() as draft:
+                observed.write.option("maxRecordsPerFile", 0).parquet(str(draft), mode="append")
+                if (last := written.get["last"]) is not None:
+                    newest = _Segment(newest.number + 1, last, token or uuid.uuid4().hex)
+                    draft.rename(self.folder / newest.name)
+
+    def _in_files(self, messages: DataFrame) -> DataFrame:
+        """Deal messages to the fixed number of files. A filler row keeps each from being empty."""
+        if not self.segment_files:
+            return messages
+        fillers = messages.sparkSession.range(self.segment_files, numPartitions=1).toDF("_file")
+        dealt = messages.withColumn("_file", F.pmod(F.xxhash64("seq"), F.lit(self.segment_files)))
+        both = dealt.unionByName(fillers, allowMissingColumns=True)
+        return both.repartitionById(self.segment_files, F.col("_file").cast("int")).drop("_file")
+
+    def _require_same_segment_files(self) -> None:
+        marker = self.folder / "_segment-files"
+        marker.write_once(json.dumps(self.segment_files))
+        if json.loads(marker.read_text()) != self.segment_files:
+            raise ConfigError(f"segment_files of {self.folder} cannot change once it is in use")
 
     def _newest(self) -> _Segment:
         name = (self.folder / _ALL_SEGMENTS).last_name()
@@ -123,8 +163,8 @@ class FileFeed:
 class KafkaFeed:
     """A feed in a Kafka topic. Needs Spark's Kafka connector on the class path.
 
-    Delivery is at least once; every consumer in this library tolerates repeats. ``seq`` is the
-    true order of arrival within a partition, and so for each key, but not between partitions.
+    Delivery is at least once; every consumer in this library tolerates repeats. Messages are
+    ordered by their timestamp first, so the topic should have the type ``LogAppendTime``.
     """
 
     spark: SparkSession
@@ -145,8 +185,10 @@ class KafkaFeed:
         """Lay records out so that those of one ``key`` have one sender and arrive in ``order``."""
         return records.repartition(*key).sortWithinPartitions(order)
 
-    def publish(self, messages: DataFrame, token: str | None = None) -> int:
-        """Send messages, to the partition that a ``partition`` column names, and count them."""
+    def publish(
+        self, messages: DataFrame, token: str | None = None, segment_messages: int | None = None
+    ) -> int:
+        """Send messages, by key or to the partition that a column names, and count them."""
         written = Observation()
         records = to_kafka(messages).observe(written, F.count("*").alias("rows"))
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
@@ -169,9 +211,10 @@ Feed = FileFeed | KafkaFeed
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """The Kafka source's columns as messages."""
+    """The Kafka source's columns as messages, ordered by broker time, partition and offset."""
+    digits = F.format_string(_KAFKA_SEQ_FORMAT, F.unix_millis("timestamp"), "partition", "offset")
     return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("seq"),
+        digits.cast(KAFKA_SEQ).alias("seq"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").alias("broker_ts"),
@@ -184,6 +227,10 @@ def to_kafka(messages: DataFrame) -> DataFrame:
     return messages.select("msg_key", "msg_value", *routing).toDF("key", "value", *routing)
 
 
+def _without_fillers(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("seq").isNotNull())
+
+
 def _segments_after(number: int) -> str:
     """A glob for the segments numbered above ``number``: same leading digits, then a higher one."""
     if number == 0:
@@ -193,5 +240,7 @@ def _segments_after(number: int) -> str:
     return "{" + ",".join(higher) + "}"
 
 
-def _file_order(name: str) -> tuple[int, str]:
-    return int(name.split("-")[1]), name
+def _segments_before(number: int) -> str:
+    digits = f"{number:0{_NUMBER_WIDTH}d}"
+    lower = [f"{digits[:at]}[0-{int(d) - 1}]*" for at, d in enumerate(digits) if d != "0"]
+    return "{" + ",".join(lower) + "}"

@@ -73,12 +73,6 @@ class SharedPath:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, or fail on a file system that ignores the request."""
-        self._fs.setTimes(self._path, epoch_millis, -1)
-        if self._fs.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self} does not keep modification times")
-
     @contextmanager
     def draft_child(self) -> Iterator["SharedPath"]:
         """Make a hidden folder in this one, removed after the block unless it was renamed."""

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from blockwatt.config import StreamSettings
+from blockwatt.config import ConfigError, StreamSettings
 from blockwatt.schemas import MESSAGE
 from blockwatt.sources import feeds
 from blockwatt.sources.feeds import FileFeed, KafkaFeed
@@ -24,7 +24,15 @@ def messages(spark, *values):
 def test_messages_are_numbered_in_the_order_published(spark, feed):
     assert feed.publish(messages(spark, "c", "a", "b")) == 3
     assert feed.publish(messages(spark, "e", "d")) == 2
-    assert [value for _, value in rows(feed.read(), "seq", "msg_value")] == list("cabed")
+    assert rows(feed.read(), "seq", "msg_value") == list(enumerate("cabed"))
+
+
+def test_seq_grows_by_the_row_count_however_many_tasks_write(spark, feed, tmp_path):
+    scattered = messages(spark, *"abcde").repartition(20, "msg_value")
+    feed.publish(scattered)
+    feed.publish(scattered, segment_messages=2)
+    assert rows(feed.read(), "seq") == [(seq,) for seq in range(10)]
+    assert len(list(tmp_path.glob("0*"))) == 4
 
 
 def test_an_earlier_read_stays_distinct_from_a_later_one_in_the_same_query(spark, feed):
@@ -50,13 +58,15 @@ def test_an_empty_write_leaves_no_trace(spark, feed, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
-def test_a_replayed_log_is_in_seq_order_by_modification_time(spark, feed, tmp_path):
-    log = messages(spark, *map(str, range(200))).orderBy(F.xxhash64("seq"))
-    feed.replay(log, files=12)
-    files = sorted(tmp_path.glob("*/part-*"), key=lambda file: file.stat().st_mtime_ns)
-    assert len({file.stat().st_mtime_ns for file in files}) == 12
-    delivered = [seq for file in files for seq in pq.read_table(file)["seq"].to_pylist()]
-    assert delivered == list(range(1, 201))
+def test_a_replayed_log_is_cut_into_ordered_segments_of_equally_many_files(spark, tmp_path):
+    log = messages(spark, *map(str, range(20))).orderBy(F.xxhash64("seq"))
+    FileFeed(SharedPath(spark, tmp_path), segment_files=12).replay(log, 2, segment_messages=7)
+    segments = [list(folder.glob("part-*")) for folder in sorted(tmp_path.glob("0*"))]
+    assert [len(files) for files in segments] == [12, 12, 12]
+    contents = (pq.read_table(files)["seq"].drop_null().to_pylist() for files in segments)
+    assert [seq for content in contents for seq in sorted(content)] == list(range(1, 21))
+    with pytest.raises(ConfigError, match="cannot change"):
+        FileFeed(SharedPath(spark, tmp_path), segment_files=3).publish(log)
 
 
 @pytest.mark.parametrize("skipped", [0, 1, 9, 10, 99, 109, 990])
@@ -64,6 +74,9 @@ def test_a_live_start_matches_exactly_the_later_segments(skipped):
     patterns = feeds._segments_after(skipped).strip("{}").split(",")
     matched = [n for n in range(1, 1200) if any(fnmatch(f"{n:010d}_5_x", p) for p in patterns)]
     assert matched == list(range(skipped + 1, 1200))
+    patterns = feeds._segments_before(skipped + 1).strip("{}").split(",")
+    matched = [n for n in range(1, 1200) if any(fnmatch(f"{n:010d}_5_x", p) for p in patterns)]
+    assert matched == list(range(1, skipped + 1))
 
 
 def test_kafka_options_follow_the_settings(spark):
@@ -90,3 +103,11 @@ def test_kafka_records_become_messages_in_offset_order(spark):
     received = rows(feeds.from_kafka(delivered))
     assert [message[1:] for message in received] == [("key", value, at()) for value in "bac"]
     assert len({message[0] for message in received}) == 3
+
+
+def test_broker_time_orders_kafka_partitions_with_unequal_offsets(spark):
+    records = [(b"older", 0, 2**62, at(1)), (b"newer", 1, 5, at(1, 1)), (b"last", 1, 6, at(1, 1))]
+    schema = "value binary, partition int, offset long, timestamp timestamp"
+    delivered = spark.createDataFrame(records, schema).withColumn("key", F.lit(b"k"))
+    received = feeds.from_kafka(delivered)
+    assert [value for _, value in rows(received, "seq", "msg_value")] == ["older", "newer", "last"]
