@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from blockwatt.config import ConfigError, load_config
 from blockwatt.jobs import JOBS
 from blockwatt.session import start_session
-from blockwatt.workspace import Workspace
+from blockwatt.workspace import Workspace, spark_settings
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.setLevel(logging.INFO)
     try:
         config = load_config(options.config)
-        spark = start_session(f"blockwatt {' '.join(options.jobs)}", config.spark)
+        spark = start_session(f"blockwatt {' '.join(options.jobs)}", spark_settings(config))
         for name in options.jobs:
             result = JOBS[name](Workspace(spark, config))
             logger.info("%s finished", name)

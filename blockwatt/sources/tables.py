@@ -1,22 +1,32 @@
 """Keyed tables that show the newest version of each record.
 
 The Parquet form merges on read: an upsert appends the batch's winners and a read picks each key's
-winner again. A write therefore costs only as much as its batch, and a batch that is repeated,
-or cut short and then repeated, changes nothing.
+winner again. A write therefore costs only as much as its batch, and a repeated batch changes
+nothing. A *snapshot* saves the current winners, so that reads can skip all writes before it.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from blockwatt.operators.versions import SEND_TIME_THEN_ARRIVAL, latest_per_key
 from blockwatt.schemas import LONG, STRING, struct
 from blockwatt.session import small_table
 from blockwatt.sources.storage import SharedPath
 
+# What Apache Hudi asks of the session that writes its tables.
+HUDI_SESSION_SETTINGS = {
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryo.registrator": "org.apache.spark.HoodieSparkKryoRegistrar",
+    "spark.sql.extensions": "org.apache.spark.sql.hudi.HoodieSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.hudi.catalog.HoodieCatalog",
+}
+
 _FOLDER_SAFE = r"^[A-Za-z0-9-][A-Za-z0-9_.-]{0,99}\z"
+_SNAPSHOT = "-snapshot"
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,20 +38,29 @@ class TableSpec:
     key: tuple[str, ...]
     version: tuple[str, ...] = SEND_TIME_THEN_ARRIVAL
     partition: str | None = "site_id"
+    seq_type: DataType = LONG
 
     @property
     def stored_schema(self) -> StructType:
         """The record's columns and ``seq``, which breaks ties between versions."""
-        return struct(self.schema, seq=LONG)
+        return struct(self.schema, seq=self.seq_type)
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """Just the stored columns of ``rows``."""
+        return rows.select(*self.schema.names, F.col("seq").cast(self.seq_type))
 
     def winners(self, rows: DataFrame) -> DataFrame:
         """The newest of each key's versions among ``rows``."""
-        return latest_per_key(rows.select(*self.stored_schema.names), self.key, self.version)
+        return latest_per_key(self.stored(rows), self.key, self.version)
 
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A keyed table in a folder of partitioned Parquet files, with one writer at a time."""
+    """A keyed table in a folder, for one writer and one maker of snapshots at a time.
+
+    Each write is a numbered folder of partitioned Parquet files that appears in one step. A
+    snapshot carries the number of the last write that it contains.
+    """
 
     spec: TableSpec
     folder: SharedPath
@@ -52,28 +71,63 @@ class ParquetTable:
 
     def append(self, rows: DataFrame) -> None:
         """Upsert rows whose keys are known to be distinct, which saves a shuffle."""
-        partition = self.spec.partition
-        filed = rows.select(*self.spec.stored_schema.names).withColumns(self._folder_columns())
-        if partition:
-            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            filed = filed.hint("rebalance", partition)
-        filed.write.parquet(str(self.folder), mode="append", partitionBy=partition)
+        self._write(rows, self._path(self._last() + 1))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the table's only records. Like an upsert, this is the writer's job."""
+        self._write(self.spec.winners(rows), self._path(self._last() + 1, _SNAPSHOT))
+
+    def snapshot(self, where: Column | None = None) -> DataFrame:
+        """Save the current records unless they are saved already, and return them as saved.
+
+        Writes may go on meanwhile. Records for which ``where`` fails are given up for good.
+        """
+        saved, last = self._last(_SNAPSHOT), self._last()
+        if last > saved:
+            self._write(self._records(saved, last, where), self._path(last, _SNAPSHOT))
+        return self._versions(last, last)
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current records, with ``seq``. ``where`` may use key columns only."""
-        versions = self.versions()
-        return self.spec.winners(versions if where is None else versions.where(where))
+        return self._records(self._last(_SNAPSHOT), self._last(), where)
 
     def versions(self) -> DataFrame:
-        """Every stored version. Materialize a read that must show the state before a write."""
+        """The last snapshot and every version written since. Later writes do not show in it."""
+        return self._versions(self._last(_SNAPSHOT), self._last())
+
+    def _records(self, saved: int, last: int, where: Column | None) -> DataFrame:
+        versions = self._versions(saved, last).where(F.lit(True) if where is None else where)
+        return self.spec.winners(versions) if last > saved else versions
+
+    def _versions(self, saved: int, last: int) -> DataFrame:
         spark, schema, partition = self.folder.spark, self.spec.stored_schema, self.spec.partition
-        if not self.folder.exists():
+        if not last:
             return small_table(spark, schema)
-        stored = spark.read.schema(struct(schema, _unfiled=STRING)).parquet(str(self.folder))
+        paths = [self._path(saved, _SNAPSHOT)] if saved else []
+        paths += map(self._path, range(saved + 1, last + 1))
+        reader = spark.read.schema(struct(schema, _unfiled=STRING, write=STRING))
+        stored = reader.option("basePath", str(self.folder)).parquet(*paths)
         if self._folder_columns():
             stored = stored.withColumn(partition, F.coalesce("_unfiled", partition))
         return stored.select(*schema.names)
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        partition = self.spec.partition
+        filed = self.spec.stored(rows).withColumns(self._folder_columns())
+        if partition:
+            # Rebalancing gives a small partition one file and splits a hot one over many tasks.
+            filed = filed.hint("rebalance", partition)
+        with self.folder.draft_child() as draft:
+            filed.write.parquet(str(draft), mode="append", partitionBy=partition)
+            draft.rename(SharedPath(self.folder.spark, path))
+
+    def _path(self, number: int, kind: str = "") -> str:
+        return f"{self.folder}/write={number:010d}{kind}"
+
+    def _last(self, kind: str = "") -> int:
+        name = (self.folder / f"write=*{kind}").last_name()
+        return int(name.removeprefix("write=").removesuffix(_SNAPSHOT)) if name else 0
+
     def _folder_columns(self) -> dict[str, Column]:
         """File text that cannot name a folder under its hash, and keep it in ``_unfiled``."""
         partition = self.spec.partition
@@ -89,37 +143,60 @@ class ParquetTable:
 
 @dataclass(frozen=True)
 class HudiTable:
-    """A keyed Apache Hudi merge-on-read table. Needs a Hudi 1.1 bundle on the class path."""
+    """A keyed Apache Hudi merge-on-read table. Needs a Hudi 1.1 bundle on the class path.
+
+    A write only schedules compaction. ``snapshot`` carries it out, off the write path.
+    """
 
     spec: TableSpec
     folder: SharedPath
     compaction_commits: int = 10
+    retained_commits: int = 10
+    max_file_megabytes: int = 128
+    options: Mapping[str, object] = field(default_factory=dict)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add new records and newer versions."""
-        writer = self.spec.winners(rows).write.format("hudi").options(**self.write_options())
-        writer.save(str(self.folder), mode="append")
+        self._write(rows, "upsert")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows the table's only records."""
+        self._write(rows, "insert_overwrite_table")
+
+    def snapshot(self) -> DataFrame:
+        """Run the scheduled compactions and return the current records."""
+        self.folder.spark.sql(f"CALL run_compaction(op => 'run', path => '{self.folder}')")
+        return self.read()
 
     def read(self) -> DataFrame:
         """The current records, with ``seq``."""
-        stored = self.folder.spark.read.format("hudi").load(str(self.folder))
-        return stored.select(*self.spec.stored_schema.names)
+        return self.spec.stored(self.folder.spark.read.format("hudi").load(str(self.folder)))
 
-    def write_options(self) -> dict[str, str]:
+    def write_options(self, operation: str = "upsert") -> dict[str, object]:
         """Hudi's settings for one record per key across partitions, newest version first."""
         return {
             "hoodie.table.name": self.spec.name,
             "hoodie.datasource.write.table.type": "MERGE_ON_READ",
-            "hoodie.datasource.write.operation": "upsert",
+            "hoodie.datasource.write.operation": operation,
             "hoodie.datasource.write.recordkey.field": ",".join(self.spec.key),
             "hoodie.datasource.write.precombine.field": ",".join(self.spec.version),
             "hoodie.datasource.write.partitionpath.field": self.spec.partition,
             "hoodie.datasource.write.hive_style_partitioning": "true",
             "hoodie.write.record.merge.mode": "EVENT_TIME_ORDERING",
             "hoodie.index.type": "GLOBAL_SIMPLE",
-            "hoodie.compact.inline": "true",
+            "hoodie.compact.inline": "false",
+            "hoodie.compact.schedule.inline": "true",
             "hoodie.compact.inline.max.delta.commits": str(self.compaction_commits),
+            "hoodie.clean.async.enabled": "true",
+            "hoodie.clean.commits.retained": str(self.retained_commits),
+            "hoodie.parquet.max.file.size": str(self.max_file_megabytes << 20),
+            "hoodie.parquet.small.file.limit": str((self.max_file_megabytes << 20) // 2),
+            **self.options,
         }
 
+    def _write(self, rows: DataFrame, operation: str) -> None:
+        writer = self.spec.winners(rows).write.options(**self.write_options(operation))
+        writer.save(str(self.folder), format="hudi", mode="append")
+
 
 KeyedTable = ParquetTable | HudiTable

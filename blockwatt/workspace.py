@@ -6,10 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockwatt.config import Config, ConfigError, Inputs
 from blockwatt.sources.datasets import locate, read_input
-from blockwatt.sources.feeds import Feed, FileFeed, KafkaFeed
+from blockwatt.sources.feeds import KAFKA_SEQ, Feed, FileFeed, KafkaFeed
 from blockwatt.sources.messages import FeedSpec
 from blockwatt.sources.storage import SharedPath, scratch_folder
-from blockwatt.sources.tables import HudiTable, KeyedTable, ParquetTable, TableSpec
+from blockwatt.sources.tables import (
+    HUDI_SESSION_SETTINGS,
+    HudiTable,
+    KeyedTable,
+    ParquetTable,
+    TableSpec,
+)
+
+
+def spark_settings(config: Config) -> dict[str, object]:
+    """What the table format needs of the session, overridden by the section ``spark``."""
+    return {**(HUDI_SESSION_SETTINGS if config.tables.format == "hudi" else {}), **config.spark}
 
 
 @dataclass(frozen=True)
@@ -56,15 +67,26 @@ class Workspace:
         if settings.transport == "kafka":
             topic = settings.topics.get(spec.name, spec.name)
             return KafkaFeed(self.spark, settings.bootstrap_servers, topic)
-        return FileFeed(self.path("feeds", spec.name))
+        return FileFeed(self.path("feeds", spec.name), settings.segment_files.get(spec.name))
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """A bronze, silver or gold table in the configured format."""
         settings = self.config.tables
-        if settings.format == "hudi":
-            return HudiTable(spec, self.path("tables", spec.name), settings.compaction_commits)
-        return self.parquet_table(spec)
+        if settings.format == "parquet":
+            return self.parquet_table(spec)
+        return HudiTable(
+            self.for_transport(spec),
+            self.path("tables", spec.name),
+            settings.compaction_commits,
+            settings.retained_commits,
+            settings.max_file_megabytes,
+            settings.options,
+        )
 
     def parquet_table(self, spec: TableSpec) -> ParquetTable:
         """A keyed table that is Parquet whatever the configured format."""
-        return ParquetTable(spec, self.path("tables", spec.name))
+        return ParquetTable(self.for_transport(spec), self.path("tables", spec.name))
+
+    def for_transport(self, spec: TableSpec) -> TableSpec:
+        """The table with a ``seq`` column that can hold what the configured transport delivers."""
+        return replace(spec, seq_type=KAFKA_SEQ) if self.config.feeds.transport == "kafka" else spec

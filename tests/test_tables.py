@@ -1,9 +1,14 @@
-from blockwatt.config import Config
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
+
+from blockwatt.config import Config, FeedSettings, TableSettings
 from blockwatt.sources.messages import PREDICTIONS
 from blockwatt.sources.storage import SharedPath
-from blockwatt.sources.tables import HudiTable, ParquetTable
+from blockwatt.sources.tables import ParquetTable
 from blockwatt.streaming.lakehouse import TABLES, merge_records
-from blockwatt.workspace import Workspace
+from blockwatt.workspace import Workspace, spark_settings
 from tests.support import at, frame, rows
 
 SPEC = TABLES[PREDICTIONS]
@@ -47,16 +52,58 @@ def test_site_ids_come_back_exactly_whatever_their_folder(spark, tmp_path):
     table.upsert(versions(spark, *((site, site, 1.0, at(), 1) for site in sites)))
     assert rows(table.read(), "site_id") == [(site,) for site in sites]
     files = list((tmp_path / "table").rglob("*.parquet"))
-    assert all(file.parent.parent.name == "table" for file in files)
+    assert all(file.parents[2].name == "table" for file in files)
     assert {"site_id=007", "site_id=7"} < {file.parent.name for file in files}
 
 
+def test_a_snapshot_gives_the_same_records_from_fewer_files(spark, tmp_path, monkeypatch):
+    table = ParquetTable(SPEC, SharedPath(spark, tmp_path))
+    for seq in range(6):
+        table.upsert(versions(spark, ("a", "1", seq, at(2), seq), ("b", str(seq), 0.0, at(2), seq)))
+    records = rows(table.read())
+    assert len(table.read().inputFiles()) == 11
+
+    with monkeypatch.context() as outage, pytest.raises(ZeroDivisionError):
+        outage.setattr(SharedPath, "rename", lambda *_: 1 / 0)
+        table.snapshot()
+    assert rows(table.read()) == records
+    assert rows(table.snapshot()) == rows(table.snapshot()) == rows(table.read()) == records
+    assert len(table.read().inputFiles()) == 2
+
+    table.upsert(versions(spark, ("a", "1", 9.0, at(1), 7), ("b", "1", 9.0, at(3), 7)))
+    assert rows(table.read(), "record_key", "prediction") == [("a", 5.0), ("b", 9.0)]
+    assert len(table.read().inputFiles()) == 3
+
+
+def test_replacing_a_table_drops_its_earlier_records(spark, tmp_path):
+    table = ParquetTable(SPEC, SharedPath(spark, tmp_path))
+    table.upsert(versions(spark, ("a", "1", 1.0, at(9), 1), ("b", "1", 1.0, at(9), 2)))
+    table.replace(versions(spark, ("a", "1", 2.0, at(1), -1)))
+    table.upsert(versions(spark))
+    assert rows(table.read(), "record_key", "prediction") == [("a", 2.0)]
+
+
+def test_a_table_keeps_the_long_seq_of_kafka_messages(spark, tmp_path):
+    kafka = FeedSettings(transport="kafka", bootstrap_servers="broker.example:9092")
+    table = Workspace(spark, Config(str(tmp_path), feeds=kafka)).table(SPEC)
+    for seq in (10**36 + 2, 10**36 + 1):
+        record = versions(spark, ("a", "1", seq % 10, at(), None))
+        table.upsert(record.withColumn("seq", F.lit(Decimal(seq))))
+    assert rows(table.read(), "prediction", "seq") == [(2.0, 10**36 + 2)]
+
+
 def test_all_five_tables_are_partitioned_by_site():
     assert [spec.partition for spec in TABLES.values()] == ["site_id"] * 5
 
 
 def test_hudi_tables_merge_on_read_and_compact_as_configured(spark, tmp_path):
-    options = HudiTable(SPEC, SharedPath(spark, tmp_path), compaction_commits=7).write_options()
+    own = {"hoodie.metadata.enable": "false"}
+    tables = TableSettings(format="hudi", compaction_commits=7, max_file_megabytes=2, options=own)
+    config = Config(str(tmp_path), tables=tables)
+    options = Workspace(spark, config).table(SPEC).write_options()
+    assert "Hoodie" in spark_settings(config)["spark.sql.extensions"]
+    assert options["hoodie.compact.inline"] == options["hoodie.metadata.enable"] == "false"
+    assert options["hoodie.parquet.max.file.size"] == str(2 << 20)
     assert options["hoodie.datasource.write.table.type"] == "MERGE_ON_READ"
     assert options["hoodie.datasource.write.recordkey.field"] == "record_key"
     assert options["hoodie.compact.inline.max.delta.commits"] == "7"
