@@ -17,6 +17,7 @@ from blockwatt.sources.storage import materialize
 MODEL_ATTRIBUTES = tuple(name for name in BUILDING_NUMBERS if name in NUMERIC_FEATURES)
 
 _LOTS_PER_TASK = 4
+_MAX_LISTED_SITES = 100_000
 
 
 def distinct_buildings(buildings: DataFrame) -> DataFrame:
@@ -90,6 +91,16 @@ class SaltedRegister:
         """The same register computed once, for a stream that joins it in every batch."""
         return SaltedRegister(materialize(self.buildings), materialize(self.large_sites))
 
+    def of_sites(self, site_rows: DataFrame, row_count: int) -> "SaltedRegister":
+        """Only the buildings at the sites of ``row_count`` rows, if those are few enough to list.
+
+        This spares a small batch the shuffle of a large register.
+        """
+        if row_count > _MAX_LISTED_SITES:
+            return self
+        sites = F.broadcast(site_rows.select("site_id"))
+        return SaltedRegister(self.buildings.join(sites, "site_id", "left_semi"), self.large_sites)
+
     def fan_out(self, site_rows: DataFrame) -> DataFrame:
         """One row for each of ``site_rows`` and each building of its site."""
         every_lot = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_lots") - 1))

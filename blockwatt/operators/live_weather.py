@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blockwatt.functions.calendar import block_columns, block_floor, hour_bit, utc_hour, utc_text
 from blockwatt.functions.keys import record_key
 from blockwatt.operators.versions import first_per_key
-from blockwatt.schemas import BLOCK_HOURS, BLOCK_MEANS, OBSERVATION, SITE_BLOCK
+from blockwatt.schemas import BLOCK_HOURS, BLOCK_MEANS, MEASURES, OBSERVATION, SITE_BLOCK
 
 
 def observation_columns() -> dict[str, Column]:
@@ -18,8 +18,8 @@ def observation_columns() -> dict[str, Column]:
     }
 
 
-def block_means(observations: DataFrame) -> DataFrame:
-    """Average distinct observations per site and six-hour ``window``."""
+def block_means(observations: DataFrame, *extra: Column) -> DataFrame:
+    """Means of distinct observations and ``extra`` aggregates per site and six-hour ``window``."""
     return (
         observations.groupBy("site_id", F.window("timestamp", f"{BLOCK_HOURS} hours"))
         .agg(
@@ -27,6 +27,7 @@ def block_means(observations: DataFrame) -> DataFrame:
             F.max("season_peak").alias("season_peak"),
             F.max("event_time").alias("event_time"),
             F.count("*").alias("weather_rows_in_block"),
+            *extra,
         )
         .withColumns(block_columns("window.start"))
     )
@@ -43,6 +44,15 @@ def serving_blocks(valid_messages: DataFrame) -> DataFrame:
     return complete_blocks(block_means(observations)).drop("window")
 
 
+def corrected_blocks(valid_messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """``serving_blocks``, and how many ``corrected_observations`` are ``stored`` differently."""
+    values = F.struct(*MEASURES, "season_peak")
+    newest = stored.select(*OBSERVATION, values.alias("_stored"))
+    both = first_per_key(valid_messages, OBSERVATION).join(newest, list(OBSERVATION))
+    corrected = F.count_if(values != F.col("_stored")).alias("corrected_observations")
+    return complete_blocks(block_means(both, corrected)).drop("window")
+
+
 def incomplete_blocks(valid_messages: DataFrame, min_rows: int = BLOCK_HOURS) -> DataFrame:
     """The blocks with too few timestamps, and the hours of the day that have none."""
     hours_seen = F.bit_or(hour_bit("timestamp"))

@@ -16,13 +16,19 @@ LABEL_LISTS = ("observed_hour_blocks", "missing_hour_blocks")
 
 
 def site_day_totals(blocks: DataFrame, *extra_keys: str) -> DataFrame:
-    """Sum distinct building blocks per site and date. A group's state has a fixed size."""
+    """Sum distinct building blocks per site and date. A group's state has a fixed size.
+
+    A row whose ``is_counted`` is false only marks a block that has left the day. Its send time
+    serves a day that has no block left.
+    """
+    counts = F.col("is_counted") if "is_counted" in blocks.columns else F.lit(True)
+    sent = F.coalesce(F.max(F.when(counts, F.col("event_time"))), F.max("event_time"))
     return blocks.groupBy(*SITE_DAY, *extra_keys).agg(
         F.sum(ENERGY).alias("daily_consumption_site"),
-        F.max("event_time").alias("event_time"),
+        sent.alias("event_time"),
         F.min("wdw_start").alias("wdw_start"),
         F.max("wdw_end").alias("wdw_end"),
-        F.count("building_id").alias("building_block_count"),
+        F.count_if(counts).alias("building_block_count"),
         F.bit_or(block_bit(F.col("hour_block"))).alias("block_bits"),
     )
 

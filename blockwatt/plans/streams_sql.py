@@ -105,8 +105,8 @@ SELECT (SELECT count(*) FROM weather_feed) AS messages_read,
 STREAM_SITE_DAILY_JOB = f"WITH {countable_blocks}, {live_register} {_site_days('first_blocks')}"
 
 STREAM_SITE_DAILY_CORRECTED = f"""
-WITH {countable_blocks}, {live_register}
-{_site_days(newest("countable_blocks", key=("record_key", "date")))}"""
+WITH {building_block_messages}, {live_register}
+{_site_days(newest("building_block_messages"))}"""
 
 # The last total of each site-day when late forecasts are dropped.
 ON_TIME_SITE_DAYS = f"""

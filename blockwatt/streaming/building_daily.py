@@ -25,7 +25,7 @@ _TOTALS = TableSpec(
 def start_building_daily(workspace: Workspace) -> StreamJob:
     """Update the stored totals after every batch; a resent block replaces its old value."""
     job = StreamJob(workspace, _NAME)
-    ledger = BlockLedger(job, struct(_DAY, **{ENERGY: DOUBLE}), BUILDING_DAY, ARRIVAL)
+    ledger = building_ledger(workspace)
     newest_day = HighWaterMark(job)
 
     def update_totals(batch: Batch) -> None:
@@ -54,6 +54,19 @@ def read_building_daily(workspace: Workspace) -> DataFrame:
     return recent.where(F.col("block_count") > 0).drop("seq")
 
 
+def snapshot_building_daily(workspace: Workspace) -> None:
+    """Fold the ledger and the totals into few files, without the days that left the window."""
+    in_window = _in_window(workspace, HighWaterMark(StreamJob(workspace, _NAME)).latest() or 0)
+    building_ledger(workspace).snapshot(in_window)
+    workspace.parquet_table(_TOTALS).snapshot(in_window)
+
+
+def building_ledger(workspace: Workspace) -> BlockLedger:
+    """The blocks that the totals are summed from."""
+    record = struct(_DAY, **{ENERGY: DOUBLE})
+    return BlockLedger(StreamJob(workspace, _NAME), record, BUILDING_DAY, ARRIVAL)
+
+
 def _in_window(workspace: Workspace, newest_day: int | None) -> Column:
     newest = F.date_from_unix_date(F.lit(newest_day).cast("int"))
     return F.col("date") > F.date_sub(newest, workspace.config.reports.retention_days)

@@ -3,15 +3,18 @@
 Nothing here is too late: the greatest send time wins whenever it arrives, then the last arrival.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwatt.operators.live_weather import observation_columns
+from blockwatt.operators.versions import ARRIVAL
 from blockwatt.schemas import BRONZE_WEATHER
 from blockwatt.sources import messages as feeds
 from blockwatt.sources.messages import FeedSpec, usable_records, valid_weather
 from blockwatt.sources.storage import materialize
-from blockwatt.sources.tables import TableSpec
+from blockwatt.sources.tables import KeyedTable, TableSpec
 from blockwatt.streaming.runner import StreamJob
 from blockwatt.workspace import Workspace
 
@@ -31,6 +34,15 @@ TABLES = {
 }
 
 
+def feed_table(workspace: Workspace, feed: FeedSpec) -> KeyedTable:
+    """The table that a feed lands in."""
+    spec = TABLES[feed]
+    if feed is feeds.SITE_DAILY and workspace.config.streaming.corrections == "apply":
+        # A day that loses its last-sent block goes back in send time, yet that total is the newer.
+        spec = replace(spec, version=ARRIVAL)
+    return workspace.table(spec)
+
+
 def table_records(messages: DataFrame, feed: FeedSpec) -> DataFrame:
     """A feed's usable messages with the columns of its table."""
     if feed is not feeds.WEATHER:
@@ -42,13 +54,13 @@ def table_records(messages: DataFrame, feed: FeedSpec) -> DataFrame:
 def store_records(workspace: Workspace, feed: FeedSpec, records: DataFrame) -> None:
     """Upsert records into the feed's table, unless table writes are switched off."""
     if workspace.config.tables.enabled:
-        workspace.table(TABLES[feed]).upsert(records)
+        feed_table(workspace, feed).upsert(records)
 
 
 def merge_records(workspace: Workspace, feed: FeedSpec, records: DataFrame) -> DataFrame:
     """Store records and return the whole table, marked ``inserted``, ``updated`` or ``kept``."""
     spec = TABLES[feed]
-    table = workspace.table(spec)
+    table = feed_table(workspace, feed)
     earlier = materialize(table.read().select(*spec.key, F.col("seq").alias("_earlier_seq")))
     store_records(workspace, feed, records)
     outcome = (
@@ -61,12 +73,13 @@ def merge_records(workspace: Workspace, feed: FeedSpec, records: DataFrame) -> D
 
 
 def start_table_sink(workspace: Workspace, feed: FeedSpec) -> StreamJob:
-    """Keep a feed's table up to date, from a position of its own."""
-    job = StreamJob(workspace, TABLES[feed].name)
-    records = table_records(job.subscribe(feed, start=workspace.config.tables.start), feed)
+    """Keep a feed's table up to date, from a position and at a pace of its own."""
+    pace = workspace.config.tables.pace(workspace.config.streaming)
+    job = StreamJob(workspace, TABLES[feed].name, pace)
+    records = table_records(job.subscribe(feed), feed)
     return job.start(records, lambda batch: store_records(workspace, feed, batch.rows))
 
 
 def stored_records(workspace: Workspace, feed: FeedSpec) -> DataFrame:
     """The current records of a feed's table."""
-    return workspace.table(TABLES[feed]).read().drop("seq")
+    return feed_table(workspace, feed).read().drop("seq")

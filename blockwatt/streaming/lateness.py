@@ -22,7 +22,7 @@ from blockwatt.sources.messages import (
     valid_weather,
 )
 from blockwatt.sources.tables import ParquetTable, TableSpec
-from blockwatt.streaming.runner import Batch, HighWaterMark, StreamJob
+from blockwatt.streaming.runner import Batch, HighWaterMark, StreamJob, counted
 from blockwatt.workspace import Workspace
 
 ON_TIME_BLOCKS = replace(BUILDING_BLOCKS, name="on_time_building_blocks")
@@ -64,11 +64,10 @@ def start_late_report(workspace: Workspace, rule: LatenessRule) -> StreamJob:
 
     # Each batch carries its messages and, from state, the first ``seq`` of each of their records.
     # Matching the two on ``seq`` rather than on the record leaves no hot join key.
-    received = job.subscribe(rule.feed)
-    counted = received.observe("received", F.count("*").alias("messages_read"))
+    received = job.messages(rule.feed)
     firsts = rule.usable(received).groupBy(*rule.key).agg(F.min("seq").alias("seq"))
     originals = firsts.select("seq", F.lit(False).alias("is_repeat"))
-    arrivals = rule.usable(counted).select("seq", "site_id", "event_time")
+    arrivals = rule.usable(counted(received)).select("seq", "site_id", "event_time")
     return job.start(arrivals.unionByName(originals, allowMissingColumns=True), report)
 
 

@@ -1,19 +1,22 @@
 """Daily totals that follow corrections.
 
 A streaming aggregate cannot take back what it has added. Jobs in which a resent block replaces its
-old value keep the blocks in a table partitioned by date instead, and sum up again only the days
-that a batch touches.
+old value keep the blocks in a ledger instead, and sum up again only the days that a batch touches.
+The ledger is filed twice: by a hash of the record, to find a record's earlier versions, and by
+date, to sum a day. A batch reads only the buckets and the dates of its own records.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blockwatt.operators.versions import latest_per_key
-from blockwatt.schemas import BOOLEAN, STRING, struct
+from blockwatt.schemas import BOOLEAN, INT, STRING, struct
+from blockwatt.session import concurrently
 from blockwatt.sources.tables import ParquetTable, TableSpec
 from blockwatt.streaming.runner import Batch, StreamJob
 
@@ -29,31 +32,57 @@ class BlockLedger:
     def __init__(
         self, job: StreamJob, record: StructType, group: Sequence[str], version: tuple[str, ...]
     ):
-        self._group = list(group)
-        schema = struct(record, record_id=STRING, is_counted=BOOLEAN)
-        self._spec = TableSpec("ledger", schema, (*group, "record_id"), version, partition="date")
-        self._table = ParquetTable(self._spec, job.checkpoint / self._spec.name)
+        self._job, self._group = job, list(group)
+        schema = struct(record, record_id=STRING, is_counted=BOOLEAN, bucket=INT)
+        spec = TableSpec("ledger", schema, (*group, "record_id"), version, partition="date")
+        self._spec = job.workspace.for_transport(spec)
+        self._by_date = ParquetTable(self._spec, job.checkpoint / "ledger")
+        self._by_bucket = ParquetTable(
+            replace(self._spec, partition="bucket"), job.checkpoint / "ledger-by-record"
+        )
 
     @contextmanager
-    def revise(self, batch: Batch, records: DataFrame, in_range: Column) -> Iterator[DataFrame]:
+    def revise(
+        self, batch: Batch, records: DataFrame, in_range: Column | None = None
+    ) -> Iterator[DataFrame]:
         """Yield the current entries of every group that ``records`` touch, then store the changes.
 
         Only the dates for which ``in_range`` holds are read or written.
         """
-        stored = self._table.versions().where(in_range)
-        changes = batch.cache(self._changes(batch, records, stored).where(in_range))
+        in_range = F.lit(True) if in_range is None else in_range
+        known = batch.cache(self.earlier_entries(records).where(in_range))
+        changes = batch.cache(self._changes(records, known).where(in_range))
         days = changes.agg(F.collect_set(F.unix_date("date"))).first()[0]
-        on_those_days = stored.where(F.unix_date("date").isin(days))
+        on_those_days = self._by_date.versions().where(F.unix_date("date").isin(days))
         touched = on_those_days.join(changes.select(*self._group), self._group, "left_semi")
         yield self._spec.winners(touched.unionByName(changes))
-        self._table.append(changes)
+        tables = (self._by_date, self._by_bucket)
+        concurrently(records.sparkSession, lambda table: table.append(changes), tables)
 
-    def _changes(self, batch: Batch, records: DataFrame, stored: DataFrame) -> DataFrame:
-        """One entry for each record's newest version, and one for each group that it has left."""
-        arrived = records.withColumn("is_counted", F.lit(True)).select(*stored.columns)
+    def earlier_entries(self, records: DataFrame) -> DataFrame:
+        """The stored entries of these records, read from their buckets alone."""
+        buckets = records.agg(F.collect_set(self._bucket())).first()[0]
+        stored = self._by_bucket.versions().where(F.col("bucket").isin(buckets))
         ids = records.select("record_id").distinct()
-        known = batch.cache(stored.where("is_counted").join(ids, "record_id", "left_semi"))
-        newest = latest_per_key(arrived.unionByName(known), ["record_id"], self._spec.version)
+        return stored.join(ids, "record_id", "left_semi")
+
+    def snapshot(self, in_range: Column | None = None) -> None:
+        """Fold the batches so far into few files, keeping the dates that are ``in_range``."""
+        self._by_date.snapshot(in_range)
+        self._by_bucket.snapshot(in_range)
+
+    def _bucket(self) -> Column:
+        # The job's first batch fixes the number of buckets for good.
+        marker = self._job.checkpoint / "ledger-buckets"
+        marker.write_once(str(self._job.workspace.config.streaming.ledger_buckets))
+        return F.pmod(F.hash("record_id"), F.lit(int(marker.read_text())))
+
+    def _changes(self, records: DataFrame, known: DataFrame) -> DataFrame:
+        """One entry for each record's newest version, and one for each group that it has left."""
+        known = known.drop("bucket")
+        arrived = records.withColumn("is_counted", F.lit(True)).select(*known.columns)
+        versions = arrived.unionByName(known.where("is_counted"))
+        newest = latest_per_key(versions, ["record_id"], self._spec.version)
 
         group = F.struct(*self._group)
         withdrawn = (
@@ -64,4 +93,5 @@ class BlockLedger:
             .drop("_now")
             .withColumn("is_counted", F.lit(False))
         )
-        return newest.unionByName(withdrawn, allowMissingColumns=True)
+        changes = newest.unionByName(withdrawn, allowMissingColumns=True)
+        return changes.withColumn("bucket", self._bucket())

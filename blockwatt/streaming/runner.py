@@ -7,15 +7,19 @@ runs until stopped; without one it works off what its feed holds and ends.
 import json
 import logging
 import threading
+import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from blockwatt.config import StreamSettings
 from blockwatt.schemas import DOUBLE, LONG, struct
 from blockwatt.session import caching, session_settings, small_table
 from blockwatt.sources.messages import FeedSpec, encode
@@ -32,6 +36,7 @@ _STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 0.5
+_STATE_LOG = "-state"
 _START_LOCK = threading.Lock()
 
 
@@ -58,20 +63,23 @@ BatchHandler = Callable[[Batch], Mapping[str, int] | None]
 
 
 class StreamJob:
-    """A named streaming query with its checkpoint and its batch log."""
+    """A named streaming query with its checkpoint, its batch log and perhaps its own ``pace``."""
 
-    def __init__(self, workspace: Workspace, name: str):
+    def __init__(self, workspace: Workspace, name: str, pace: StreamSettings | None = None):
         self.workspace = workspace
         self.name = name
+        self.pace = pace or workspace.config.streaming
         self.checkpoint = workspace.path("checkpoints", name)
         self.query: StreamingQuery | None = None
-        self._counts: dict[int, Mapping[str, int]] = {}
+        self._unreported: list[int] = []
 
-    def subscribe(self, feed: FeedSpec, start: str | None = None) -> DataFrame:
-        """The messages of a feed as a stream, from ``start`` or the configured position."""
-        settings = self.workspace.config.streaming
-        settings = replace(settings, start=start or settings.start)
-        return self.workspace.feed(feed).stream(settings, self.checkpoint)
+    def messages(self, feed: FeedSpec) -> DataFrame:
+        """The messages of a feed as a stream."""
+        return self.workspace.feed(feed).stream(self.pace, self.checkpoint)
+
+    def subscribe(self, feed: FeedSpec) -> DataFrame:
+        """The messages of a feed as a stream, counted for the log as they pass."""
+        return counted(self.messages(feed))
 
     def start(
         self, stream: DataFrame, handle: BatchHandler, settings: Mapping[str, str] | None = None
@@ -82,11 +90,15 @@ class StreamJob:
         writer_id = identity.read_text()
 
         def run_batch(rows: DataFrame, number: int) -> None:
+            started = time.monotonic()
             with caching() as cache:
-                batch = Batch(rows, number, f"{writer_id}-{number}", cache, self.workspace)
-                self._counts[number] = handle(batch) or {}
+                counts = handle(Batch(rows, number, f"{writer_id}-{number}", cache, self.workspace))
+            record = {"batch_id": number, "messages_read": 0, **self.observed(), **(counts or {})}
+            # Written before the commit, so no batch lacks its record. A retry keeps the first one.
+            self._log(self.name, {**record, "elapsed_seconds": time.monotonic() - started})
+            self._unreported.append(number)
 
-        interval = self.workspace.config.streaming.trigger_interval
+        interval = self.pace.trigger_interval
         writer = (
             stream.writeStream.queryName(f"{self.name}-{writer_id[:8]}")
             .outputMode("update")
@@ -100,33 +112,39 @@ class StreamJob:
             self.query = writer.start()
         return self
 
-    def log_finished_batches(self) -> None:
-        """Write a log record for each committed batch that has none yet."""
-        if not self._counts:
+    def observed(self) -> dict[str, int]:
+        """What the stream's ``observe`` steps have measured so far in the running batch."""
+        # The first batch can begin before ``start`` has returned the query.
+        with _START_LOCK:
+            execution = self.query._jsq.streamingQuery().lastExecution()
+        rows, metrics = execution.observedMetrics().valuesIterator(), {}
+        while rows.hasNext():
+            metrics.update(json.loads(rows.next().json()))
+        return metrics
+
+    def log_state(self) -> None:
+        """Record the state's size and its late drops, which Spark reports only after a commit."""
+        if not self._unreported:
             return
         last = self.query.lastProgress
-        is_behind = last is None or min(self._counts) < last.batchId
+        is_behind = last is None or self._unreported[0] < last.batchId
         for progress in self.query.recentProgress if is_behind else [last]:
-            if progress.batchId not in self._counts or "addBatch" not in progress.durationMs:
-                continue
-            record = {
-                "batch_id": progress.batchId,
-                "messages_read": progress.numInputRows,
-                "late_messages": sum(s.numRowsDroppedByWatermark for s in progress.stateOperators),
-                "state_rows": sum(s.numRowsTotal for s in progress.stateOperators),
-                "elapsed_seconds": progress.durationMs["triggerExecution"] / 1000,
-                **self._counts.pop(progress.batchId),
-            }
-            for observed in progress.observedMetrics.values():
-                record.update(observed.asDict())
-            line = json.dumps(record)
-            logger.info("%s %s", self.name, line)
-            self.workspace.path("logs", self.name, _batch_file(progress.batchId)).write_once(line)
+            if progress.batchId in self._unreported and "addBatch" in progress.durationMs:
+                del self._unreported[: self._unreported.index(progress.batchId) + 1]
+                late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                size = sum(state.numRowsTotal for state in progress.stateOperators)
+                record = {"batch_id": progress.batchId, "dropped_rows": late, "state_rows": size}
+                self._log(f"{self.name}{_STATE_LOG}", record)
+
+    def _log(self, folder: str, record: Mapping[str, float]) -> None:
+        line = json.dumps(record)
+        logger.info("%s %s", folder, line)
+        self.workspace.path("logs", folder, _batch_file(record["batch_id"])).write_once(line)
 
     def _state_settings(self) -> dict[str, object]:
         conf = self.workspace.spark.conf
         settings = {key: conf.get(key, value) for key, value in _STATE_STORE_DEFAULTS.items()}
-        if partitions := self.workspace.config.streaming.state_partitions:
+        if partitions := self.pace.state_partitions:
             settings["spark.sql.shuffle.partitions"] = partitions
         return settings
 
@@ -159,6 +177,11 @@ class HighWaterMark:
         return self._folder / _batch_file(batch_number)
 
 
+def counted(messages: DataFrame) -> DataFrame:
+    """Count a stream's rows, as they pass, for the log's ``messages_read``."""
+    return messages.observe("received", F.count("*").alias("messages_read"))
+
+
 def supervise(starting: Iterable[StreamJob]) -> None:
     """Wait for streaming jobs, logging their batches, and stop all of them together.
 
@@ -174,12 +197,12 @@ def supervise(starting: Iterable[StreamJob]) -> None:
             with suppress(StreamingQueryException):
                 active[0].query.awaitTermination(_POLL_SECONDS)
             for job in jobs:
-                job.log_finished_batches()
+                job.log_state()
     finally:
         for job in jobs:
             job.query.stop()
         for job in jobs:
-            job.log_finished_batches()
+            job.log_state()
     errors = {job.name: job.query.exception() for job in jobs if job.query.exception()}
     if errors:
         summary = "; ".join(f"{name}: {str(e).splitlines()[0]}" for name, e in errors.items())
@@ -188,8 +211,15 @@ def supervise(starting: Iterable[StreamJob]) -> None:
 
 def read_batch_log(workspace: Workspace, name: str, counts: Sequence[str] = ()) -> DataFrame:
     """A job's log, one row per batch, with the ``counts`` that this job adds to it."""
-    columns = ("batch_id", "messages_read", "late_messages", "state_rows", *counts)
-    schema = struct(**dict.fromkeys(columns, LONG), elapsed_seconds=DOUBLE)
+    numbers = dict.fromkeys(("batch_id", "messages_read", "late_messages", *counts), LONG)
+    batches = _read_log(workspace, name, struct(**numbers, elapsed_seconds=DOUBLE))
+    state = struct(batch_id=LONG, dropped_rows=LONG, state_rows=LONG)
+    both = batches.join(_read_log(workspace, f"{name}{_STATE_LOG}", state), "batch_id", "left")
+    late = F.coalesce("late_messages", "dropped_rows")
+    return both.withColumn("late_messages", late).drop("dropped_rows")
+
+
+def _read_log(workspace: Workspace, name: str, schema: StructType) -> DataFrame:
     folder = workspace.path("logs", name)
     if not folder.exists():
         return small_table(workspace.spark, schema)
@@ -201,5 +231,5 @@ def _batch_file(number: int) -> str:
 
 
 def _ended_early(job: StreamJob) -> bool:
-    is_endless = job.workspace.config.streaming.trigger_interval is not None
+    is_endless = job.pace.trigger_interval is not None
     return not job.query.isActive and (is_endless or job.query.exception() is not None)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockwatt.functions.calendar import day_start
-from blockwatt.functions.keys import record_key
 from blockwatt.operators.buildings import site_counts
 from blockwatt.operators.rollups import site_day_totals, with_completeness
 from blockwatt.operators.versions import SEND_TIME_THEN_ARRIVAL
@@ -22,6 +21,8 @@ from blockwatt.streaming.runner import Batch, StreamJob
 from blockwatt.streaming.state import CHAINED_AGGREGATIONS, drop_late, first_arrivals
 from blockwatt.workspace import Workspace
 
+_CORRECTED = "site_daily_corrected"
+
 
 def new_blocks(job: StreamJob, feed: FeedSpec = BUILDING_BLOCKS) -> DataFrame:
     """Subscribe a job to the first usable version of each building block.
@@ -43,11 +44,11 @@ def start_site_daily(
     """Start the roll-up of ``feed``; ``buildings`` says how many forecasts a day should have.
 
     The setting ``corrections`` decides whether a block's first arrival counts, or the version
-    that the gold tables keep: the one sent last.
+    that the gold table keeps: the one sent last, wherever it puts the block.
     """
     counts = materialize(site_counts(buildings))
     if workspace.config.streaming.corrections == "apply":
-        return _start_with_corrections(StreamJob(workspace, "site_daily_corrected"), counts, feed)
+        return _start_with_corrections(StreamJob(workspace, _CORRECTED), counts, feed)
     job = StreamJob(workspace, "site_daily")
 
     def publish(batch: Batch) -> dict[str, int]:
@@ -56,19 +57,25 @@ def start_site_daily(
     return job.start(site_day_totals(new_blocks(job, feed), "day"), publish, CHAINED_AGGREGATIONS)
 
 
+def snapshot_site_ledger(workspace: Workspace) -> None:
+    """Fold the ledger behind the corrected totals into few files."""
+    _ledger(StreamJob(workspace, _CORRECTED)).snapshot()
+
+
+def _ledger(job: StreamJob) -> BlockLedger:
+    return BlockLedger(job, BUILDING_BLOCKS.schema, SITE_DAY, SEND_TIME_THEN_ARRIVAL)
+
+
 def _start_with_corrections(job: StreamJob, counts: DataFrame, feed: FeedSpec) -> StreamJob:
-    ledger = BlockLedger(job, feed.schema, SITE_DAY, SEND_TIME_THEN_ARRIVAL)
+    ledger = _ledger(job)
 
     def revise_and_publish(batch: Batch) -> dict[str, int]:
         blocks = batch.cache(batch.rows)
-        days = blocks.agg(F.collect_set(F.unix_date("date"))).first()[0]
-        if not days:
+        if not blocks.count():
             return {"rows_out": 0}
-        with ledger.revise(batch, blocks, F.unix_date("date").isin(days)) as entries:
+        with ledger.revise(batch, blocks) as entries:
             site_days = with_completeness(site_day_totals(entries), counts)
             return {"rows_out": batch.publish(site_days, SITE_DAILY)}
 
-    blocks = usable_records(job.subscribe(feed), feed, COUNTABLE_BLOCK)
-    # A correction keeps its block's date, so a batch needs only the ledger of the dates it names.
-    identified = blocks.withColumn("record_id", record_key("date", "record_key"))
-    return job.start(identified, revise_and_publish)
+    blocks = usable_records(job.subscribe(feed), feed)
+    return job.start(blocks.withColumn("record_id", F.col("record_key")), revise_and_publish)

@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark refuses to chain aggregations in update mode, because a re-emitted row would be counted
-# again downstream. Here that cannot happen: ``first_arrivals`` emits each key once, and
-# ``with_previous_count`` keeps one version of a row however often it comes.
+# again downstream. Here that cannot happen: ``first_arrivals`` emits each key once.
 CHAINED_AGGREGATIONS = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
 
 
@@ -29,34 +28,24 @@ def drop_late(stream: DataFrame, time_column: str, hours: int | None) -> DataFra
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row with the lowest ``seq``, emitted once, in the batch that brings it."""
-    # In a stream, current_timestamp() identifies the batch and stays the same on a retry. Only
-    # keys that the batch touches are emitted, so a key seen in a single batch is new in this one.
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            F.min_by(_other_columns(stream, keys), "seq").alias("_row"),
-            (F.min("_batch") == F.max("_batch")).alias("_is_new"),
-        )
-        .where("_is_new")
-        .select(*keys, "_row.*")
-    )
-
-
-def with_previous_count(updates: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
-    """Pass on an aggregation's updated rows, with what their growing ``count`` was before.
+    """Each key's row with the lowest ``seq``, emitted once, in the batch that brings it.
 
-    ``previous_count`` is 0 for a new key. State gains one number per batch that changes a key.
+    ``batch_mark`` is a number that all rows of one batch share, and no other batch has.
     """
-    earlier = F.get(F.sort_array(F.collect_list(count), asc=False), 1)
+    # A subquery runs once per batch. A retried batch draws anew, but also starts from the state
+    # before it. Only touched keys are emitted, so a key with a single mark is new in this batch.
+    draw = F.xxhash64(F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID")))
+    mark = stream.sparkSession.range(1, numPartitions=1).select(draw).scalar()
     return (
-        updates.groupBy(*keys)
+        stream.withColumn("_mark", mark)
+        .groupBy(*keys)
         .agg(
-            F.max_by(_other_columns(updates, keys), count).alias("_row"),
-            F.coalesce(earlier, F.lit(0)).alias("previous_count"),
+            F.min_by(_other_columns(stream, keys), "seq").alias("_row"),
+            F.min("_mark").alias("batch_mark"),
+            F.max("_mark").alias("_other_mark"),
         )
-        .select(*keys, "_row.*", "previous_count")
+        .where(F.col("batch_mark") == F.col("_other_mark"))
+        .select(*keys, "_row.*", "batch_mark")
     )
 
 

@@ -4,8 +4,9 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from blockwatt.jobs import serving
+from blockwatt.jobs import maintenance, serving
 from blockwatt.operators.scoring import formula_model
 from blockwatt.plans.replay import last_published
 from blockwatt.schemas import HOUR_BLOCKS, MESSAGE
@@ -13,6 +14,7 @@ from blockwatt.session import concurrently
 from blockwatt.sources.feeds import FileFeed
 from blockwatt.sources.messages import (
     BUILDING_BLOCKS,
+    FEEDS,
     PREDICTIONS,
     SITE_DAILY,
     WEATHER,
@@ -21,8 +23,8 @@ from blockwatt.sources.messages import (
 )
 from blockwatt.sources.tables import ParquetTable
 from blockwatt.streaming import dedupe, inference, lakehouse, lateness
-from blockwatt.streaming.building_daily import read_building_daily
-from blockwatt.streaming.runner import StreamFailure, read_batch_log, supervise
+from blockwatt.streaming.building_daily import building_ledger, read_building_daily
+from blockwatt.streaming.runner import StreamFailure, StreamJob, read_batch_log, supervise
 from blockwatt.streaming.state import CHAINED_AGGREGATIONS
 from blockwatt.workspace import Workspace
 from tests.support import (
@@ -43,7 +45,8 @@ def workspace(spark, tmp_path):
     """One site with one building. Each call of ``send`` becomes one micro-batch."""
     data_dir = write_tables(tmp_path, live_buildings=[building("1", "10")])
     scratch = Workspace.temporary(spark, data_dir).with_settings("model", serve="formula")
-    return scratch.with_settings("streaming", max_files_per_trigger=1, state_partitions=2)
+    limited = scratch.with_settings("feeds", segment_files={feed.name: 2 for feed in FEEDS})
+    return limited.with_settings("streaming", max_segments_per_trigger=1, state_partitions=2)
 
 
 def send(workspace, feed, *values):
@@ -142,6 +145,39 @@ def test_a_batch_survives_the_loss_of_its_cached_rows_and_shuffle_files(
     ]
 
 
+def test_a_crash_just_after_a_commit_loses_no_log_record(workspace, monkeypatch):
+    def crash(job):
+        if (job.checkpoint / "query" / "commits" / "0").exists():
+            raise OSError("simulated crash")
+
+    send(workspace, WEATHER, *hours(*range(6)), "link check")
+    monkeypatch.setattr(StreamJob, "log_state", crash)
+    job = inference.start_inference(workspace, formula_model())
+    with pytest.raises(OSError, match="simulated crash"):
+        supervise([job])
+    log = read_batch_log(workspace, inference.INFERENCE, inference.LOGGED_COUNTS)
+    assert rows(log, "batch_id", "messages_read", *inference.LOGGED_COUNTS) == [(0, 7, 6, 1, 1)]
+
+
+def test_inference_scans_once_and_needs_no_clock(workspace, capsys):
+    send(workspace, WEATHER, *hours(*range(6)))
+    job = inference.start_inference(workspace, formula_model())
+    supervise([job])
+    job.query.explain(extended=True)
+    plans = capsys.readouterr().out
+    assert plans.rpartition("== Physical Plan ==")[2].count("FileScan") == 1
+    assert "current_timestamp" not in plans and "currentbatchtimestamp" not in plans
+    assert len(job.query.lastProgress.stateOperators) == 2
+
+
+def test_the_chain_gives_the_one_batch_total_when_an_extra_comes_later(workspace):
+    send(workspace, WEATHER, *hours(*range(6)))
+    send(workspace, WEATHER, *hours(0.5, temperature=17.0))
+    serving.run_serving_chain(workspace)
+    site_days = lakehouse.stored_records(workspace, SITE_DAILY)
+    assert rows(site_days, "daily_consumption_site", "building_block_count") == [(20.0, 1)]
+
+
 def test_a_live_start_skips_the_backlog_only_once(workspace):
     live = workspace.with_settings("streaming", start="latest")
     for arriving in (hours(*range(9)), hours(6, 7, 8, temperature=4.0), hours(9, 10, 11)):
@@ -216,6 +252,42 @@ def test_a_block_that_moves_to_another_site_leaves_its_old_total(workspace):
     ]
 
 
+def test_corrected_totals_agree_with_the_gold_table_of_blocks(workspace):
+    workspace = workspace.with_settings("streaming", corrections="apply")
+    stays, moves, loses_id = (block_message("1", "10", 1, label, 1.0) for label in HOUR_BLOCKS[:3])
+    send(workspace, BUILDING_BLOCKS, stays, {**moves, "event_time": at(3)}, loses_id)
+    moved = {**moves, "date": on(2), "energy_consumption_6h": 5.0, "event_time": at(4)}
+    anonymous = {**loses_id, "building_id": None, "energy_consumption_6h": 7.0, "event_time": at(2)}
+    send(workspace, BUILDING_BLOCKS, moved, anonymous)
+    serving.run_site_daily(workspace)
+    supervise(lakehouse.start_table_sink(workspace, feed) for feed in (BUILDING_BLOCKS, SITE_DAILY))
+
+    days = lakehouse.stored_records(workspace, BUILDING_BLOCKS).groupBy("site_id", "date")
+    gold = rows(days.agg(F.sum("energy_consumption_6h"), F.count("*"), F.max("event_time")))
+    assert gold == [("1", on(1), 8.0, 2, at(2)), ("1", on(2), 5.0, 1, at(4))]
+    fields = ("site_id", "date", "daily_consumption_site", "building_block_count", "event_time")
+    assert rows(last_published(workspace, SITE_DAILY), *fields) == gold
+    assert rows(lakehouse.stored_records(workspace, SITE_DAILY), *fields) == gold
+
+
+def test_a_small_batch_reads_only_its_buckets_of_the_ledger(spark, workspace):
+    blocks = [block_message("1", str(number), 1, "00-06", 1.0) for number in range(60)]
+    send(workspace, BUILDING_BLOCKS, *blocks)
+    serving.run_building_daily(workspace)
+    record = spark.range(1).select(F.lit(f"key:{blocks[0]['record_key']}").alias("record_id"))
+    [(bucket,)] = rows(building_ledger(workspace).earlier_entries(record), "bucket")
+
+    # Deliberately corrupted for this test: reading any other bucket would now fail.
+    ledger = Path(str(workspace.path("checkpoints", "building_daily", "ledger-by-record")))
+    others = [file for file in ledger.rglob("*.parquet") if file.parent.name != f"bucket={bucket}"]
+    assert len(others) > 8
+    for file in others:
+        file.write_text("not parquet")
+    send(workspace, BUILDING_BLOCKS, {**blocks[0], "energy_consumption_6h": 9.0})
+    serving.run_building_daily(workspace)
+    assert rows(read_building_daily(workspace).agg(F.sum("predicted_daily"))) == [(68.0,)]
+
+
 def test_building_totals_follow_corrections_and_the_window(workspace, monkeypatch):
     workspace = workspace.with_settings("reports", retention_days=3)
 
@@ -231,6 +303,7 @@ def test_building_totals_follow_corrections_and_the_window(workspace, monkeypatc
     send(workspace, BUILDING_BLOCKS, *first)
     assert totals() == [(on(1), 1.0, 1), (on(2), 1.5, 1), (on(3), 9.0, 1)]
 
+    maintenance.snapshot_tables(workspace)
     send(workspace, BUILDING_BLOCKS, "link check")
     second = [block("a", 2, 2.0), block("b", 2, 3.0), block("moves", 4, None)]
     send(workspace, BUILDING_BLOCKS, *second)
@@ -265,6 +338,16 @@ def test_the_table_sink_does_nothing_when_switched_off(workspace):
     assert workspace.path().names() == ["feeds"]
 
 
+def test_the_table_sink_keeps_a_pace_of_its_own(workspace):
+    for hour in range(4):
+        send(workspace, WEATHER, *hours(hour))
+    faster = workspace.with_settings("tables", max_segments_per_trigger=3)
+    sink = lakehouse.start_table_sink(faster, WEATHER)
+    supervise([sink])
+    log = read_batch_log(workspace, sink.name)
+    assert rows(log, "batch_id", "messages_read") == [(0, 3), (1, 1)]
+
+
 def test_one_failing_table_stops_all_and_each_resumes(spark, workspace, monkeypatch):
     send(workspace, WEATHER, *hours(0))
     send(workspace, PREDICTIONS, block_message("1", "10", 1, "00-06", 1.0))
