@@ -19,19 +19,21 @@ def recent_results(workspace: Workspace) -> RecentResults:
 
 def forecast_report(workspace: Workspace, recent: RecentResults) -> DataFrame:
     """Predicted against metered daily energy; empty if the readings or the register are absent."""
-    names = ("live_meters", "live_buildings")
-    if all(map(workspace.has_input, names)):
-        meters, buildings = map(workspace.input, names)
-    else:
-        meters, buildings = (small_table(workspace.spark, SCHEMAS[name]) for name in names)
-    return reports.comparison_report(recent.site_days, recent.building_days, meters, buildings)
+    return reports.comparison_report(recent.site_days, recent.building_days, *_truth(workspace))
+
+
+def selected_charts(workspace: Workspace, recent: RecentResults) -> DataFrame:
+    """The charts of the configured site and building."""
+    chosen = workspace.config.reports
+    return reports.comparison_charts(recent, *_truth(workspace), chosen.site_id, chosen.building_id)
 
 
 def build_report(workspace: Workspace) -> DataFrame:
-    """Save the comparison with metered energy, the recent forecasts, feed counts and catalog."""
+    """Save the comparison with the meters, charts, recent forecasts, counts and catalog."""
     recent = recent_results(workspace)
     tables = {
         "comparison": forecast_report(workspace, recent),
+        "charts": selected_charts(workspace, recent),
         "recent_predictions": recent.predictions,
         "feed_counts": recent.feed_counts(),
         "entity_catalog": recent.entity_catalog(),
@@ -41,3 +43,10 @@ def build_report(workspace: Workspace) -> DataFrame:
         return save_table(tables[name], workspace.path("report", name))
 
     return concurrently(workspace.spark, save, tables)[0]
+
+
+def _truth(workspace: Workspace) -> list[DataFrame]:
+    names = ("live_meters", "live_buildings")
+    if all(map(workspace.has_input, names)):
+        return [workspace.input(name) for name in names]
+    return [small_table(workspace.spark, SCHEMAS[name]) for name in names]

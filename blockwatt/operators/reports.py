@@ -7,13 +7,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockwatt.functions.keys import natural_order, record_identity
 from blockwatt.functions.numbers import is_finite
 from blockwatt.operators import meters as metered
 from blockwatt.operators.ordering import with_place
+from blockwatt.operators.profiling import select_series
 from blockwatt.operators.rollups import ENERGY, building_day_totals
 from blockwatt.operators.versions import latest_per_key, recent_days, union_all
 from blockwatt.schemas import BUILDING_DAY, SITE_DAY
@@ -73,6 +74,13 @@ class RecentResults:
         """The sites and buildings that occur in the retained rows."""
         return entity_catalog(list(self._views().values()))
 
+    def selection(self, site_id: str | None, building_id: str | None) -> list[str | None]:
+        """The given site and building if the catalog lists them, else its first ones, if any."""
+        entities = materialize(_entities(list(self._views().values())))
+        site_id = _given_or_first(entities, "site_id", site_id)
+        at_site = entities.where(F.col("site_id") == F.lit(site_id))
+        return [site_id, _given_or_first(at_site, "building_id", building_id)]
+
     def _views(self) -> dict[FeedSpec, DataFrame]:
         return {
             PREDICTIONS: self.predictions,
@@ -98,10 +106,15 @@ def reportable_blocks(messages: DataFrame) -> DataFrame:
     return usable_records(messages, BUILDING_BLOCKS, BUILDING_DAY, ("record_key", ENERGY))
 
 
+def last_site_days(messages: DataFrame) -> DataFrame:
+    """The last-arrived total of each site-day."""
+    records = usable_records(messages, SITE_DAILY, SITE_DAY, _SITE_DAY_VALUES)
+    return latest_per_key(records, SITE_DAY).drop("seq")
+
+
 def recent_site_days(messages: DataFrame, days: int = RETENTION_DAYS) -> DataFrame:
     """The last-arrived total of each site-day over the feed's newest ``days``."""
-    records = usable_records(messages, SITE_DAILY, SITE_DAY, _SITE_DAY_VALUES)
-    return recent_days(materialize(latest_per_key(records, SITE_DAY).drop("seq")), days)
+    return recent_days(materialize(last_site_days(messages)), days)
 
 
 def compare_site_days(site_days: DataFrame, meters: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -121,21 +134,49 @@ def comparison_report(
     site_days: DataFrame, building_days: DataFrame, meters: DataFrame, buildings: DataFrame
 ) -> DataFrame:
     """Both comparisons in one table, told apart by ``level``."""
-    levels = {
-        "site": compare_site_days(site_days, meters, buildings),
-        "building": compare_building_days(building_days, meters),
-    }
-    return union_all(
-        rows.select(
-            F.lit(level).alias("level"),
-            "site_id",
-            F.col(f"{level}_id").alias("entity_id"),
-            "date",
-            "predicted_daily",
-            "real_daily",
-        )
-        for level, rows in levels.items()
-    )
+    sites = compare_site_days(site_days, meters, buildings)
+    return _both_levels(sites, compare_building_days(building_days, meters))
+
+
+def comparison_charts(
+    recent: RecentResults,
+    meters: DataFrame,
+    buildings: DataFrame,
+    site_id: str | None = None,
+    building_id: str | None = None,
+) -> DataFrame:
+    """The chart series of one site and of one of its buildings, chosen by ``selection``.
+
+    The windows of recent days are those of the whole feeds, whatever is selected.
+    """
+    site_id, building_id = recent.selection(site_id, building_id)
+    at_site, is_building = F.col("site_id") == site_id, F.col("building_id") == building_id
+    site = compare_site_days(recent.site_days.where(at_site), meters, buildings.where(at_site))
+    own_days = recent.building_days.where(at_site & is_building)
+    both = _both_levels(site, compare_building_days(own_days, meters.where(is_building)))
+    return last_matched_days(both, ["level"], recent.days)
+
+
+def site_series(
+    messages: DataFrame, meters: DataFrame, buildings: DataFrame, site_id: str | None = None
+) -> DataFrame:
+    """The last matched days, however far back, of every site or of the given one."""
+    site_days = select_series(last_site_days(messages), site_id)
+    compared = compare_site_days(site_days, meters, select_series(buildings, site_id))
+    totals = compared.select(*SITE_DAY, "predicted_daily", "real_daily")
+    return last_matched_days(totals, ["site_id"])
+
+
+def building_series(
+    messages: DataFrame,
+    meters: DataFrame,
+    site_id: str | None = None,
+    building_id: str | None = None,
+) -> DataFrame:
+    """The last matched days, however far back, of every building or of the selected ones."""
+    days = select_series(building_day_totals(reportable_blocks(messages)), site_id, building_id)
+    compared = compare_building_days(days, select_series(meters, building_id=building_id))
+    return last_matched_days(compared, ["site_id", "building_id"])
 
 
 def last_matched_days(
@@ -160,23 +201,50 @@ def entity_catalog(views: Sequence[DataFrame]) -> DataFrame:
 
     A site without buildings has one row, with a null building in place 0.
     """
-    no_building = F.lit(None).cast("string").alias("building_id")
-    mentions = union_all(
-        view.select("site_id", "building_id" if "building_id" in view.columns else no_building)
-        for view in views
-    )
-    entities = materialize(mentions.dropna(subset=["site_id"]).distinct())
+    entities = materialize(_entities(views))
     sizes = entities.groupBy("site_id").agg(F.count("building_id").alias("buildings"))
     sites = with_place(sizes, "site_place", natural_order(F.col("site_id")))
     buildings = with_place(
         entities.dropna(), "building_place", natural_order(F.col("building_id")), by=["site_id"]
     )
     # Not an outer join from the sites: Spark could not split that for a site with most buildings.
-    empty_sites = sizes.where(F.col("buildings") == 0).select("site_id", no_building, "buildings")
+    empty_sites = sizes.where(F.col("buildings") == 0).select("site_id", _no_building(), "buildings")
     listed = buildings.union(empty_sites).join(sites, "site_id")
     return listed.select("site_id", "site_place", "building_id", "building_place")
 
 
+def _both_levels(sites: DataFrame, buildings: DataFrame) -> DataFrame:
+    return union_all(
+        rows.select(
+            F.lit(level).alias("level"),
+            "site_id",
+            F.col(f"{level}_id").alias("entity_id"),
+            "date",
+            "predicted_daily",
+            "real_daily",
+        )
+        for level, rows in {"site": sites, "building": buildings}.items()
+    )
+
+
+def _no_building() -> Column:
+    return F.lit(None).cast("string").alias("building_id")
+
+
+def _entities(views: Sequence[DataFrame]) -> DataFrame:
+    mentions = union_all(
+        view.select("site_id", "building_id" if "building_id" in view.columns else _no_building())
+        for view in views
+    )
+    return mentions.dropna(subset=["site_id"]).distinct()
+
+
+def _given_or_first(entities: DataFrame, column: str, given: str | None) -> str | None:
+    is_given = F.col(column).eqNullSafe(None if given is None else str(given))
+    ordered = entities.dropna(subset=column).orderBy(~is_given, *natural_order(F.col(column)))
+    return next((row[column] for row in ordered.take(1)), None)
+
+
 def _retention_counts(name: str, messages: DataFrame, retained: DataFrame) -> DataFrame:
     is_message = F.col("is_message")
     tagged = messages.select(F.lit(True).alias("is_message")).union(retained.select(F.lit(False)))

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blockwatt.jobs.reporting import forecast_report
+from blockwatt.jobs.reporting import forecast_report, selected_charts
 from blockwatt.operators import meters, reports
-from blockwatt.operators.rollups import building_day_totals
 from blockwatt.plans.lakehouse import landed_table
 from blockwatt.schemas import SITE_DAY
 from blockwatt.sources.datasets import load, load_messages
@@ -40,12 +39,30 @@ def site_daily_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def last_matched_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_comparison_charts(
+    spark: SparkSession, data_dir: str, site_id: str | None = None, building_id: str | None = None
+) -> DataFrame:
+    """The two charts of a site and one of its buildings; by default the first in the catalog."""
+    workspace = Workspace.temporary(spark, data_dir)
+    chosen = workspace.with_settings("reports", site_id=site_id, building_id=building_id)
+    return selected_charts(chosen, _recent(spark, data_dir))
+
+
+def last_matched_days(
+    spark: SparkSession, data_dir: str, site_id: str | None = None, building_id: str | None = None
+) -> DataFrame:
     """Each building's chart series: its last 30 days with both a forecast and readings."""
-    blocks = reports.reportable_blocks(load_messages(spark, data_dir, BUILDING_BLOCKS))
+    messages = load_messages(spark, data_dir, BUILDING_BLOCKS)
     readings = load(spark, data_dir, "live_meters")
-    compared = reports.compare_building_days(building_day_totals(blocks), readings)
-    return reports.last_matched_days(compared, series=("site_id", "building_id"))
+    return reports.building_series(messages, readings, site_id, building_id)
+
+
+def site_last_matched_days(
+    spark: SparkSession, data_dir: str, site_id: str | None = None
+) -> DataFrame:
+    """Each site's chart series: its last 30 days with both a forecast and readings."""
+    truth = (load(spark, data_dir, name) for name in ("live_meters", "live_buildings"))
+    return reports.site_series(load_messages(spark, data_dir, SITE_DAILY), *truth, site_id)
 
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,3 +77,20 @@ SELECT site_id, dense_rank() OVER (ORDER BY {_natural("site_id")}) AS site_place
     count(building_id) OVER (PARTITION BY site_id ORDER BY {_natural("building_id")})
         AS building_place
 FROM listed"""
+
+SITE_LAST_MATCHED_DAYS = f"""
+WITH {site_daily_messages}, {metered_days}
+SELECT site_id, date, coalesce(daily_consumption_site, 0) AS predicted_daily, real_daily,
+    least(count(*) OVER series, 30)::INTEGER AS matched_days, max(date) OVER series AS latest_date
+FROM (FROM site_daily_messages QUALIFY seq = max(seq) OVER (PARTITION BY site_id, date))
+    JOIN metered_site_days USING (site_id, date)
+WHERE isfinite(predicted_daily) AND isfinite(real_daily)
+WINDOW series AS (PARTITION BY site_id)
+QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY date DESC) <= 30"""
+
+SELECTED_COMPARISON_CHARTS = f"""
+SELECT report.*, count(*) OVER chart::INTEGER AS matched_days, max(date) OVER chart AS latest_date
+FROM ({FORECAST_REPORT_JOB}) report JOIN ({ENTITY_CATALOG}) USING (site_id)
+WHERE site_place = 1 AND building_place <= 1 AND (level = 'site' OR entity_id = building_id)
+    AND isfinite(predicted_daily) AND isfinite(real_daily)
+WINDOW chart AS (PARTITION BY level)"""

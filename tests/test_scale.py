@@ -8,7 +8,7 @@ from blockwatt.operators.publishing import with_ticks
 from blockwatt.operators.weather_history import prepare_weather
 from blockwatt.plans import features, forecasts, ingest, reports, weather
 from blockwatt.schemas import WEATHER
-from blockwatt.session import concurrently
+from blockwatt.session import concurrently, session_settings
 from blockwatt.sources.storage import materialize
 from tests.support import at, frame, observation, physical_plan, rows
 
@@ -48,6 +48,18 @@ def test_readings_are_pruned_and_summed_before_their_shuffle(spark, sample_data)
     assert "row_id" not in plan and "meter_type" not in plan
 
 
+def test_correlations_expand_no_feature_row(spark, sample_data):
+    plan = physical_plan(features.feature_correlations(spark, sample_data))
+    assert plan.rindex("Generate") < plan.index("partial_covar_pop")
+
+
+def test_the_selected_building_reaches_the_meter_scan(spark, sample_data):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        series = physical_plan(reports.last_matched_days(spark, sample_data, building_id="42"))
+        charts = physical_plan(reports.selected_comparison_charts(spark, sample_data))
+    assert "EqualTo(building_id,42)" in series and "EqualTo(building_id," in charts
+
+
 def test_a_report_that_needs_no_weather_values_computes_none(spark, sample_data):
     plan = physical_plan(features.site_energy_series(spark, sample_data))
     assert "Window" not in plan and "air_temperature" not in plan
