@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from blockwatt.jobs import history, reporting, serving, training
+from blockwatt.jobs import history, maintenance, reporting, serving, training
 from blockwatt.workspace import Workspace
 
 JOBS: dict[str, Callable[[Workspace], DataFrame | None]] = {
@@ -13,6 +13,8 @@ JOBS: dict[str, Callable[[Workspace], DataFrame | None]] = {
     "build-features": history.build_features,
     "profile-features": history.profile_features,
     "train-model": training.train_model,
+    "refresh-model": training.refresh_model,
+    "feature-drift": training.report_drift,
     "backfill-forecasts": serving.backfill_forecasts,
     "inference": serving.run_inference,
     "site-daily": serving.run_site_daily,
@@ -20,5 +22,7 @@ JOBS: dict[str, Callable[[Workspace], DataFrame | None]] = {
     "table-sink": serving.run_table_sink,
     "watch-lateness": serving.watch_lateness,
     "serving-chain": serving.run_serving_chain,
+    "snapshot-tables": maintenance.snapshot_tables,
+    "restate-tables": maintenance.restate_tables,
     "build-report": reporting.build_report,
 }

@@ -15,6 +15,7 @@ from blockwatt.schemas import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES
 from blockwatt.sources.storage import materialize
 
 SEED = 2025
+MODEL_COLUMNS = ("building_id", "date", *CATEGORY_FEATURES, *NUMERIC_FEATURES, LABEL)
 
 
 @dataclass(frozen=True)
@@ -51,15 +52,21 @@ class DateSplit:
 
 def split_by_date(features: DataFrame, settings: ModelSettings = ModelSettings()) -> DateSplit:
     """Drop outlier buildings and rows with a missing number, then split what is left."""
-    usable = materialize(
+    usable = (
         without_outliers(features, settings.excluded_buildings, settings.outlier_threshold)
         .withColumn("is_weekend", is_weekend("date"))
-        .select("building_id", "date", *CATEGORY_FEATURES, *NUMERIC_FEATURES, LABEL)
+        .select(*MODEL_COLUMNS)
         .dropna(subset=[*NUMERIC_FEATURES, LABEL])
     )
-    date_count, cutoff = date_cutoff(usable, F.col("date"), settings.train_fraction).first()
+    split = split_rows(usable, settings.train_fraction)
+    return split if settings.sample_fraction == 1 else split.sampled(settings.sample_fraction)
+
+
+def split_rows(rows: DataFrame, train_fraction: float) -> DateSplit:
+    """Let the first ``train_fraction`` of the distinct dates train, and the others test."""
+    rows = materialize(rows)
+    date_count, cutoff = date_cutoff(rows, F.col("date"), train_fraction).first()
     if date_count < 2:
         raise ValueError(f"a split by date needs at least two dates, found {date_count}")
     side = F.when(F.col("date") <= cutoff, "train").otherwise("test")
-    split = DateSplit(usable.withColumn("split_name", side), cutoff)
-    return split if settings.sample_fraction == 1 else split.sampled(settings.sample_fraction)
+    return DateSplit(rows.withColumn("split_name", side), cutoff)

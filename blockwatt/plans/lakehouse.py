@@ -1,16 +1,20 @@
 """The bronze, silver and gold tables, filled from stored logs and read back."""
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatt.functions.keys import record_key
-from blockwatt.jobs import serving
+from blockwatt.jobs import maintenance, serving
 from blockwatt.operators import meters
+from blockwatt.operators.live_weather import corrected_blocks
 from blockwatt.operators.ordering import split_in_half
 from blockwatt.operators.rollups import labels_as_text
+from blockwatt.operators.scoring import formula_model, score_blocks, scoring_register
 from blockwatt.operators.versions import union_all
 from blockwatt.plans.replay import Replay
-from blockwatt.schemas import SITE_DAY
+from blockwatt.schemas import SITE_BLOCK, SITE_DAY
+from blockwatt.session import concurrently
 from blockwatt.sources import messages as feeds
 from blockwatt.sources.datasets import load_messages
 from blockwatt.streaming.lakehouse import (
@@ -77,17 +81,58 @@ def lakehouse_sink_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lakehouse_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's records in snapshots taken halfway through the logs, and in the end."""
+    replay = Replay(spark, data_dir, *feeds.FEEDS)
+    halves = concurrently(spark, lambda log: split_in_half(log, "seq"), replay.logs.values())
+    first, second = (dict(zip(replay.logs, parts)) for parts in zip(*halves))
+    serving.run_table_sink(replay.deliver_all(first))
+    saved = maintenance.snapshot_tables(replay.workspace)
+    serving.run_table_sink(replay.deliver_all(second))
+    final = union_all(
+        maintenance.site_figures(stored_records(replay.workspace, feed), feed) for feed in TABLES
+    )
+    key = ["table_name", "site_id"]
+    saved = saved.toDF(*key, "snapshot_records", "snapshot_total")
+    both = saved.join(final.toDF(*key, "final_records", "final_total"), key, "full")
+    return both.fillna(0, ["snapshot_records", "final_records"])
+
+
+def bronze_restatement_job(
+    spark: SparkSession, data_dir: str, model: Transformer | None = None
+) -> DataFrame:
+    """Each site-day forecast from first versions of the weather, and restated from the newest.
+
+    Without a ``model`` the fixed formula is used.
+    """
+    model = model or formula_model()
+    workspace = Replay(spark, data_dir, feeds.WEATHER).deliver_all()
+    supervise([start_table_sink(workspace, feeds.WEATHER)])
+    restated = maintenance.restate_tables(workspace, model)
+
+    messages = feeds.valid_weather(workspace.feed(feeds.WEATHER).read())
+    blocks = corrected_blocks(messages, stored_records(workspace, feeds.WEATHER))
+    corrected = "corrected_observations"
+    original = (
+        score_blocks(blocks, scoring_register(workspace.input("live_buildings")), model)
+        .groupBy(*SITE_BLOCK, corrected)
+        .agg(F.sum("prediction").alias("total"))
+        .groupBy(*SITE_DAY)
+        .agg(F.sum(corrected).alias(corrected), F.sum("total").alias("original_daily"))
+    )
+    total = F.col("daily_consumption_site").alias("restated_daily")
+    return restated.join(original, list(SITE_DAY)).select(
+        *SITE_DAY, "building_block_count", corrected, "original_daily", total
+    )
+
+
 def serving_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From weather messages through all serving jobs to stored site-days beside metered use.
 
     The fixed formula forecasts, and a block that is published again counts with its last value.
     """
-    workspace = (
-        Replay(spark, data_dir, feeds.WEATHER)
-        .deliver_all()
-        .with_settings("model", serve="formula")
-        .with_settings("streaming", corrections="apply")
-    )
+    replayed = Replay(spark, data_dir, feeds.WEATHER).deliver_all()
+    workspace = replayed.with_settings("model", serve="formula")
     serving.run_serving_chain(workspace)
     forecasts = stored_records(workspace, feeds.SITE_DAILY).select(
         *SITE_DAY,

@@ -8,7 +8,8 @@ from blockwatt.plans import ingest_sql
 from blockwatt.plans.forecasts_sql import live_blocks_where, scored_from
 from blockwatt.plans.ingest_sql import columns_of, newest
 from blockwatt.plans.streams_sql import WEATHER_RECORD_KEY, in_second_half
-from blockwatt.plans.weather_sql import block_of, recorded
+from blockwatt.plans.weather_sql import MEAN_LIST, MEASURE_LIST, block_of, recorded
+from blockwatt.sources.messages import FEEDS
 
 metered_days = f"""readings AS (
         SELECT building_id, make_timestamp(epoch_us(ts))::DATE AS date,
@@ -86,3 +87,40 @@ SELECT totals.*,
     hour_block_count = 4 AND building_block_count >= expected_block_count AS is_complete_day,
     real_daily
 FROM totals JOIN site_sizes USING (site_id) LEFT JOIN metered_site_days USING (site_id, date)"""
+
+_SITE_FIGURES = f"""
+    SELECT table_name, site_id, count(*) AS records, sum(main_value) AS total
+    FROM ({LAKEHOUSE_SINK_JOB}) GROUP BY ALL"""
+
+# Within a statement, these stand in for the feeds' whole logs.
+_first_halves = ", ".join(
+    f"{log} AS (FROM main.{log} WHERE NOT {in_second_half(f'main.{log}')})"
+    for log in (feed.archive for feed in FEEDS)
+)
+
+LAKEHOUSE_SNAPSHOT_JOB = f"""
+SELECT table_name, site_id,
+    coalesce(saved.records, 0) AS snapshot_records, saved.total AS snapshot_total,
+    coalesce(last.records, 0) AS final_records, last.total AS final_total
+FROM (WITH {_first_halves} {_SITE_FIGURES}) saved
+    FULL JOIN ({_SITE_FIGURES}) last USING (table_name, site_id)"""
+
+BRONZE_RESTATEMENT_JOB = f"""
+WITH {live_blocks_where()},
+    bronze AS ({BRONZE_WEATHER_UPSERT}),
+    corrected AS (
+        SELECT site_id, "timestamp", {MEASURE_LIST}, season_peak FROM bronze
+        EXCEPT SELECT site_id, "timestamp", {MEASURE_LIST}, season_peak FROM observations),
+    stored_blocks AS (
+        SELECT site_id, date, hour_block, {MEAN_LIST}, max(season_peak) AS season_peak,
+            count(is_corrected) AS corrections
+        FROM bronze LEFT JOIN (SELECT site_id, "timestamp", true AS is_corrected FROM corrected)
+            USING (site_id, "timestamp")
+        GROUP BY site_id, date, hour_block HAVING count(*) >= 6),
+    {scored_from("stored_blocks")}
+SELECT site_id, date, building_block_count, corrected_observations,
+    predicted_daily AS original_daily, restated_daily
+FROM (SELECT site_id, date, sum(prediction) AS restated_daily FROM scored GROUP BY ALL)
+    JOIN (SELECT site_id, date, sum(corrections)::BIGINT AS corrected_observations
+        FROM stored_blocks GROUP BY ALL) USING (site_id, date)
+    JOIN ({SERVING_CHAIN_JOB}) USING (site_id, date)"""

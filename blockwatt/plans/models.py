@@ -1,20 +1,30 @@
 """Splitting, encoding, training, tuning and explaining."""
 
+import logging
+from dataclasses import replace
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockwatt.config import SearchSettings
-from blockwatt.jobs.training import train_model
+from blockwatt.jobs.history import build_features
+from blockwatt.jobs.training import refresh_model, train_model
 from blockwatt.ml import encoding, evaluation, trees
+from blockwatt.ml.drift import feature_drift
 from blockwatt.ml.split import DateSplit, split_by_date
 from blockwatt.ml.tuning import tune_boosted
-from blockwatt.operators.scoring import formula_model
+from blockwatt.operators.scoring import formula_model, live_features
 from blockwatt.plans.features import feature_rows
+from blockwatt.plans.replay import Replay
 from blockwatt.schemas import BUILDING_BLOCK, LABEL
+from blockwatt.sources.datasets import load, load_messages
+from blockwatt.sources.messages import WEATHER
 from blockwatt.sources.storage import scratch_folder
 from blockwatt.workspace import Workspace
 
+logger = logging.getLogger(__name__)
+
 
 def history_split(spark: SparkSession, data_dir: str) -> DateSplit:
     """The history's modelling rows, with the first 80% of the dates for training."""
@@ -64,8 +74,14 @@ def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each of the twelve features contributes to the better model."""
-    return trees.feature_importance(spark, _better_model(history_split(spark, data_dir)))
+    """How much each of the twelve features contributes to the better model.
+
+    The 20 most important single slots of the same fit are logged by name.
+    """
+    model = _better_model(history_split(spark, data_dir))
+    for own in trees.slot_importance(spark, model).collect():
+        logger.info("slot %d: %s has importance %.4f", own.place, own.slot, own.importance)
+    return trees.feature_importance(spark, model)
 
 
 def slot_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +144,22 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_model(Workspace.temporary(spark, data_dir))
 
 
+def model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model against one retrained with the live period, on the newest live days."""
+    replayed = Replay(spark, data_dir, WEATHER, batches=1).deliver_all()
+    workspace = replace(replayed, config=replace(replayed.config, reuse_features=True))
+    train = split_by_date(build_features(workspace)).train
+    trees.save_model(trees.fit_model(train, trees.boosted_trees()), workspace.model_folder())
+    return refresh_model(workspace)
+
+
+def serving_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature's live values have moved from those in the training rows."""
+    buildings = load(spark, data_dir, "live_buildings")
+    live = live_features(load_messages(spark, data_dir, WEATHER), buildings)
+    return feature_drift(history_split(spark, data_dir).train, live)
+
+
 def _held_out_predictions(split: DateSplit, estimator: Estimator) -> DataFrame:
     model = trees.fit_model(split.train, estimator)
     return model.transform(split.test).select(*BUILDING_BLOCK, LABEL, "prediction")

@@ -1,10 +1,11 @@
-"""DuckDB SQL for the split and the encoding. What a fitted model predicts has no SQL.
+"""DuckDB SQL for the split, the encoding and drift. What a fitted model predicts has no SQL.
 
 Lower-case names are common table expressions to be placed after ``WITH``.
 """
 
 from blockwatt.plans.features_sql import plausible
-from blockwatt.schemas import NUMERIC_FEATURES
+from blockwatt.plans.forecasts_sql import SERVING_FEATURE_ROWS
+from blockwatt.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 
 _split = f"""{plausible},
     usable AS (
@@ -56,3 +57,34 @@ FROM split
     LEFT JOIN known h ON h.feature = 'hour_block' AND h.category = hour_block
     LEFT JOIN known u ON u.feature = 'primary_use' AND u.category = primary_use
     LEFT JOIN known s ON s.feature = 'site_id' AND s.category = site_id"""
+
+_VALUES = " UNION ALL ".join(
+    f"SELECT '{name}', is_train, NULL::DOUBLE, {name} FROM sides"
+    if name in CATEGORY_FEATURES
+    else f"SELECT '{name}', is_train, round({name}::DOUBLE, 6), NULL::VARCHAR FROM sides"
+    for name in (*NUMERIC_FEATURES, *CATEGORY_FEATURES)
+)
+
+SERVING_FEATURE_DRIFT = f"""
+WITH {_split},
+    sides AS MATERIALIZED (
+        SELECT *, true AS is_train FROM split WHERE split_name = 'train'
+        UNION ALL BY NAME SELECT *, false AS is_train FROM ({SERVING_FEATURE_ROWS})),
+    feature_values(feature, is_train, x, category) AS ({_VALUES}),
+    counts AS (
+        SELECT feature, x, category, count(*) FILTER (is_train) AS train,
+            count(*) FILTER (NOT is_train) AS live
+        FROM feature_values GROUP BY ALL),
+    gaps AS (
+        SELECT *, train / sum(train) OVER whole - live / sum(live) OVER whole AS gap,
+            sum(train) OVER up_to / sum(train) OVER whole
+                - sum(live) OVER up_to / sum(live) OVER whole AS gap_up_to,
+            train = 0 AND (x IS NULL OR sum(train) OVER up_to IN (0, sum(train) OVER whole))
+                AS is_out
+        FROM counts
+        WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY x))
+SELECT feature, sum(train)::BIGINT AS train_rows, sum(live)::BIGINT AS live_rows,
+    sum(x * train) / sum(train) AS train_mean, sum(x * live) / sum(live) AS live_mean,
+    if(count(x) > 0, max(abs(gap_up_to)), sum(abs(gap)) / 2) AS distance,
+    sum(if(is_out, live, 0))::BIGINT AS outside_rows
+FROM gaps GROUP BY feature"""

@@ -4,17 +4,22 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.ml import PipelineModel
 
 from blockwatt.__main__ import main
 from blockwatt.config import Config, ConfigError, load_config
-from blockwatt.jobs import JOBS, history, reporting
+from blockwatt.jobs import JOBS, history, maintenance, reporting, training
+from blockwatt.ml import trees
+from blockwatt.operators.scoring import formula_model
 from blockwatt.schemas import BUILDINGS, METERS, WEATHER
 from blockwatt.session import session_settings
 from blockwatt.sources import messages as feeds
 from blockwatt.sources.datasets import read_table
+from blockwatt.sources.feeds import KafkaFeed, to_kafka
 from blockwatt.streaming.lakehouse import stored_records
 from blockwatt.workspace import Workspace
-from tests.support import at, building, observation, on, reading, rows
+from tests.support import at, building, observation, on, reading, rows, write_tables
 
 SETTINGS = """
 output = "{folder}/output"
@@ -112,6 +117,47 @@ def test_the_report_shows_that_the_model_has_learned_the_buildings(deployment):
     assert predicted == pytest.approx(real)
 
 
+def test_restating_uncorrected_weather_changes_no_record(deployment):
+    def stored():
+        records = stored_records(deployment, feeds.PREDICTIONS)
+        return dict(rows(records, "record_key", "prediction"))
+
+    before = stored()
+    assert maintenance.restate_tables(deployment).where("is_complete_day").count() == 2 * DAYS
+    assert stored() == pytest.approx(before)
+
+
+def test_a_refresh_replaces_the_saved_model_only_if_it_wins(deployment, tmp_path):
+    workspace = deployment.with_settings("model", path=str(tmp_path))
+    trees.save_model(PipelineModel([formula_model()]), workspace.model_folder())
+    for winner in ("refreshed", "current"):
+        assert rows(training.refresh_model(workspace).where("is_saved"), "model") == [(winner,)]
+        assert len(workspace.model_folder().names()) == 2
+
+
+def test_live_rows_that_repeat_the_history_show_no_drift_in_their_buildings(deployment):
+    report = training.report_drift(deployment).where("feature IN ('latent_s', 'site_id')")
+    assert rows(report, "distance", "outside_rows") == [(pytest.approx(0), 0)] * 2
+
+
+def test_stray_site_ids_reach_kafka_unless_routing_is_strict(spark, tmp_path, monkeypatch):
+    sent = []
+
+    def keep_instead_of_sending(self, messages, segment_messages):
+        sent.extend(to_kafka(messages).collect())
+        return len(sent)
+
+    monkeypatch.setattr(KafkaFeed, "publish", keep_instead_of_sending)
+    data_dir = write_tables(tmp_path, weather=[observation(site, at()) for site in ("99", "mast")])
+    kafka = {"transport": "kafka", "bootstrap_servers": "broker.example:9092"}
+    workspace = Workspace.temporary(spark, data_dir).with_settings("feeds", **kafka)
+    history.export_weather(workspace)
+    history.publish_weather(workspace)
+    assert sorted(record.key for record in sent) == ["site-99", "site-mast"]
+    with pytest.raises(SparkRuntimeException, match="has no feed partition"):
+        history.publish_weather(workspace.with_settings("feeds", routing="site_number"))
+
+
 @pytest.mark.parametrize("absent", ["live_meters", "live_buildings"])
 def test_a_missing_file_gives_an_empty_comparison(deployment, tmp_path, absent):
     workspace = deployment.with_settings("inputs", **{absent: str(tmp_path / "nowhere.csv")})

@@ -1,5 +1,8 @@
 """The queries that fit a model, judged on held-out rows of the sample tables."""
 
+import logging
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -45,11 +48,70 @@ def test_the_reloaded_boosted_model_is_the_same_and_beats_the_mean(run, sides):
     assert rmsle(scored.prediction_after, scored.energy_6h) < baseline
 
 
-def test_building_size_is_among_the_most_important_features(run):
-    report = run(models.feature_importance).set_index("feature")
+def test_boosted_trees_predict_every_test_row_and_the_better_family_is_marked(run, sides):
+    train, test = sides
+    scored = run(models.train_boosted_trees)
+    assert len(scored) == len(scored.merge(test, on=KEY)) == len(test)
+    assert np.isfinite(scored.prediction).all()
+
+    comparison = run(models.model_selection).set_index("model").sort_values("test_rmsle")
+    usable = scored[scored.energy_6h > -1]
+    errors = np.log1p(usable.prediction.clip(lower=0)) - np.log1p(usable.energy_6h)
+    assert comparison.test_rmsle["gbt"] == pytest.approx(np.sqrt(np.mean(errors**2)))
+    assert list(comparison.is_best) == [True, False]
+    assert (comparison.scored_rows == len(usable)).all()
+    assert (comparison.test_rmsle < comparison.baseline_rmsle).all()
+
+
+def test_building_size_is_among_the_most_important_features(run, caplog):
+    with caplog.at_level(logging.INFO, models.logger.name):
+        report = run(models.feature_importance).set_index("feature")
     assert report.importance.sum() == pytest.approx(1)
     assert report.place["latent_s"] <= 4
 
+    slots = run(models.slot_importance).sort_values("place")
+    assert len(slots) == 20 and slots.importance.is_monotonic_decreasing
+    assert [record.args[1] for record in caplog.records] == list(slots.slot)
+
+
+def test_date_folds_cover_the_training_rows_and_beat_the_mean(run, sides):
+    folds = run(models.date_fold_validation).sort_values("fold")
+    assert list(folds.fold) == [1, 2, 3] and folds.row_count.sum() == len(sides[0])
+    assert (folds.first_date.values[1:] > folds.last_date.values[:-1]).all()
+    assert folds.rmsle.mean() < folds.baseline_rmsle.mean()
+
+
+def test_the_training_error_falls_with_every_round(run, sides):
+    curve = run(models.boosting_error_curve).sort_values("round_no").set_index("round_no")
+    assert list(curve.index) == list(range(1, 101))
+    assert curve.train_rmse.is_monotonic_decreasing
+    assert curve.train_rmse[100] < curve.train_rmse[1] <= sides[0].energy_6h.std(ddof=0)
+    assert list(curve.index[curve.is_best]) == [curve.test_rmsle.idxmin()]
+
+
+def test_the_training_job_saves_the_winner_of_the_full_search(run, sides):
+    train, test = sides
+    search = run(models.tune_boosted_trees).sort_values("place")
+    grid = product((100, 200), (4, 6, 8), (0.05, 0.1), (64, 128))
+    settings = search[["rounds", "max_depth", "step_size", "max_bins"]]
+    assert sorted(settings.itertuples(index=False)) == list(grid)
+    assert list(search.place) == list(range(1, 25)) and search.cv_rmsle.is_monotonic_increasing
+    assert list(search.test_rmsle.notna()) == [True] + [False] * 23
+
+    summary = run(models.model_training_job).set_index("model")
+    assert list(summary.index[summary.is_saved]) == ["gbt_tuned"] and len(summary) == 3
+    assert summary.test_rmsle["gbt_tuned"] == pytest.approx(search.test_rmsle.iloc[0])
+    assert set(zip(summary.train_rows, summary.test_rows)) == {(len(train), len(test))}
+    assert (summary.test_rmsle < rmsle(train.energy_6h.mean(), test.energy_6h)).all()
+
+
+def test_a_refresh_learns_from_more_rows_and_keeps_the_better_model(run, sides):
+    report = run(models.model_refresh_job).set_index("model")
+    assert report.train_rows["current"] == len(sides[0])
+    assert report.train_rows["refreshed"] > sum(map(len, sides))
+    assert list(report.index[report.is_saved]) == [report.test_rmsle.idxmin()]
+    assert (report.test_rmsle < report.baseline_rmsle).all()
+
 
 def test_the_best_searched_setting_beats_the_mean(run, sides):
     train, test = sides
