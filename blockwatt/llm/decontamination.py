@@ -173,7 +173,8 @@ class _Finder:
     def _verify(self, item: Item, region: list[int]) -> tuple[float, bool] | None:
         if item.weight_share(region) < self.rule.paraphrase_share:
             return None
-        share, answered = item.common_subsequence(region) / len(item.words), item.is_answered(region)
+        share = item.common_subsequence(region) / len(item.words)
+        answered = item.is_answered(region)
         needed = self.rule.paraphrase_share if answered else self.rule.verbatim_share
         return (share, answered) if share >= needed else None
 

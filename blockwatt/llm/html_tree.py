@@ -40,7 +40,7 @@ _MARKUP = re.compile(
 
 @dataclass(slots=True)
 class Element:
-    """An element, the number of its ``parent``, and that of the nearest ``block`` at or above it."""
+    """An element, with the numbers of its ``parent`` and the nearest ``block`` at or above it."""
 
     tag: str
     attributes: str

@@ -94,7 +94,8 @@ def thresholds(sketches: DataFrame, fence: float = 3.0, min_group: int = 100) ->
     for level, by in levels.items():
         own = quantiles.quantiles(quantiles.merge(sketches, by), by, {"q1": 0.25, "q3": 0.75})
         own = own if level == "corpus" else own.where(F.col("count") >= min_group)
-        found = join_null_safe(found, own.select(*by, F.struct("q1", "q3").alias(level)), by, "left")
+        quartiles = own.select(*by, F.struct("q1", "q3").alias(level))
+        found = join_null_safe(found, quartiles, by, "left")
 
     q1, q3 = (F.coalesce(*levels)[name] for name in ("q1", "q3"))
 

@@ -33,8 +33,6 @@ def quantiles(sketches: DataFrame, by: Sequence[str], shares: Mapping[str, float
     group = Window.partitionBy(*by)
     reached = F.sum("count").over(group.orderBy("bucket")) / F.sum("count").over(group)
     value = F.expm1(F.col("bucket") * _BUCKET_WIDTH) * RESOLUTION
-    estimates = (
-        F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()
-    )
+    estimates = (F.min(F.when(F.col("reached") >= shares[own], value)).alias(own) for own in shares)
     ranked = sketches.withColumn("reached", reached)
     return ranked.groupBy(*by).agg(F.sum("count").alias("count"), *estimates)

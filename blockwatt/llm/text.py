@@ -126,7 +126,7 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     done = 1
     while done < length:
         step = min(done, length - done)
-        hashes = in_steps(lambda head, tail: mix(head * GOLDEN + tail), hashes, np.roll(hashes, -step))
+        hashes = in_steps(lambda a, b: mix(a * GOLDEN + b), hashes, np.roll(hashes, -step))
         done += step
     return hashes
 

@@ -37,7 +37,8 @@ class TokenLedger:
 
     def batches(self) -> list[int]:
         """The ids of the committed batches, in order."""
-        return sorted(int(match[1]) for match in map(_BATCH.fullmatch, self.folder.names()) if match)
+        matches = map(_BATCH.fullmatch, self.folder.names())
+        return sorted(int(match[1]) for match in matches if match)
 
     def totals(self) -> DataFrame:
         """``n_docs`` and ``n_tokens`` of every group that has documents, after the last batch."""
@@ -86,8 +87,8 @@ class TokenLedger:
 
     def _entries(self, counted: DataFrame, done: list[int]) -> DataFrame:
         """The signed entries of a batch, sorted so that later batches can skip most of them."""
-        versions = F.lit([own.version for own in self.tokenizers])
-        each = F.explode(F.map_from_arrays(versions, "counts")).alias("tokenizer_version", "n_tokens")
+        by_version = F.map_from_arrays(F.lit([own.version for own in self.tokenizers]), "counts")
+        each = F.explode(by_version).alias("tokenizer_version", "n_tokens")
         added = counted.where(~F.col("deleted")).select(
             "doc_id", "source", "lang", F.lit(1).cast("long").alias("n_docs"), each
         )
@@ -107,7 +108,8 @@ class TokenLedger:
         spark = self.folder.spark
         if not batch_ids:
             return small_table(spark, StructType.fromDDL(schema))
-        return spark.read.schema(schema).parquet(*(f"{self._path(own)}/{part}" for own in batch_ids))
+        paths = (f"{self._path(batch_id)}/{part}" for batch_id in batch_ids)
+        return spark.read.schema(schema).parquet(*paths)
 
 
 def _net(entries: DataFrame, by: list[str]) -> DataFrame:

@@ -77,7 +77,7 @@ def terms_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def features(column: pa.Array, lexicon: Lexicon, editions: np.ndarray) -> np.ndarray:
-    """A row of ``FEATURES`` for each whole text, using the given edition of the lexicon for each."""
+    """A row of ``FEATURES`` for each whole text, each by its own edition of the lexicon."""
     words, disguised = plain_words(column)
     sizes = np.maximum(np.diff(words.bounds), 1)
     numbers, terms = terms_of(words)

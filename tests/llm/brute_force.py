@@ -26,7 +26,8 @@ def _without_earlier_windows(sequences, length):
         for at, window in enumerate(windows(sequence, length)):
             if first[window] < rank:
                 removed[at : at + length] = [True] * length
-        runs = [list(run) for gone, run in groupby(range(len(removed)), removed.__getitem__) if gone]
+        stretches = groupby(range(len(removed)), removed.__getitem__)
+        runs = [list(run) for gone, run in stretches if gone]
         spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
         kept = [item for item, gone in zip(sequence, removed) if not gone]
         yield doc_id, len(sequence), sum(removed), spans, kept

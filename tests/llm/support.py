@@ -74,7 +74,7 @@ def odd_documents() -> list[tuple]:
         (900, shared),
         (900, shared),
         (901, shared.replace(" ", " \t\n")),
-        (902, shared.replace(" ", " ")),
+        (902, shared.replace(" ", "\xa0")),
         (903, text("same id", 30)),
         (903, f"{text('other', 9)} {shared}"),
         (None, shared),

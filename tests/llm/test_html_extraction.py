@@ -12,7 +12,9 @@ FIRST = "The river rose overnight, flooded the lower town, and left mud in every
 SECOND = "By noon, however, the pumps were running, and the bakery had opened its doors once more."
 NOISE = "Great post, really, thanks, and by the way, do visit my own page, which has more of this."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long, tempting title</a></li>" * 9 + "</ul>"
+LINK = "<li><a href='/x'>Another story, with a long, tempting title</a></li>"
+LINKS = f"<ul>{LINK * 9}</ul>"
+SCRAPS = '< > </ <p> </p> <li> <td> <a href=" <!-- &# <br> <div> x'.split()
 
 
 @pytest.mark.parametrize(
@@ -37,7 +39,8 @@ def test_only_the_article_is_kept(page):
 
 def test_everything_within_the_article_is_kept_in_page_order():
     page = f"""<form id=page><ARTICLE><h1> Fish &amp;\n chips </h1><p><b>{FIRST}<br><p>Ok.</p>
-        <ul><li>1 < 2<li title='a > b'>caf&eacute;&#33; &amp;lt;</ul>un<i>bro</i>ken <a href=x>link</a>
+        <ul><li>1 < 2<li title='a > b'>caf&eacute;&#33; &amp;lt;</ul>
+        un<i>bro</i>ken <a href=x>link</a>
         <blockquote>said<br>twice</blockquote><p>Ok.</p></ARTICLE></form>"""
     lines = ["Fish & chips", FIRST, "Ok.", "1 < 2", "café! &lt;", "unbroken link", "said twice"]
     assert main_text(page) == "\n".join([*lines, "Ok."])
@@ -55,7 +58,7 @@ def test_deep_nesting_and_long_pages_are_read_whole():
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a href=\" <!-- &# <br> <div> x".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_breaks_the_reader(parts):
     assert all(line == line.strip() != "" for line in main_text("".join(parts)).splitlines())
 

@@ -18,7 +18,7 @@ from tests.llm import brute_force
 from tests.llm.support import text
 
 quick = settings(max_examples=60, deadline=None, database=None)
-texts = st.lists(st.none() | st.text("aAb é\t\n\x00 ", max_size=90), max_size=6)
+texts = st.lists(st.none() | st.text("aAb é\t\n\x00\xa0", max_size=90), max_size=6)
 
 
 @quick
@@ -32,7 +32,7 @@ def test_words_have_equal_hashes_exactly_when_they_are_equal(values):
 
 
 def test_bare_words_ignore_case_punctuation_and_broken_bytes():
-    variants = pa.array(["ÉTÉ, “it’s” ok!".encode(), "été it s ok".encode(), b"\xff ok"])
+    variants = pa.array(["ÉTÉ, “it’s”\xa0ok!".encode(), "été it s ok".encode(), b"\xff ok"])
     words = bare_words(lower_case(variants.view(pa.string())))
     assert words.bounds.tolist() == [0, 4, 8, 10]
     assert words.hashes[:4].tolist() == words.hashes[4:8].tolist()

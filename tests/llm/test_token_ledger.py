@@ -75,7 +75,9 @@ def test_rivals_in_a_batch_null_ids_and_a_new_tokenizer_version(spark, ledger):
     assert [row[2:] for row in rows(ledger.totals())] == [("letters@1", 1, 5), ("words@1", 1, 2)]
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize(
+    "name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+)
 def test_counts_equal_one_call_of_the_tokenizer_on_the_whole_text(spark, name):
     folder = Path(os.environ["TOKENIZER_DIR"])
     if name.endswith(".model"):
