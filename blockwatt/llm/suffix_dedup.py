@@ -103,7 +103,8 @@ class _MergeSort:
 
     def merged(self, mail: pa.Table, stride: int | None) -> pa.Table:
         """Merge the runs of a part, then send them on or, in the last pass, read the repeats."""
-        run, shared = merge(mail["content"].to_pylist(), self.windows.dtype)
+        # Runs arrive in any order. A fixed one makes a retried task break ties the same way.
+        run, shared = merge(sorted(mail["content"].to_pylist()), self.windows.dtype)
         if stride:
             return _dispatch(run, stride)
         seen = self.windows.seen_earlier(run, shared)
