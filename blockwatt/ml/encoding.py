@@ -89,7 +89,7 @@ def describe_vectors(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
     def set_slot(feature: str) -> Column:
         width = features.count(feature)
         first = features.index(feature) if width else 0
-        own = F.map_filter(entries, lambda at, one: at.between(first, first + width - 1) & (one > 0))
+        own = F.map_filter(entries, lambda at, x: at.between(first, first + width - 1) & (x > 0))
         return F.get(F.map_keys(own), 0)
 
     # Spark ML stores a very short vector densely, without size and indices.

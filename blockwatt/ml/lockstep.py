@@ -110,10 +110,8 @@ class _Grower:
         def blocks(records: Iterator[tuple]) -> Iterator[tuple]:
             while some := list(islice(records, _BLOCK_ROWS)):
                 labels, folds, numbers, categories = map(np.array, zip(*some))
-                bins = [
-                    np.column_stack([*map(np.searchsorted, own, numbers.T), categories]) + first_bins
-                    for own in candidates
-                ]
+                binnings = ([*map(np.searchsorted, own, numbers.T)] for own in candidates)
+                bins = [np.column_stack([*own, categories]) + first_bins for own in binnings]
                 zeros = np.zeros((trials, len(some)))
                 yield tuple(Block(np.array(bins, bin_type), labels, folds, zeros))
 

@@ -208,8 +208,8 @@ def entity_catalog(views: Sequence[DataFrame]) -> DataFrame:
         entities.dropna(), "building_place", natural_order(F.col("building_id")), by=["site_id"]
     )
     # Not an outer join from the sites: Spark could not split that for a site with most buildings.
-    empty_sites = sizes.where(F.col("buildings") == 0).select("site_id", _no_building(), "buildings")
-    listed = buildings.union(empty_sites).join(sites, "site_id")
+    empty = sizes.where(F.col("buildings") == 0).select("site_id", _no_building(), "buildings")
+    listed = buildings.union(empty).join(sites, "site_id")
     return listed.select("site_id", "site_place", "building_id", "building_place")
 
 

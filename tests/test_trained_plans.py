@@ -6,6 +6,8 @@ from itertools import product
 import numpy as np
 import pytest
 
+from blockwatt.jobs import training
+from blockwatt.ml.tuning import tune_boosted
 from blockwatt.plans import forecasts, forecasts_sql, models, models_sql, streams
 from blockwatt.schemas import BUILDING_BLOCK, CATEGORY_FEATURES, NUMERIC_FEATURES
 from tests.support import run_sql
@@ -89,7 +91,17 @@ def test_the_training_error_falls_with_every_round(run, sides):
     assert list(curve.index[curve.is_best]) == [curve.test_rmsle.idxmin()]
 
 
-def test_the_training_job_saves_the_winner_of_the_full_search(run, sides):
+def test_the_training_job_saves_the_winner_of_the_full_search(run, sides, monkeypatch):
+    # Both queries ask for the same search, which takes minutes, so it is run only once.
+    done = {}
+
+    def tune_once(rows, search, *layout):
+        key = (rows.count(), search)
+        done[key] = done.get(key) or tune_boosted(rows, search, *layout)
+        return done[key]
+
+    monkeypatch.setattr(models, "tune_boosted", tune_once)
+    monkeypatch.setattr(training, "tune_boosted", tune_once)
     train, test = sides
     search = run(models.tune_boosted_trees).sort_values("place")
     grid = product((100, 200), (4, 6, 8), (0.05, 0.1), (64, 128))
