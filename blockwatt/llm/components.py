@@ -7,7 +7,7 @@ Beyond" (2014). Each step is a partial aggregate and a join, so a node may have
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwatt.llm.frames import Relay
+from blockwatt.llm.frames import Relay, pin
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -18,17 +18,17 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     relay = Relay()
     edges = relay.pin(_downward(links))
     while not _are_stars(edges):
-        edges = relay.pin(_small_star(_large_star(edges)))
+        edges = relay.pin(_small_star(relay.pin(_large_star(edges))))
     return edges.toDF("doc_id", "component_id")
 
 
 def _downward(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("high", "low").distinct()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return pin(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ _STRIPES = 16
 def pin(df: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """Write rows to a scratch table below ``spark.checkpoint.dir`` and return a scan of it.
 
-    The table survives lost executors, so the shuffle files that led to it are dropped at once.
+    The table survives lost executors, so the shuffle files that led to it are dropped at once. An
+    aggregate must be pinned before a join on its key, or Spark cannot split a hot key of that join.
     """
     spark = df.sparkSession
     path = str((folder or scratch_folder(spark, "corpus")) / "rows")

@@ -7,8 +7,8 @@
 3. The documents that meet under a signature gather around its most typical one, the *pivot*, and
    are verified on their words in tiles of bounded size. Only links that join groups are sent on.
 
-A large group of near copies is first compared in chunks with its pivot alone, which connects most
-of it in linear time. Only what stays apart is then compared with the other chunks.
+Each document is first compared only around its nearest pivot, in chunks. That connects most of a
+large group in linear time. Only what stays apart is then compared with its other candidates.
 """
 
 from functools import partial
@@ -115,7 +115,8 @@ def _around_pivots(signed: DataFrame) -> DataFrame:
         F.max_by("doc_id", "typicality").alias("pivot"),
         F.bool_or(F.col("at") < F.col("n_probes")).alias("is_probed"),
     )
-    pairs = postings.join(pivots.where("is_probed"), "key").select("pivot", "doc_id").distinct()
+    probed = pin(pivots.where("is_probed").select("key", "pivot"))
+    pairs = postings.join(probed, "key").groupBy("pivot", "doc_id").count()
     sizes = signed.groupBy("doc_id").agg(
         F.min("size").alias("size"),
         F.max("largest_partner").alias("largest_partner"),
@@ -125,27 +126,33 @@ def _around_pivots(signed: DataFrame) -> DataFrame:
 
 
 def _pivot_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
-    """Each pivot's members in chunks, and the pivot in every chunk."""
-    chunks = members.groupBy("pivot").agg(F.ceil(F.sum("load") / chunk_shingles).alias("chunks"))
-    every, own = F.sequence(F.lit(0), F.col("chunks") - 1), F.array(_chunk_among(F.col("chunks")))
-    chunk = F.explode(F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(own))
-    placed = members.join(chunks, "pivot").select("pivot", "doc_id", chunk.alias("left"))
+    """Each set in one chunk of the pivot that it shares most with, and the pivot in every chunk."""
+    most_shared = F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")
+    nearest = members.groupBy("doc_id", "load").agg(most_shared)
+    nearest = pin(nearest.where(F.col("doc_id") != F.col("pivot")))
+    chunks = nearest.groupBy("pivot").agg(F.ceil(F.sum("load") / chunk_shingles).alias("chunks"))
+    chunks = pin(chunks)
+    sets = nearest.join(chunks, "pivot").select("pivot", "doc_id", _chunk_among(F.col("chunks")))
+    pivots = chunks.select("pivot", "pivot", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    placed = sets.union(pivots).toDF("pivot", "doc_id", "left")
     return placed.withColumns({"right": F.col("left"), "component_id": F.col("doc_id")})
 
 
 def _cross_tiles(members: DataFrame, groups: DataFrame, chunk_shingles: int) -> DataFrame:
-    """For pivots with several chunks, pair what is outside the main group with all chunks."""
-    large = (
-        members.groupBy("pivot")
-        .agg(F.sum("load").alias("total"), F.min("size").alias("smallest"))
-        .where(F.col("total") > chunk_shingles)
+    """Pool the pivots that are connected, and pair what is outside a pool's main group with all."""
+    pools = members.join(groups.toDF("pivot", "pool"), "pivot", "left")
+    pooled = pools.join(groups, "doc_id", "left").select(
+        F.coalesce("pool", "pivot").alias("pivot"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
+        *("doc_id", "size", "largest_partner", "load"),
     )
-    known = pin(
-        members.join(large, "pivot")
-        .where(F.col("largest_partner") >= F.col("smallest"))
-        .join(groups, "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    pooled = pin(pooled.distinct())
+    divided = pooled.groupBy("pivot").agg(
+        F.min("size").alias("smallest"),
+        (F.min("component_id") < F.max("component_id")).alias("is_divided"),
     )
+    known = pooled.join(pin(divided.where("is_divided")), "pivot")
+    known = known.where(F.col("largest_partner") >= F.col("smallest"))
     loads = known.groupBy("pivot", "component_id").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("pivot").agg(
         F.max(F.struct("load", "component_id"))["component_id"].alias("main"),
@@ -156,7 +163,7 @@ def _cross_tiles(members: DataFrame, groups: DataFrame, chunk_shingles: int) ->
     is_main = F.col("component_id") == F.col("main")
     own = F.when(is_main, outside + _chunk_among(inside)).otherwise(_chunk_among(outside))
     partners = F.when(is_main, outside).otherwise(outside + inside)
-    paired = known.join(plans.where(outside > 0), "pivot").withColumn("own", own)
+    paired = known.join(pin(plans.where(outside > 0)), "pivot").withColumn("own", own)
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     left, right = F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")
     return paired.select("pivot", "doc_id", left, right, "component_id")

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, reduce
 from itertools import groupby, pairwise
-from operator import itemgetter, or_
+from operator import attrgetter, or_
 
 import numpy as np
 import pyarrow as pa
@@ -57,22 +57,20 @@ class SetJoin:
         return pa.table(columns, ["doc_id", "n_shingles", "digest", "text"])
 
     def sign(self, buckets: int, bundle: Bundle, mail: pa.Table) -> pa.Table:
-        """The signatures that each set is indexed under (``entries``) and looks up (``probes``).
-
-        The efforts are allocated by the lengths of the index lists that they would read.
-        """
+        """The signatures that each set is indexed under (``entries``) and looks up (``probes``)."""
         sets, segments = self._cut(bundle)
         repeats = Repeats(mail, buckets, kinds=2)
         holders = repeats.counts(sets.hashes)[0]
         largest = self.similarity.largest_partner(sets.sizes, sums(holders > 1, sets.bounds))
         can_link = largest >= self.similarity.smallest_partner(sets.sizes)
 
-        whole, deleted, segment = segments.whole, segments.one_deleted(), segments.segment_of_shingle
+        whole, deleted = segments.whole, segments.one_deleted()
+        segment = segments.segment_of_shingle
         with_own, one_more = repeats.counts(whole)
         equal, one_less = np.maximum(with_own - 1, 0), repeats.counts(deleted)[0]
-        nearby = one_more + np.bincount(segment, one_less, len(whole))
+        lists = (equal, one_more, np.bincount(segment, one_less, len(whole)))
         owner = segments.set_of_layout[segments.layout_of_segment]
-        effort = segments.allocate(segments.effort_needed(largest), equal, nearby) * can_link[owner]
+        effort = segments.allocate(segments.effort_needed(largest), *lists) * can_link[owner]
 
         # A one-deletion neighbour is indexed under its complement, apart from the whole segments.
         # Signatures that no other set could meet are left out.
@@ -101,9 +99,8 @@ class SetJoin:
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The links between groups that exact comparison finds in signed rows, sorted by tile."""
-        runs = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
-        rows = (row for run in runs for row in run.to_pylist())
-        for _, tile in groupby(rows, itemgetter(*TILE)):
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
+        for _, tile in groupby(rows, attrgetter(*TILE)):
             if links := self._connect(list(tile)):
                 yield pa.record_batch([*map(pa.array, zip(*links))], ["doc_id", "other"])
 
@@ -111,43 +108,44 @@ class SetJoin:
         sets = ShingleSets(bundle.texts, self.shingle_words)
         return sets, Segments(sets, self.similarity)
 
-    def _connect(self, tile: list[dict]) -> list[tuple[int, int]]:
+    def _connect(self, tile: list[tuple]) -> list[tuple[int, int]]:
         """Join a tile's groups, comparing words and not hashes. All sets here are bit masks."""
         numbers = {}
 
         @cache
         def shingles(at: int) -> int:
-            words = tile[at]["text"].lower().split()
+            words = tile[at].text.lower().split()
             runs = zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))
             own = [numbers.setdefault(run, len(numbers)) for run in runs]
             members = np.zeros(len(numbers), bool)
             members[own] = True
             return int.from_bytes(np.packbits(members, bitorder="little"), "little")
 
-        group_of = [row["component_id"] for row in tile]
+        group_of = [row.component_id for row in tile]
+        probed = {key for row in tile for key in row.probes.tolist()}
         rows_of, index = defaultdict(int), defaultdict(int)
         for at, group in enumerate(group_of):
             rows_of[group] |= 1 << at
         for at, row in enumerate(tile):
-            candidates = reduce(or_, (index.get(key, 0) for key in row["probes"]))
+            candidates = reduce(or_, (index.get(key, 0) for key in row.probes.tolist()))
             while candidates := candidates & ~rows_of[group_of[at]]:
                 other = candidates.bit_length() - 1
                 candidates ^= 1 << other
                 if not _sizes_allow(row, tile[other]):
                     continue
                 overlap = (shingles(at) & shingles(other)).bit_count()
-                if self.similarity.links(overlap, row["size"], tile[other]["size"]):
+                if self.similarity.links(overlap, row.size, tile[other].size):
                     stays, goes = sorted((group_of[at], group_of[other]))
                     rows_of[stays] |= rows_of.pop(goes)
                     group_of = [stays if group == goes else group for group in group_of]
-            for key in row["entries"]:
+            for key in probed.intersection(row.entries.tolist()):
                 index[key] |= 1 << at
-        moves = {(row["component_id"], group) for row, group in zip(tile, group_of)}
+        moves = {(row.component_id, group) for row, group in zip(tile, group_of)}
         return [(old, new) for old, new in moves if old != new]
 
 
-def _sizes_allow(one: dict, other: dict) -> bool:
-    return one["size"] <= other["largest_partner"] and other["size"] <= one["largest_partner"]
+def _sizes_allow(one: tuple, other: tuple) -> bool:
+    return one.size <= other.largest_partner and other.size <= one.largest_partner
 
 
 def _lists(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rows: int) -> pa.Array:

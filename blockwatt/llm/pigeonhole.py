@@ -15,6 +15,10 @@ import numpy as np
 from blockwatt.llm.arrays import bounds_of, mix, owners, ranges, spread, sums
 from blockwatt.llm.text import Texts, Words, between, fits, window_hashes
 
+# How much each shared shingle, up to a few, lowers the odds that two segments agree by chance.
+_CHANCE = 1 / 16
+_TELLING_SHINGLES = 4
+
 
 class ShingleSets:
     """The distinct shingles of each text as sorted hashes: set ``i`` starts at ``bounds[i]``."""
@@ -108,9 +112,18 @@ class Segments:
         others = np.where(self._sizes > self._tops, np.minimum(others, self._tops), others)
         return self.similarity.greatest_difference(self._sizes, others) + 1
 
-    def allocate(self, needed: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The effort for each segment, chosen greedily by the cost of its first and second unit."""
-        costs = np.column_stack([first, np.maximum(first, second)]).ravel()
+    def allocate(
+        self, needed: np.ndarray, equal: np.ndarray, one_more: np.ndarray, one_less: np.ndarray
+    ) -> np.ndarray:
+        """The effort for each segment, bought greedily from the cheapest units.
+
+        A unit costs the length of the index lists that it reads: of the sets whose segment is
+        equal, or has one shingle more or less. A list counts the less, the more shingles its sets
+        agree in, because those are partners that any choice would find, and not chance hits.
+        """
+        shingles = np.bincount(self.segment_of_shingle, minlength=len(equal))
+        units = np.column_stack([equal, equal + one_more + one_less / _CHANCE])
+        costs = (units * _CHANCE ** np.minimum(shingles, _TELLING_SHINGLES)[:, None]).ravel()
         cheapest_first = np.lexsort((costs, np.repeat(self.layout_of_segment, 2)))
         bought = cheapest_first[ranges(2 * self.bounds[:-1], needed)]
-        return np.bincount(bought // 2, minlength=len(first))
+        return np.bincount(bought // 2, minlength=len(equal))
