@@ -55,13 +55,13 @@ def similar_groups(
     members = pin(_around_pivots(signed))
 
     def verified(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(signed, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
-        return loaded.mapInArrow(join.verify, LINKS)
+        loaded = tiles.join(signed, "doc_id").repartition(*TILE)
+        return pin(loaded.sortWithinPartitions(*TILE).mapInArrow(join.verify, LINKS))
 
     standing_for = sets.select("digest", F.col("doc_id").alias("other"))
     copies = still_open.join(standing_for, "digest").select("doc_id", "other")
     groups = smallest_reachable(copies.union(verified(_pivot_tiles(members, chunk_shingles))))
-    further = pin(verified(_cross_tiles(members, groups, chunk_shingles)))
+    further = verified(_cross_tiles(members, groups, chunk_shingles))
     if further.count():
         groups = smallest_reachable(groups.union(further))
     return screened.join(groups, "doc_id", "left").select(
