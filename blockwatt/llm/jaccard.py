@@ -11,7 +11,9 @@ Each document is first compared only around its nearest pivot, in chunks. That c
 large group in linear time. Only what stays apart is then compared with its other candidates.
 """
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 from blockwatt.llm.bundles import BUNDLE_BYTES, Corpus
 from blockwatt.llm.components import smallest_reachable
 from blockwatt.llm.frames import ROW, Relay, pin, unwrap, wrap
-from blockwatt.llm.jaccard_tasks import LINKS, SCREENED, SIGNED, TILE, SetJoin
+from blockwatt.llm.jaccard_tasks import LINKS, PAIRS, SCREENED, SIGNED, TILE, SetJoin
 from blockwatt.llm.pigeonhole import Similarity
 
+CHUNK_SHINGLES = 1 << 16
 # What a document weighs in a chunk beyond its shingles, so that short ones cannot crowd it.
 _ROW_SHINGLES = 64
 
@@ -31,7 +34,7 @@ def similar_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     bundle_bytes: int = BUNDLE_BYTES,
-    chunk_shingles: int = 1 << 16,
+    chunk_shingles: int = CHUNK_SHINGLES,
 ) -> DataFrame:
     """Link documents whose Jaccard similarity reaches ``threshold``, and name the linked groups.
 
@@ -44,31 +47,37 @@ def similar_groups(
     whole. Rows with one id count as one node, and a row with a null id links with nothing and has
     a null component. Other columns are ignored, and an empty table gives no rows.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle needs at least one word")
     join = SetJoin(shingle_words, Similarity(threshold))
-    screened = _screen(join, Corpus.pack(docs, bundle_bytes))
-    still_open = screened.where(F.col("digest").isNotNull())
-    one_of_each = [F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text")]
-    sets = pin(still_open.groupBy("digest").agg(*one_of_each))
-    signed = _sign(join, Corpus.pack(sets, max(bundle_bytes // 4, 1)))
-    members = pin(_around_pivots(signed))
-
-    def verified(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(signed, "doc_id").repartition(*TILE)
-        return pin(loaded.sortWithinPartitions(*TILE).mapInArrow(join.verify, LINKS))
-
-    standing_for = sets.select("digest", F.col("doc_id").alias("other"))
-    copies = still_open.join(standing_for, "digest").select("doc_id", "other")
-    groups = smallest_reachable(copies.union(verified(_pivot_tiles(members, chunk_shingles))))
-    further = verified(_cross_tiles(members, groups, chunk_shingles))
-    if further.count():
-        groups = smallest_reachable(groups.union(further))
-    return screened.join(groups, "doc_id", "left").select(
+    found = _link(join, docs, bundle_bytes, chunk_shingles)
+    return found.screened.join(found.groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    bundle_bytes: int = BUNDLE_BYTES,
+    chunk_shingles: int = CHUNK_SHINGLES,
+) -> DataFrame:
+    """The links behind ``similar_groups``: ``doc_id``, a smaller ``other`` and ``similarity``.
+
+    The smallest id stands for all documents with an equal set, and each of those has one row, of
+    similarity 1. Every link between different sets is listed, so unlike the groups this result can
+    grow with the square of a family of near copies.
+    """
+    join = SetJoin(shingle_words, Similarity(threshold))
+    found = _link(join, docs, bundle_bytes, chunk_shingles)
+    sets = _sizes(found.signed).join(found.groups, "doc_id", "left")
+    sets = sets.withColumn("pivot", F.coalesce("component_id", "doc_id"))
+    placed = sets.join(_chunk_counts(sets, chunk_shingles), "pivot")
+    tiles = _paired(placed, _chunk_among(F.col("chunks")), F.col("chunks"))
+    links = _verified(tiles, found.signed, join.all_links, PAIRS)
+    both = links.union(found.copies.withColumn("similarity", F.lit(1.0)))
+    return both.where(F.col("doc_id") != F.col("other"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -89,6 +98,38 @@ def drop_near_duplicates(
     return kept.union(unwrap(once))
 
 
+class _Found(NamedTuple):
+    screened: DataFrame
+    copies: DataFrame
+    signed: DataFrame
+    groups: DataFrame
+
+
+def _link(join: SetJoin, docs: DataFrame, bundle_bytes: int, chunk_shingles: int) -> _Found:
+    if join.shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    screened = _screen(join, Corpus.pack(docs, bundle_bytes))
+    still_open = screened.where(F.col("digest").isNotNull())
+    one_of_each = [F.min("doc_id").alias("doc_id"), F.any_value("text").alias("text")]
+    sets = pin(still_open.groupBy("digest").agg(*one_of_each))
+    standing_for = sets.select("digest", F.col("doc_id").alias("other"))
+    copies = still_open.join(standing_for, "digest").select("doc_id", "other")
+
+    signed = _sign(join, Corpus.pack(sets, max(bundle_bytes // 4, 1)))
+    members = pin(_around_pivots(signed))
+    spanning = partial(_verified, signed=signed, verify=join.spanning_links, schema=LINKS)
+    groups = smallest_reachable(copies.union(spanning(_pivot_tiles(members, chunk_shingles))))
+    further = spanning(_cross_tiles(members, groups, chunk_shingles))
+    if further.count():
+        groups = smallest_reachable(groups.union(further))
+    return _Found(screened, copies, signed, groups)
+
+
+def _verified(tiles: DataFrame, signed: DataFrame, verify: Callable, schema: str) -> DataFrame:
+    loaded = tiles.join(signed, "doc_id").repartition(*TILE).sortWithinPartitions(*TILE)
+    return pin(loaded.mapInArrow(verify, schema))
+
+
 def _screen(join: SetJoin, corpus: Corpus) -> DataFrame:
     relay = Relay()
     counts = relay.pin(corpus.repeats(join.whole_signatures))
@@ -117,12 +158,15 @@ def _around_pivots(signed: DataFrame) -> DataFrame:
     )
     probed = pin(pivots.where("is_probed").select("key", "pivot"))
     pairs = postings.join(probed, "key").groupBy("pivot", "doc_id").count()
-    sizes = signed.groupBy("doc_id").agg(
+    return pairs.join(_sizes(signed), "doc_id")
+
+
+def _sizes(signed: DataFrame) -> DataFrame:
+    return signed.groupBy("doc_id").agg(
         F.min("size").alias("size"),
         F.max("largest_partner").alias("largest_partner"),
         F.sum(F.col("size") + _ROW_SHINGLES).alias("load"),
     )
-    return pairs.join(sizes, "doc_id")
 
 
 def _pivot_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
@@ -130,8 +174,7 @@ def _pivot_tiles(members: DataFrame, chunk_shingles: int) -> DataFrame:
     most_shared = F.max(F.struct("count", "pivot"))["pivot"].alias("pivot")
     nearest = members.groupBy("doc_id", "load").agg(most_shared)
     nearest = pin(nearest.where(F.col("doc_id") != F.col("pivot")))
-    chunks = nearest.groupBy("pivot").agg(F.ceil(F.sum("load") / chunk_shingles).alias("chunks"))
-    chunks = pin(chunks)
+    chunks = _chunk_counts(nearest, chunk_shingles)
     sets = nearest.join(chunks, "pivot").select("pivot", "doc_id", _chunk_among(F.col("chunks")))
     pivots = chunks.select("pivot", "pivot", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
     placed = sets.union(pivots).toDF("pivot", "doc_id", "left")
@@ -163,10 +206,19 @@ def _cross_tiles(members: DataFrame, groups: DataFrame, chunk_shingles: int) ->
     is_main = F.col("component_id") == F.col("main")
     own = F.when(is_main, outside + _chunk_among(inside)).otherwise(_chunk_among(outside))
     partners = F.when(is_main, outside).otherwise(outside + inside)
-    paired = known.join(pin(plans.where(outside > 0)), "pivot").withColumn("own", own)
+    return _paired(known.join(pin(plans.where(outside > 0)), "pivot"), own, partners)
+
+
+def _paired(sets: DataFrame, own: Column, partners: Column) -> DataFrame:
+    """Put each set into the tiles of its ``own`` chunk with each of the first ``partners``."""
+    paired = sets.withColumn("own", own)
     paired = paired.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     left, right = F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")
-    return paired.select("pivot", "doc_id", left, right, "component_id")
+    return paired.select("pivot", "doc_id", left, right, "own", "component_id")
+
+
+def _chunk_counts(sets: DataFrame, chunk_shingles: int) -> DataFrame:
+    return pin(sets.groupBy("pivot").agg(F.ceil(F.sum("load") / chunk_shingles).alias("chunks")))
 
 
 def _chunk_among(chunks: Column) -> Column:

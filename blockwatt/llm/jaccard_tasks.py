@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import reduce
 from itertools import groupby, pairwise
 from operator import attrgetter, or_
 
@@ -22,6 +22,7 @@ SIGNED = (
     "entries array<long>, probes array<long>, text binary"
 )
 LINKS = "doc_id long, other long"
+PAIRS = f"{LINKS}, similarity double"
 
 
 @dataclass(frozen=True)
@@ -97,55 +98,86 @@ class SetJoin:
             }
         )
 
-    def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The links between groups that exact comparison finds in signed rows, sorted by tile."""
-        rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
-        for _, tile in groupby(rows, attrgetter(*TILE)):
-            if links := self._connect(list(tile)):
+    def spanning_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Just enough links to join the groups that are linked within each tile."""
+        for tile in self._tiles(batches):
+            if links := tile.spanning_links():
                 yield pa.record_batch([*map(pa.array, zip(*links))], ["doc_id", "other"])
 
+    def all_links(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every link between the two chunks of each tile, with its similarity."""
+        names = ["doc_id", "other", "similarity"]
+        for tile in self._tiles(batches):
+            if links := list(tile.all_links()):
+                yield pa.record_batch([*map(pa.array, zip(*links))], names)
+
     def _cut(self, bundle: Bundle) -> tuple[ShingleSets, Segments]:
         sets = ShingleSets(bundle.texts, self.shingle_words)
         return sets, Segments(sets, self.similarity)
 
-    def _connect(self, tile: list[tuple]) -> list[tuple[int, int]]:
-        """Join a tile's groups, comparing words and not hashes. All sets here are bit masks."""
-        numbers = {}
+    def _tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator["_Tile"]:
+        rows = (row for batch in batches for row in batch.to_pandas().itertuples(index=False))
+        return (_Tile(self, list(own)) for _, own in groupby(rows, attrgetter(*TILE)))
 
-        @cache
-        def shingles(at: int) -> int:
-            words = tile[at].text.lower().split()
-            runs = zip(*(words[skip:] for skip in range(min(self.shingle_words, len(words)))))
-            own = [numbers.setdefault(run, len(numbers)) for run in runs]
-            members = np.zeros(len(numbers), bool)
-            members[own] = True
-            return int.from_bytes(np.packbits(members, bitorder="little"), "little")
 
-        group_of = [row.component_id for row in tile]
-        probed = {key for row in tile for key in row.probes.tolist()}
-        rows_of, index = defaultdict(int), defaultdict(int)
+class _Tile:
+    """Signed rows that are verified together, on their words. All sets here are bit masks."""
+
+    def __init__(self, join: SetJoin, rows: list[tuple]):
+        self._join, self._rows = join, rows
+        self._numbers, self._masks = {}, {}
+
+    def spanning_links(self) -> list[tuple[int, int]]:
+        group_of = [row.component_id for row in self._rows]
+        rows_of = defaultdict(int)
         for at, group in enumerate(group_of):
             rows_of[group] |= 1 << at
-        for at, row in enumerate(tile):
-            candidates = reduce(or_, (index.get(key, 0) for key in row.probes.tolist()))
+        for at, candidates in self._candidates():
             while candidates := candidates & ~rows_of[group_of[at]]:
                 other = candidates.bit_length() - 1
                 candidates ^= 1 << other
-                if not _sizes_allow(row, tile[other]):
-                    continue
-                overlap = (shingles(at) & shingles(other)).bit_count()
-                if self.similarity.links(overlap, row.size, tile[other].size):
+                if self._similarity_if_linked(at, other):
                     stays, goes = sorted((group_of[at], group_of[other]))
                     rows_of[stays] |= rows_of.pop(goes)
                     group_of = [stays if group == goes else group for group in group_of]
-            for key in probed.intersection(row.entries.tolist()):
-                index[key] |= 1 << at
-        moves = {(row.component_id, group) for row, group in zip(tile, group_of)}
+        moves = {(row.component_id, group) for row, group in zip(self._rows, group_of)}
         return [(old, new) for old, new in moves if old != new]
 
+    def all_links(self) -> Iterator[tuple[int, int, float]]:
+        for at, candidates in self._candidates():
+            row = self._rows[at]
+            for other, rival in enumerate(self._rows[:at]):
+                is_due = candidates >> other & 1 and row.own + rival.own == row.left + row.right
+                if is_due and (similarity := self._similarity_if_linked(at, other)):
+                    yield *sorted((row.doc_id, rival.doc_id), reverse=True), similarity
+
+    def _candidates(self) -> Iterator[tuple[int, int]]:
+        """Each row, and the earlier ones that are indexed under a signature that it looks up."""
+        probed = {key for row in self._rows for key in row.probes.tolist()}
+        index = defaultdict(int)
+        for at, row in enumerate(self._rows):
+            yield at, reduce(or_, (index.get(key, 0) for key in row.probes.tolist()))
+            for key in probed.intersection(row.entries.tolist()):
+                index[key] |= 1 << at
 
-def _sizes_allow(one: tuple, other: tuple) -> bool:
-    return one.size <= other.largest_partner and other.size <= one.largest_partner
+    def _similarity_if_linked(self, at: int, other: int) -> float | None:
+        one, rival = self._rows[at], self._rows[other]
+        if one.size > rival.largest_partner or rival.size > one.largest_partner:
+            return None
+        overlap = (self._shingles(at) & self._shingles(other)).bit_count()
+        if not self._join.similarity.links(overlap, one.size, rival.size):
+            return None
+        return overlap / (one.size + rival.size - overlap)
+
+    def _shingles(self, at: int) -> int:
+        if at not in self._masks:
+            words, numbers = self._rows[at].text.lower().split(), self._numbers
+            runs = zip(*(words[skip:] for skip in range(min(self._join.shingle_words, len(words)))))
+            own = [numbers.setdefault(run, len(numbers)) for run in runs]
+            members = np.zeros(len(numbers), bool)
+            members[own] = True
+            self._masks[at] = int.from_bytes(np.packbits(members, bitorder="little"), "little")
+        return self._masks[at]
 
 
 def _lists(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rows: int) -> pa.Array:

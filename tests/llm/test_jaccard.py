@@ -1,11 +1,12 @@
 """The similarity join against a comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 
 from blockwatt.llm.components import smallest_reachable
-from blockwatt.llm.jaccard import drop_near_duplicates, similar_groups
+from blockwatt.llm.jaccard import drop_near_duplicates, similar_groups, similar_pairs
 from tests.llm import brute_force
 from tests.llm.support import (
     as_bag,
@@ -42,6 +43,19 @@ def test_groups_equal_those_of_all_pairs(spark, words, threshold, layout):
     assert as_bag(records(result)) == as_bag(expected)
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    docs = sorted(doc for doc in families() if doc[0] in range(800))
+    first, expected = {}, []
+    for doc_id, own in docs:
+        if (original := first.setdefault(frozenset(brute_force.shingles(own, 3)), doc_id)) < doc_id:
+            expected.append((doc_id, original, 1.0))
+    for one, other in combinations(first, 2):
+        if 5 * len(one & other) >= 4 * len(one | other):
+            expected.append((first[other], first[one], len(one & other) / len(one | other)))
+    pairs = similar_pairs(documents(spark, docs), 3, 0.8, chunk_shingles=4000)
+    assert sorted(records(pairs)) == sorted(expected)
+
+
 def test_one_document_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(24)]
     other = [word.upper() + "x" for word in words]
