@@ -203,7 +203,7 @@ def entity_catalog(views: Sequence[DataFrame]) -> DataFrame:
     """
     entities = materialize(_entities(views))
     sizes = entities.groupBy("site_id").agg(F.count("building_id").alias("buildings"))
-    sites = with_place(sizes, "site_place", natural_order(F.col("site_id")))
+    sites = materialize(with_place(sizes, "site_place", natural_order(F.col("site_id"))))
     buildings = with_place(
         entities.dropna(), "building_place", natural_order(F.col("building_id")), by=["site_id"]
     )

@@ -7,9 +7,10 @@ cut. Here every message is compared with the exact running maximum of the send t
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blockwatt.functions.calendar import day_start
 from blockwatt.operators.ordering import running_max
 from blockwatt.operators.versions import ARRIVAL
 from blockwatt.schemas import BOOLEAN, DOUBLE, OBSERVATION, STRING, TIMESTAMP, struct
@@ -32,11 +33,12 @@ _REPORT = struct(site_id=STRING, event_time=TIMESTAMP, seconds_behind=DOUBLE, is
 
 @dataclass(frozen=True)
 class LatenessRule:
-    """A feed's usable messages, what identifies their record, and how far behind is late."""
+    """A feed's usable messages, their record's key and last instant, and what is late."""
 
     feed: FeedSpec
     usable: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...]
+    record_end: Callable[[], Column]
     limit_seconds: float
 
 
@@ -44,13 +46,26 @@ def _usable_blocks(messages: DataFrame) -> DataFrame:
     return usable_records(messages, BUILDING_BLOCKS, COUNTABLE_BLOCK)
 
 
-LATE_WEATHER = LatenessRule(WEATHER, valid_weather, OBSERVATION, limit_seconds=5)
-LATE_FORECASTS = LatenessRule(BUILDING_BLOCKS, _usable_blocks, ("record_key",), limit_seconds=120)
+def _observed_at() -> Column:
+    return F.col("timestamp")
+
+
+def _end_of_day() -> Column:
+    return day_start(F.date_add("date", 1))
+
+
+LATE_WEATHER = LatenessRule(WEATHER, valid_weather, OBSERVATION, _observed_at, limit_seconds=5)
+LATE_FORECASTS = LatenessRule(
+    BUILDING_BLOCKS, _usable_blocks, ("record_key",), _end_of_day, limit_seconds=120
+)
 LATENESS_RULES = (LATE_WEATHER, LATE_FORECASTS)
 
 
 def start_late_report(workspace: Workspace, rule: LatenessRule) -> StreamJob:
-    """Record each late message, how far behind it is, and whether it repeats a record."""
+    """Record each late message, how far behind it is, and whether it repeats a record.
+
+    With a horizon, records that far behind are forgotten, and their messages count as repeats.
+    """
     job = StreamJob(workspace, f"late_{rule.feed.name}")
 
     def report(batch: Batch) -> None:
@@ -65,7 +80,11 @@ def start_late_report(workspace: Workspace, rule: LatenessRule) -> StreamJob:
     # Each batch carries its messages and, from state, the first ``seq`` of each of their records.
     # Matching the two on ``seq`` rather than on the record leaves no hot join key.
     received = job.messages(rule.feed)
-    firsts = rule.usable(received).groupBy(*rule.key).agg(F.min("seq").alias("seq"))
+    records, key = rule.usable(received), rule.key
+    if hours := workspace.config.streaming.horizon_hours:
+        dated = records.withColumn("_end", rule.record_end())
+        records, key = dated.withWatermark("_end", f"{hours} hours"), (*key, "_end")
+    firsts = records.groupBy(*key).agg(F.min("seq").alias("seq"))
     originals = firsts.select("seq", F.lit(False).alias("is_repeat"))
     arrivals = rule.usable(counted(received)).select("seq", "site_id", "event_time")
     return job.start(arrivals.unionByName(originals, allowMissingColumns=True), report)

@@ -329,6 +329,17 @@ def test_lateness_is_measured_against_all_earlier_messages(workspace):
     assert report() == [(5.0, False), (10.0, True), (9.0, True)]
 
 
+def test_a_horizon_lets_the_lateness_report_forget_old_records(workspace):
+    for day in (1, 3, 5):
+        send(workspace, WEATHER, *hours(0, 1, 0, day=day))
+    bounded = workspace.with_settings("streaming", horizon_hours=24)
+    job = lateness.start_late_report(bounded, lateness.LATE_WEATHER)
+    supervise([job])
+    late = lateness.late_messages(workspace, lateness.LATE_WEATHER).read()
+    assert rows(late, "seconds_behind", "is_repeat") == [(3600.0, True)] * 3
+    assert rows(read_batch_log(workspace, job.name), "batch_id", "state_rows")[-1][1] == 2
+
+
 def test_the_table_sink_does_nothing_when_switched_off(workspace):
     send(workspace, WEATHER, *hours(0))
     switched_off = workspace.with_settings("tables", enabled=False)
