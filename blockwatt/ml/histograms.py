@@ -5,6 +5,7 @@ A *trial* is one model on one choice of training folds. The current trees of all
 so the work on a row does not grow with the number of sites.
 """
 
+import gc
 import sys
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 # This code travels with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_MERGED_AT_ONCE = 8
+
 
 class Block(NamedTuple):
     """Some rows: ``bins`` by binning, row and feature, and ``predictions`` by trial and row."""
@@ -47,6 +50,12 @@ def total(parts: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     return cells[firsts], *(np.add.reduceat(own[order], firsts) for own in (counts, sums))
 
 
+def gather(parts: list[tuple], more: list[tuple]) -> list[tuple]:
+    """Collect sparse histograms, adding them up only when enough have come together."""
+    parts = parts + more
+    return parts if len(parts) < _MERGED_AT_ONCE else [total(parts)]
+
+
 def route(bins: np.ndarray, forest: tuple, binnings: np.ndarray, depths: np.ndarray) -> np.ndarray:
     """The node that each row reaches in the first trials, whose ``depths`` must descend."""
     feature, low, high, children = forest
@@ -64,6 +73,7 @@ def tally(
     block: tuple, nodes: np.ndarray, wanted: np.ndarray, trials: tuple, width: int
 ) -> tuple[np.ndarray, ...]:
     """The sparse histogram of the ``wanted`` nodes. A cell is ``node * width + bin``."""
+    _exempt_modules_from_collection()
     bins, labels, folds, predictions = block
     binnings, held_out = trials
     chosen = np.flatnonzero(wanted.take(nodes) & (folds != held_out[: len(nodes), None]))
@@ -75,3 +85,9 @@ def tally(
     distinct = cells.dictionary.to_numpy()
     order = np.argsort(distinct)
     return distinct[order], np.bincount(places)[order], np.bincount(places, residuals)[order]
+
+
+def _exempt_modules_from_collection() -> None:
+    """A worker collects garbage after each task, and walking its modules outlasts a short pass."""
+    if len(gc.get_objects()) > gc.get_freeze_count():
+        gc.freeze()

@@ -17,7 +17,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwatt.ml.histograms import Block, Forest, route, tally, total
+from blockwatt.ml.histograms import Block, Forest, gather, route, tally, total
 from blockwatt.sources.storage import checkpoint_root
 
 _BLOCK_ROWS = 1 << 14
@@ -47,11 +47,12 @@ def held_out_errors(
     grower = _Grower(rows, category_slots, trials)
     checkpoint_root(rows.sparkSession)
     blocks, errors = _kept(grower.binned(rows), True), {}
+    roots = grower.root_histogram(blocks)
     for trees in range(1, max(lengths) + 1):
         # The first tree fits the labels. The others step along the gradient, twice the residual.
         steps = np.array([2 * trial.step_size if trees > 1 else 1.0 for trial in trials])
-        earlier, blocks = blocks, grower.with_next_trees(blocks, steps)
-        _kept(blocks, trees % _CHECKPOINT_ROUNDS == 0)
+        earlier, blocks = blocks, grower.with_next_trees(blocks, roots, steps)
+        roots = grower.root_histogram(_kept(blocks, trees % _CHECKPOINT_ROUNDS == 0))
         earlier.unpersist()
         if trees in lengths:
             errors |= {(trial, trees): own for trial, own in zip(trials, grower.rmsle(blocks))}
@@ -77,7 +78,6 @@ def _kept(blocks: RDD, reliably: bool) -> RDD:
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
     if reliably:
         blocks.checkpoint()
-    blocks.count()
     return blocks
 
 
@@ -117,9 +117,14 @@ class _Grower:
 
         return rows.select("label", "fold", "numbers", "categories").rdd.mapPartitions(blocks)
 
-    def with_next_trees(self, blocks: RDD, steps: np.ndarray) -> RDD:
+    def root_histogram(self, blocks: RDD) -> tuple:
+        """The histogram that each trial's next tree starts from."""
+        trials = len(self._depths)
+        return self._tallied(blocks, _with_leaves(None, trials), np.arange(trials), 0)
+
+    def with_next_trees(self, blocks: RDD, roots: tuple, steps: np.ndarray) -> RDD:
         """Grow one more tree for every trial, and add it to the predictions."""
-        forest, values = self._grow(blocks, steps)
+        forest, values = self._grow(blocks, roots, steps)
         forest, binnings, depths = tuple(forest), self._binnings, self._depths
 
         def advanced(block: tuple) -> tuple:
@@ -141,11 +146,10 @@ class _Grower:
         sums, counts = blocks.map(squares).treeReduce(np.add)
         return np.sqrt(sums / counts).tolist()
 
-    def _grow(self, blocks: RDD, steps: np.ndarray) -> tuple[Forest, np.ndarray]:
+    def _grow(self, blocks: RDD, histogram: tuple, steps: np.ndarray) -> tuple[Forest, np.ndarray]:
         """The next trees, and what each of their nodes adds to a prediction."""
         trial_of = np.arange(len(steps))
         forest = _with_leaves(None, len(steps))
-        histogram = self._tallied(blocks, forest, trial_of, 0)
         _, counts, sums = self._node_totals(histogram)
         values = steps * sums / counts
         for level in range(1, self._depths[0] + 1):
@@ -176,10 +180,10 @@ class _Grower:
         depths = np.full(np.count_nonzero(self._depths > level), level)
         forest, trials, width = tuple(forest), (self._binnings, self._held_out), self._width
 
-        def histogram(block: tuple) -> tuple:
-            return tally(block, route(block[0], forest, trials[0], depths), wanted, trials, width)
+        def parts(block: tuple) -> list[tuple]:
+            return [tally(block, route(block[0], forest, trials[0], depths), wanted, trials, width)]
 
-        return blocks.map(histogram).treeReduce(lambda one, other: total([one, other]))
+        return total(blocks.map(parts).treeAggregate([], gather, gather))
 
     def _moved(self, histogram: tuple, heir: np.ndarray, sign: int) -> tuple:
         """The cells of the nodes that have an heir, as the heir's cells."""
