@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockwatt.llm.arrays import bounds_of, find, group_reduce, run_bounds, spread
+from blockwatt.llm.arrays import bounds_of, find, run_bounds, spread
 from blockwatt.llm.frames import pin
 from blockwatt.llm.text import Texts
 from blockwatt.sources.storage import ScratchFolder, scratch_folder

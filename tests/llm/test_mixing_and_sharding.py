@@ -16,7 +16,8 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    docs = table(spark, "source string", [(name,) for name in ("b", None, "😀", "B", "\uffff", "", "b")])
+    names = ("b", None, "😀", "B", "\uffff", "", "b")
+    docs = table(spark, "source string", [(name,) for name in names])
     assert [weight for _, weight in rows(mixing.cyclic_weights(docs))] == [1, 2, 3, 1, 2, 3]
 
 
