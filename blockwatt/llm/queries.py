@@ -75,7 +75,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("rows").alias("law"),
     )
     # With bounded loads a key alone does not decide its shard, so there is no shard to foretell.
-    return assign_shards(docs, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
+    return assign_shards(pin(docs), SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def assign_shards(
 
     No shard gets more than ``1 + slack`` times the mean number of rows, rounded up. Without slack
     the counts are at most one apart. One more shard moves its own share of the rows, plus some of
-    the few that overflow. The result depends on the keys alone, not on their partitioning.
+    the few that overflow. The result depends on the keys alone, not on their partitioning. They
+    are read more than once, so ``rows`` must be repeatable, and is best a stored table.
 
     A null key hashes like any other. Rows with equal keys each get a slot, in no set order, and
     overflow like any others, so a hot key cannot unbalance the shards. Texts are not looked at,
@@ -46,7 +47,7 @@ def assign_shards(
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_NODES or slack < 0:
         raise ValueError(f"the ring must have 1 to {MAX_NODES} nodes, and slack cannot be negative")
     ring = pin(hash_ring(rows.sparkSession, shards, virtual_nodes, seed))
-    keyed = pin(wrap(rows, ring_position(seed, F.col(key)).alias("position")))
+    keyed = wrap(rows, ring_position(seed, F.col(key)).alias("position"))
     on_ring = _with_arc(keyed, ring, shards * virtual_nodes)
 
     arcs = sorted(ring.join(on_ring.groupBy("arc").count(), "arc", "left").fillna(0).collect())
