@@ -15,7 +15,11 @@ from blockwatt.sources.storage import ScratchFolder, scratch_folder
 
 ROW = "_row"
 
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # Spark's batches of 10,000 texts would be held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _STRIPES = 16
 
 
@@ -27,7 +31,7 @@ def pin(df: DataFrame, folder: ScratchFolder | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = str((folder or scratch_folder(spark, "corpus")) / "rows")
-    with session_settings(spark, _DROP_SHUFFLE_FILES):
+    with session_settings(spark, _WRITE_SETTINGS):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
