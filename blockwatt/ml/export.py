@@ -1,0 +1,99 @@
+"""Hand trees that were grown outside Spark ML to it, as an ordinary ``GBTRegressionModel``.
+
+Spark ML has no constructor for a fitted model, so the trees go through its saved-model format,
+which later Spark versions keep readable.
+"""
+
+import json
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from blockwatt.schemas import DOUBLE, INT, STRING, struct
+from blockwatt.session import small_table
+from blockwatt.sources.storage import scratch_folder
+
+
+class Tree(NamedTuple):
+    """One value per node, parents before their children.
+
+    A row goes ``left`` if its vector's ``slot`` is at most ``threshold``. A leaf has -1 for its
+    slot and both children. ``rows`` counts the training rows that reach a node.
+    """
+
+    slot: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    rows: np.ndarray
+    prediction: np.ndarray
+
+
+def boosted_model(
+    spark: SparkSession, estimator: GBTRegressor, trees: Sequence[Tree], slots: int
+) -> GBTRegressionModel:
+    """The model of ``trees`` on vectors of ``slots`` values, with the settings of ``estimator``.
+
+    It predicts, explains and saves like a fitted one. Only the nodes' variances are unknown.
+    """
+    settings = {param.name: value for param, value in estimator.extractParamMap().items()}
+
+    def metadata(kind: str, uid: str, params: dict, **extra: int) -> str:
+        header = {"class": f"org.apache.spark.ml.regression.{kind}", "uid": uid, "timestamp": 0}
+        body = {"sparkVersion": spark.version, "paramMap": params, "defaultParamMap": {}}
+        return json.dumps(header | body | extra)
+
+    sizes = {"numFeatures": slots, "numTrees": len(trees)}
+    whole = [(metadata("GBTRegressionModel", estimator.uid, settings, **sizes),)]
+    weights = [1.0] + [estimator.getStepSize()] * (len(trees) - 1)
+    members = [
+        (number, metadata("DecisionTreeRegressionModel", f"tree_{number}", {}), weight)
+        for number, weight in enumerate(weights)
+    ]
+    folder = scratch_folder(spark, "export")
+    small_table(spark, struct(value=STRING), whole).coalesce(1).write.text(str(folder / "metadata"))
+    listed = small_table(spark, struct(treeID=INT, metadata=STRING, weights=DOUBLE), members)
+    listed.coalesce(1).write.parquet(str(folder / "treesMetadata"))
+    _node_table(spark, trees).write.parquet(str(folder / "data"))
+    model = GBTRegressionModel.load(str(folder))
+    folder.remove()
+    return model
+
+
+def _node_table(spark: SparkSession, trees: Sequence[Tree]) -> DataFrame:
+    def columns(number: int, tree: Tree) -> pa.Table:
+        ids = np.arange(len(tree.slot))
+        own = {"tree": np.full_like(ids, number), "id": ids, "gain": _gains(tree)}
+        return pa.table(own | tree._asdict())
+
+    nodes = spark.createDataFrame(pa.concat_tables(columns(*own) for own in enumerate(trees)))
+    rows, unknown = F.col("rows").cast("double"), F.lit(float("nan"))
+    split = F.struct(
+        F.col("slot").cast("int").alias("featureIndex"),
+        F.array("threshold").alias("leftCategoriesOrThreshold"),
+        F.lit(-1).alias("numCategories"),
+    )
+    node = F.struct(
+        F.col("id").cast("int").alias("id"),
+        "prediction",
+        unknown.alias("impurity"),
+        F.array(rows, rows * F.col("prediction"), unknown).alias("impurityStats"),
+        F.col("rows").cast("long").alias("rawCount"),
+        "gain",
+        F.col("left").cast("int").alias("leftChild"),
+        F.col("right").cast("int").alias("rightChild"),
+        split.alias("split"),
+    )
+    return nodes.select(F.col("tree").cast("int").alias("treeID"), node.alias("nodeData"))
+
+
+def _gains(tree: Tree) -> np.ndarray:
+    """How much each split lowers the variance, which follows from its children. A leaf has -1."""
+    shares = (tree.rows[tree.left] / tree.rows) * (tree.rows[tree.right] / tree.rows)
+    gaps = tree.prediction[tree.left] - tree.prediction[tree.right]
+    return np.where(tree.left < 0, -1.0, shares * gaps**2)

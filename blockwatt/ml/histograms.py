@@ -45,9 +45,11 @@ def total(parts: Iterable[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
     """Add up sparse histograms: sorted cells, with a row count and a residual sum for each."""
     cells, counts, sums = (np.concatenate(column) for column in zip(*parts))
     order = np.argsort(cells, kind="stable")
-    cells = cells[order]
-    firsts = np.flatnonzero(np.diff(cells, prepend=-1))
-    return cells[firsts], *(np.add.reduceat(own[order], firsts) for own in (counts, sums))
+    cells = cells.take(order).astype(np.int64)
+    is_first = np.diff(cells, prepend=-1) > 0
+    places = np.cumsum(is_first) - 1
+    distinct = cells.take(np.flatnonzero(is_first))
+    return distinct, *(np.bincount(places, own.take(order)) for own in (counts, sums))
 
 
 def gather(parts: list[tuple], more: list[tuple]) -> list[tuple]:
@@ -77,14 +79,17 @@ def tally(
     bins, labels, folds, predictions = block
     binnings, held_out = trials
     chosen = np.flatnonzero(wanted.take(nodes) & (folds != held_out[: len(nodes), None]))
-    trial, row = np.divmod(chosen, len(labels))
+    trial = chosen // len(labels)
+    row = chosen - trial * len(labels)
     own = bins.reshape(-1, bins.shape[2]).take(binnings[trial] * len(labels) + row, axis=0)
     cells = pa.array((own + width * nodes.take(chosen)[:, None]).ravel()).dictionary_encode()
     places = cells.indices.to_numpy().astype(np.intp)
     residuals = np.repeat(labels[row] - predictions.take(chosen), bins.shape[2])
-    distinct = cells.dictionary.to_numpy()
+    # The histogram leaves the task, so it takes the narrowest types that hold it.
+    distinct = cells.dictionary.to_numpy().astype(np.min_scalar_type(len(wanted) * width))
+    counts = np.bincount(places).astype(np.min_scalar_type(len(labels)))
     order = np.argsort(distinct)
-    return distinct[order], np.bincount(places)[order], np.bincount(places, residuals)[order]
+    return distinct[order], counts[order], np.bincount(places, residuals)[order]
 
 
 def _exempt_modules_from_collection() -> None:

@@ -1,4 +1,4 @@
-"""Cross-validate many boosted-tree settings in the same passes over the rows.
+"""Fit many boosted-tree settings in the same passes over the rows.
 
 Spark ML needs a job for every level of every tree of every fit. Here the rows are binned once, and
 one distributed histogram aggregation advances all fits by a level. Only the smaller child of each
@@ -9,7 +9,8 @@ The passes use RDDs: each depends on the last, so they cannot wait for a query p
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import groupby, islice
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,14 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockwatt.ml.export import Tree
 from blockwatt.ml.histograms import Block, Forest, gather, route, tally, total
+from blockwatt.session import concurrently
 from blockwatt.sources.storage import checkpoint_root
 
+# The fold of a trial that learns from all rows.
+NO_FOLD = -1
+
 _BLOCK_ROWS = 1 << 14
 _CHECKPOINT_ROUNDS = 4
 # As in Spark ML, split candidates come from the square of the bin count in rows, or this many.
@@ -35,29 +41,31 @@ class Trial(NamedTuple):
     fold: int
 
 
-def held_out_errors(
+class Outcome(NamedTuple):
+    """A trial's RMSLE on its own fold by number of trees, or its trees if it has ``NO_FOLD``."""
+
+    errors: dict[int, float]
+    trees: list[Tree]
+
+
+def run_trials(
     rows: DataFrame, category_slots: Sequence[int], trials: Iterable[Trial], lengths: Sequence[int]
-) -> dict[tuple[Trial, int], float]:
-    """Each trial's RMSLE on its own fold, after each of the given numbers of trees.
+) -> dict[Trial, Outcome]:
+    """Grow every trial to the greatest of ``lengths``, and score it at each of them.
 
     ``rows`` has ``label``, ``fold``, a repeatable random ``draw``, an array of ``numbers`` and one
     of ``categories``. Category ``i`` counts from 0, and ``category_slots[i]`` is its spare value.
+
+    Trials with different ``max_bins`` share no bins, so they form groups that run side by side.
+    The executors then tally for one group while the splits of another are being chosen.
     """
-    trials = sorted(trials, reverse=True)
-    grower = _Grower(rows, category_slots, trials)
     checkpoint_root(rows.sparkSession)
-    blocks, errors = _kept(grower.binned(rows), True), {}
-    roots = grower.root_histogram(blocks)
-    for trees in range(1, max(lengths) + 1):
-        # The first tree fits the labels. The others step along the gradient, twice the residual.
-        steps = np.array([2 * trial.step_size if trees > 1 else 1.0 for trial in trials])
-        earlier, blocks = blocks, grower.with_next_trees(blocks, roots, steps)
-        roots = grower.root_histogram(_kept(blocks, trees % _CHECKPOINT_ROUNDS == 0))
-        earlier.unpersist()
-        if trees in lengths:
-            errors |= {(trial, trees): own for trial, own in zip(trials, grower.rmsle(blocks))}
-    blocks.unpersist()
-    return errors
+    max_bins = attrgetter("max_bins")
+    groups = [list(own) for _, own in groupby(sorted(trials, key=max_bins), max_bins)]
+    outcomes = concurrently(
+        rows.sparkSession, lambda own: _run_group(rows, category_slots, own, lengths), groups
+    )
+    return {trial: outcome for own in outcomes for trial, outcome in own.items()}
 
 
 def split_candidates(values: np.ndarray, max_bins: int) -> np.ndarray:
@@ -73,6 +81,32 @@ def split_candidates(values: np.ndarray, max_bins: int) -> np.ndarray:
     return midpoints[chosen]
 
 
+def _run_group(
+    rows: DataFrame, category_slots: Sequence[int], trials: list[Trial], lengths: Sequence[int]
+) -> dict[Trial, Outcome]:
+    trials = sorted(trials, reverse=True)
+    outcomes = {trial: Outcome({}, []) for trial in trials}
+    grower = _Grower(rows, category_slots, trials)
+    blocks = _kept(grower.binned(rows), True)
+    roots = grower.root_histogram(blocks)
+    for length in range(1, max(lengths) + 1):
+        # The first tree fits the labels. The others step along the gradient, twice the residual.
+        scale = 2 if length > 1 else 1
+        weights = np.array([trial.step_size if length > 1 else 1.0 for trial in trials])
+        grown = grower.grow(blocks, roots, scale)
+        earlier, blocks = blocks, grower.advanced(blocks, grown, weights)
+        roots = grower.root_histogram(_kept(blocks, length % _CHECKPOINT_ROUNDS == 0))
+        earlier.unpersist()
+        errors = grower.rmsle(blocks) if length in lengths else None
+        for number, trial in enumerate(trials):
+            if trial.fold == NO_FOLD:
+                outcomes[trial].trees.append(grower.tree(grown, number))
+            elif errors:
+                outcomes[trial].errors[length] = errors[number]
+    blocks.unpersist()
+    return outcomes
+
+
 def _kept(blocks: RDD, reliably: bool) -> RDD:
     """Cache blocks. A checkpoint now and then limits what a lost executor has to replay."""
     blocks.persist(StorageLevel.MEMORY_AND_DISK)
@@ -81,6 +115,15 @@ def _kept(blocks: RDD, reliably: bool) -> RDD:
     return blocks
 
 
+class _Grown(NamedTuple):
+    """One tree for every trial, and each node's trial, row count and prediction."""
+
+    forest: Forest
+    trial_of: np.ndarray
+    rows: np.ndarray
+    predictions: np.ndarray
+
+
 class _Grower:
     """Chooses the splits from the histograms that the tasks add up. Trials come deepest first."""
 
@@ -101,6 +144,9 @@ class _Grower:
         is_number = self._feature_of < numbers
         self._low_of = np.where(is_number, self._first_bins[self._feature_of], range(self._width))
         self._is_spare = np.isin(range(self._width), self._first_bins[numbers + 1 :] - 1)
+        # In the feature vector a number has one slot, and a category one for each known value.
+        category_slot = numbers - 1 + np.cumsum(~is_number & ~self._is_spare)
+        self._slot_of = np.where(is_number, self._feature_of, category_slot)
 
     def binned(self, rows: DataFrame) -> RDD:
         """The rows in blocks, with a prediction of 0 for every trial."""
@@ -122,19 +168,34 @@ class _Grower:
         trials = len(self._depths)
         return self._tallied(blocks, _with_leaves(None, trials), np.arange(trials), 0)
 
-    def with_next_trees(self, blocks: RDD, roots: tuple, steps: np.ndarray) -> RDD:
-        """Grow one more tree for every trial, and add it to the predictions."""
-        forest, values = self._grow(blocks, roots, steps)
-        forest, binnings, depths = tuple(forest), self._binnings, self._depths
+    def advanced(self, blocks: RDD, grown: _Grown, weights: np.ndarray) -> RDD:
+        """Add each trial's new tree to its predictions, times the trial's weight."""
+        forest, binnings, depths = tuple(grown.forest), self._binnings, self._depths
+        values = weights[grown.trial_of] * grown.predictions
 
-        def advanced(block: tuple) -> tuple:
+        def with_trees(block: tuple) -> tuple:
             bins, labels, folds, predictions = block
             return bins, labels, folds, predictions + values[route(bins, forest, binnings, depths)]
 
-        return blocks.map(advanced)
+        return blocks.map(with_trees)
+
+    def tree(self, grown: _Grown, trial: int) -> Tree:
+        """One trial's new tree, with its splits on the feature vector instead of on bins."""
+        nodes = np.flatnonzero(grown.trial_of == trial)
+        feature, _, bins, children = (own[nodes] for own in grown.forest)
+        candidates = self._candidates[self._binnings[trial]]
+        thresholds = np.full(self._width, 0.5)
+        for first, own in zip(self._first_bins, candidates):
+            thresholds[first : first + len(own)] = own
+        # A number inside the split's bins lies below the threshold, a set one-hot slot above it.
+        outside, inside = np.searchsorted(nodes, children).T
+        left, right = np.where(feature < len(candidates), [inside, outside], [outside, inside])
+        slot, left, right = np.where(inside == outside, -1, [self._slot_of[bins], left, right])
+        rows, predictions = grown.rows[nodes], grown.predictions[nodes]
+        return Tree(slot, thresholds[bins], left, right, rows, predictions)
 
     def rmsle(self, blocks: RDD) -> list[float]:
-        """Each trial's error on its own fold."""
+        """Each trial's error on its own fold, or 0 if it has none."""
         held_out = self._held_out
 
         def squares(block: tuple) -> np.ndarray:
@@ -144,35 +205,33 @@ class _Grower:
             return np.array([(errors**2 * is_own).sum(axis=1), is_own.sum(axis=1)])
 
         sums, counts = blocks.map(squares).treeReduce(np.add)
-        return np.sqrt(sums / counts).tolist()
-
-    def _grow(self, blocks: RDD, histogram: tuple, steps: np.ndarray) -> tuple[Forest, np.ndarray]:
-        """The next trees, and what each of their nodes adds to a prediction."""
-        trial_of = np.arange(len(steps))
-        forest = _with_leaves(None, len(steps))
-        _, counts, sums = self._node_totals(histogram)
-        values = steps * sums / counts
+        return np.sqrt(sums / np.maximum(counts, 1)).tolist()
+
+    def grow(self, blocks: RDD, histogram: tuple, scale: int) -> _Grown:
+        """The next trees, which predict ``scale`` times the residual, from their root histogram."""
+        trial_of = np.arange(len(self._depths))
+        forest = _with_leaves(None, len(trial_of))
+        _, _, rows, totals = self._node_totals(histogram)
         for level in range(1, self._depths[0] + 1):
             nodes, bins, counts, sums = self._best_splits(histogram)
-            children = len(trial_of) + np.arange(counts.size).reshape(-1, 2)
+            # All smaller children are numbered first, so a level's cells are sorted as they come.
+            by_size = np.argsort(counts, axis=1, kind="stable")
+            smaller, larger = len(trial_of) + np.arange(counts.size).reshape(2, -1)
+            children = np.take_along_axis(np.column_stack([smaller, larger]), by_size, axis=1)
+            counts, sums = (np.take_along_axis(own, by_size, axis=1).T for own in (counts, sums))
             forest = _with_leaves(forest, children.size)
             forest.feature[nodes], forest.children[nodes] = self._feature_of[bins], children
             forest.low[nodes], forest.high[nodes] = self._low_of[bins], bins
-            values = np.append(values, steps[trial_of[nodes], None] * sums / counts)
-            trial_of = np.append(trial_of, np.repeat(trial_of[nodes], 2))
+            rows, totals = np.append(rows, counts), np.append(totals, sums)
+            trial_of = np.append(trial_of, np.tile(trial_of[nodes], 2))
 
             goes_on = self._depths[trial_of[nodes]] > level
             if not goes_on.any():
                 break
-            by_size = np.take_along_axis(children, np.argsort(counts, axis=1), axis=1)
-            smaller, larger = by_size[goes_on].T
+            parents, smaller, larger = nodes[goes_on], smaller[goes_on], larger[goes_on]
             tallied = self._tallied(blocks, forest, smaller, level)
-            heir = np.zeros(len(trial_of), int)
-            heir[nodes[goes_on]] = heir[smaller] = larger
-            handed_on = [self._moved(histogram, heir, 1), self._moved(tallied, heir, -1)]
-            cells, counts, sums = total([tallied, *handed_on])
-            histogram = cells[counts > 0], counts[counts > 0], sums[counts > 0]
-        return forest, values
+            histogram = self._with_siblings(histogram, tallied, parents, smaller, larger)
+        return _Grown(forest, trial_of, rows, scale * totals / rows)
 
     def _tallied(self, blocks: RDD, forest: Forest, nodes: np.ndarray, level: int) -> tuple:
         """One pass over all rows: the histogram of some nodes of a level."""
@@ -185,25 +244,41 @@ class _Grower:
 
         return total(blocks.map(parts).treeAggregate([], gather, gather))
 
-    def _moved(self, histogram: tuple, heir: np.ndarray, sign: int) -> tuple:
-        """The cells of the nodes that have an heir, as the heir's cells."""
+    def _with_siblings(
+        self,
+        histogram: tuple,
+        tallied: tuple,
+        parents: np.ndarray,
+        smaller: np.ndarray,
+        larger: np.ndarray,
+    ) -> tuple:
+        """The ``tallied`` cells of the smaller children, then what they leave of their parents'."""
         cells, counts, sums = histogram
-        nodes, bins = np.divmod(cells, self._width)
-        kept = np.flatnonzero(heir[nodes])
-        return heir[nodes[kept]] * self._width + bins[kept], sign * counts[kept], sign * sums[kept]
-
-    def _node_totals(self, histogram: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each cell's node, and by node number the row count and the residual sum."""
+        shift = np.zeros(max(smaller.max(), larger.max()) + 1, np.int64)
+        shift[smaller] = (parents - smaller) * self._width
+        shift[parents] = (larger - parents) * self._width
+        taken = np.searchsorted(cells, tallied[0] + shift.take(tallied[0] // self._width))
+        counts, sums = counts.copy(), sums.copy()
+        counts[taken] -= tallied[1]
+        sums[taken] -= tallied[2]
+        shifts = shift.take(cells // self._width)
+        kept = np.flatnonzero((shifts > 0) & (counts > 0))
+        rest = (own.take(kept) for own in (cells + shifts, counts, sums))
+        return tuple(map(np.concatenate, zip(tallied, rest)))
+
+    def _node_totals(self, histogram: tuple) -> tuple[np.ndarray, ...]:
+        """Each cell's node and bin, and by node number the row count and the residual sum."""
         cells, counts, sums = histogram
-        nodes, bins = np.divmod(cells, self._width)
+        nodes = cells // self._width
+        bins = cells - nodes * self._width
         once = np.flatnonzero(bins < self._first_bins[1])
-        return nodes, np.bincount(nodes[once], counts[once]), np.bincount(nodes[once], sums[once])
+        return nodes, bins, *(np.bincount(nodes[once], own[once]) for own in (counts, sums))
 
     def _best_splits(self, histogram: tuple) -> tuple[np.ndarray, ...]:
         """The nodes that gain from a split, its last bin, and both children's counts and sums."""
         cells, counts, sums = histogram
-        nodes, node_counts, node_sums = self._node_totals(histogram)
-        bins, rows = cells - nodes * self._width, node_counts[nodes]
+        nodes, bins, node_counts, node_sums = self._node_totals(histogram)
+        rows = node_counts[nodes]
         mean = node_sums[nodes] / rows
 
         # Around the node's mean every feature sums to 0, so one running sum serves them all.

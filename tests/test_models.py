@@ -210,6 +210,32 @@ def test_tuning_scores_equal_those_of_a_fit_per_setting(split):
     assert [row[3] is None for row in report] == [False, True, True, True]
 
 
+def test_the_tuned_model_equals_a_fit_of_its_setting_on_all_training_rows(spark, split, tmp_path):
+    search = SearchSettings(rounds=(4,), max_depth=(3,), step_size=(0.1,), max_bins=(16,))
+    folder = SharedPath(spark, str(tmp_path))
+    trees.save_model(tune_boosted(split.train, search).model, folder)
+    tuned = trees.load_model(folder)
+    fitted = trees.fit_model(split.train, trees.boosted_trees(4, 3, 0.1, 16))
+
+    def predictions(model):
+        scored = model.transform(split.train).orderBy(*BUILDING_BLOCK)
+        return [row.prediction for row in scored.select("prediction").collect()]
+
+    assert predictions(tuned) == pytest.approx(predictions(fitted))
+    ours, theirs = tuned.stages[-1], fitted.stages[-1]
+    assert (ours.treeWeights, ours.numFeatures) == (theirs.treeWeights, theirs.numFeatures)
+    assert (ours.getMaxDepth(), ours.getMaxBins()) == (3, 16)
+    assert ours.featureImportances.toArray() == pytest.approx(theirs.featureImportances.toArray())
+
+
+def test_tuning_on_a_constant_label_gives_trees_without_splits(split):
+    search = SearchSettings(rounds=(1, 2), max_depth=(2,), step_size=(0.1,), max_bins=(8, 16))
+    tuned = tune_boosted(split.train.withColumn("energy_6h", F.lit(7.0)), search)
+    assert list(tuned.errors.values()) == [0] * 4
+    assert tuned.model.stages[-1].totalNumNodes == 1
+    assert set(rows(tuned.model.transform(split.test), "prediction")) == {(7.0,)}
+
+
 def test_the_evaluator_refuses_empty_input(split):
     with pytest.raises(ValueError, match="at least one row"):
         evaluation.RmsleEvaluator().evaluate(formula_model().transform(split.test.limit(0)))
