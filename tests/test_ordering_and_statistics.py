@@ -90,3 +90,13 @@ def test_correlations_use_the_rows_that_have_both_values(spark, skewed):
         varies = both.x.nunique() > 1 and both.y.nunique() > 1
         assert count == len(both)
         assert coefficient == (pytest.approx(both.x.corr(both.y), abs=1e-9) if varies else None)
+
+
+def test_a_column_that_starts_late_in_a_task_keeps_its_digits(spark):
+    late = "CASE WHEN id >= 25000 THEN 1e12 - id END AS late"
+    df = spark.range(30_000, numPartitions=1).selectExpr("id % 7 + id / 1000 AS x", late)
+    ids = np.arange(25_000, 30_000)
+    expected = pytest.approx(np.corrcoef(ids % 7 + ids / 1000, -ids)[0, 1], abs=1e-9)
+    assert rows(statistics.correlation_matrix(df, df.columns))[1] == ("late", "x", 5000, expected)
+    nothing = statistics.correlation_matrix(df.limit(0), df.columns)
+    assert rows(nothing, "pair_count", "correlation") == [(0, None)] * 4

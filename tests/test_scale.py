@@ -50,7 +50,7 @@ def test_readings_are_pruned_and_summed_before_their_shuffle(spark, sample_data)
 
 def test_correlations_expand_no_feature_row(spark, sample_data):
     plan = physical_plan(features.feature_correlations(spark, sample_data))
-    assert plan.rindex("Generate") < plan.rindex("partial_sum")
+    assert "Generate" not in plan and plan.count("MapInArrow") == 1
 
 
 def test_the_selected_building_reaches_the_meter_scan(spark, sample_data):
