@@ -18,6 +18,7 @@ from blockwatt.schemas import (
     LABEL,
     SITE_BLOCK,
 )
+from blockwatt.session import shuffle_partitions
 
 NUMERIC_COLUMNS = (*BUILDING_NUMBERS, *BLOCK_MEANS.values(), "season_peak", LABEL)
 
@@ -46,21 +47,24 @@ def join_losses(meters: DataFrame, buildings: DataFrame, weather: DataFrame) ->
         .select(*SITE_BLOCK)
         .distinct()
     )
-    stations = covered.select("site_id").distinct()
+    # A site's buildings look up its station in lots, so that a large site is no hot key.
+    lot = F.pmod(F.xxhash64("building_id"), F.lit(shuffle_partitions(buildings.sparkSession)))
+    register = building_sites(buildings).withColumn("lot", lot)
+    lots = register.select("site_id", "lot").distinct()
+    stations = lots.join(covered.select("site_id").distinct(), "site_id")
     outcome = (
         F.when(F.col("site_id").isNull(), "no_building")
         .when(F.col("has_station").isNull(), "no_site_weather")
         .when(F.col("has_weather").isNull(), "no_block_weather")
         .otherwise("kept")
     )
-    # The join on site alone comes last, when each building is down to two rows at most.
     return (
         meter_blocks(meters)
-        .join(building_sites(buildings), "building_id", "left")
+        .join(register, "building_id", "left")
         .join(covered.withColumn("has_weather", F.lit(True)), list(SITE_BLOCK), "left")
-        .groupBy("building_id", "site_id", "has_weather")
+        .groupBy("building_id", "site_id", "lot", "has_weather")
         .agg(F.count("*").alias("block_count"), F.sum(LABEL).alias("energy"))
-        .join(stations.withColumn("has_station", F.lit(True)), "site_id", "left")
+        .join(stations.withColumn("has_station", F.lit(True)), ["site_id", "lot"], "left")
         .select("building_id", outcome.alias("outcome"), "site_id", "block_count", "energy")
     )
 
