@@ -33,7 +33,10 @@ _LEAKS = (
     "lcs_share double, has_answer boolean"
 )
 _STRIDE = WIDTHS[-1] // 2
-_STEP_WORDS = 1 << 12
+_STEP_WORDS = 1 << 10
+# Rare words around or within a paraphrase lengthen its passage's vector and so lower the cosine.
+# In the search, a passage's vector counts as at most this many times as long as the item's.
+_MAX_DILUTION = 1.25
 
 
 @dataclass(frozen=True)
@@ -44,9 +47,12 @@ class LeakRule:
     item's words, or ``paraphrase_share`` if the answer is there too. The words found must also
     carry ``paraphrase_share`` of the item's IDF weight, so that stop words prove nothing. Items of
     fewer than ``min_words`` words occur by chance, and match nothing.
+
+    ``min_cosine`` has to lie well below ``paraphrase_share``: a loose paraphrase shares its passage
+    with other words, and may reach beyond it.
     """
 
-    min_cosine: float = 0.4
+    min_cosine: float = 0.2
     verbatim_share: float = 0.7
     paraphrase_share: float = 0.45
     min_words: int = 6
@@ -149,8 +155,9 @@ class _Finder:
             pieces = -(-len(terms) // (3 * _STRIDE))
             for start, end in pairwise(np.linspace(0, len(terms), pieces + 1, dtype=int)):
                 width = min(WIDTHS, key=lambda own: abs(np.log(own / (end - start))))
-                vector = self.vectors[terms[start:end]].sum(axis=0)
-                queries[width].append((len(self.items), start, vector / np.linalg.norm(vector)))
+                vector = self.vectors[np.unique(terms[start:end])].sum(axis=0)
+                length = np.linalg.norm(vector)
+                queries[width].append((len(self.items), start, length, vector / length))
             idf = space.idf[terms].tolist()
             self.items.append(Item(item_id, words.tolist(), answer.tolist(), idf))
         self.queries = {width: [*map(np.array, zip(*own))] for width, own in queries.items()}
@@ -183,11 +190,12 @@ class _Finder:
         terms, bounds = padded_terms(words, _STRIDE, gap=_STRIDE)
         for origin in range(0, len(terms) if self.queries else 0, _STEP_WORDS):
             for width, passages in self._passages(terms[origin : origin + _STEP_WORDS + _STRIDE]):
-                numbers, offsets, queries = self.queries[width]
+                numbers, offsets, lengths, queries = self.queries[width]
                 norms = np.sqrt(np.einsum("ij,ij->i", passages, passages)) + 1e-9
                 products = passages @ queries.T
-                close = np.flatnonzero(products >= self.rule.min_cosine * norms[:, None])
-                passage, query = np.divmod(close, len(queries))
+                is_close = products >= self.rule.min_cosine * norms[:, None]
+                is_close |= products >= self.rule.min_cosine * _MAX_DILUTION * lengths
+                passage, query = np.divmod(np.flatnonzero(is_close), len(queries))
                 at = origin + passage * (width // 2)
                 row = np.searchsorted(bounds, at, "right") - 1
                 starts = at - bounds[row] - offsets[query]
@@ -196,16 +204,25 @@ class _Finder:
                 yield from zip(*(column.tolist() for column in found))
 
     def _passages(self, terms: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The vectors of the passages of each width that is asked for, overlapping by half."""
-        half = min(self.queries) // 2
-        halves = self.vectors.take(terms[::half], axis=0)
-        for offset in range(1, half):
-            halves += self.vectors.take(terms[offset::half], axis=0)
-        while half < max(self.queries):
-            passages = halves[:-1] + halves[1:]
-            if 2 * half in self.queries:
-                yield 2 * half, passages[: _STEP_WORDS // half]
-            half, halves = 2 * half, passages[::2]
+        """The vectors of the passages of each width that is asked for, overlapping by half.
+
+        A term counts once in a passage, so the second half adds only what the first one lacks.
+        """
+        vectors, previous = self.vectors.take(terms, axis=0), _previous_places(terms)
+        for width in sorted(self.queries):
+            half = width // 2
+            starts = np.arange(0, len(terms), half)[:, None, None] - np.array([[0], [half]])
+            is_new = (previous.reshape(-1, 1, half) < starts).astype(np.float32)
+            halves = is_new @ vectors.reshape(len(is_new), half, -1)
+            yield width, (halves[:-1, 0] + halves[1:, 1])[: _STEP_WORDS // half]
+
+
+def _previous_places(terms: np.ndarray) -> np.ndarray:
+    """Where each term last stood before, or -1."""
+    ordered, places = np.divmod(np.sort(terms * len(terms) + np.arange(len(terms))), len(terms))
+    previous = np.full(len(terms), -1)
+    previous[places[1:]] = np.where(ordered[1:] == ordered[:-1], places[:-1], -1)
+    return previous
 
 
 def _word_lists(texts: list[str | None]) -> list[np.ndarray]:

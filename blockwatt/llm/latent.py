@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blockwatt.llm.arrays import bounds_of, ranges, run_bounds, spread
+from blockwatt.llm.arrays import bounds_of, ranges, spread
 from blockwatt.llm.frames import sum_over_texts
 from blockwatt.llm.text import Words, bare_words, lower_case
 
@@ -44,13 +44,15 @@ class LatentSpace:
         floor = max(np.median(self.singular_values), self.singular_values[0] / 100, 1e-9)
         folded = (self.directions / np.maximum(self.singular_values / floor, 1)).astype(np.float32)
         vectors = np.zeros((TERMS + 1, folded.shape[1]), np.float32)
-        for column, sign in zip(columns.T, signs.T):
-            vectors += folded[column] * (sign * self.idf)[:, None]
+        weights = signs * self.idf[:, None]
+        for start in range(0, len(vectors), _DENSE_ROWS):
+            own = slice(start, start + _DENSE_ROWS)
+            vectors[own] = np.einsum("tc,tcr->tr", weights[own], folded[columns[own]])
         return vectors
 
 
 def fit_latent_space(
-    docs: DataFrame, rank: int = 128, power_iterations: int = 0, seed: int = 0
+    docs: DataFrame, rank: int = 384, power_iterations: int = 0, seed: int = 0
 ) -> LatentSpace:
     """Factor all passages of all texts, in two passes and one more per power iteration."""
     if not 1 <= rank <= COLUMNS - _OVERSAMPLING:
@@ -93,17 +95,12 @@ def randomised_svd(
 
 
 def padded_terms(words: Words, multiple: int, gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """The terms of each text, padded to a ``multiple`` and then by a ``gap``, and their bounds.
-
-    A run of one word counts once, or it would drown out the rest of its passage.
-    """
+    """The terms of each text, padded to a ``multiple`` and then by a ``gap``, and their bounds."""
     counts = np.diff(words.bounds)
     bounds = bounds_of(-(-counts // multiple) * multiple + gap * (counts > 0))
     terms = np.full(bounds[-1], BLANK)
     terms[ranges(bounds[:-1], counts)] = spread(words.hashes, TERMS)
-    is_repeat = terms == np.roll(terms, 1)
-    is_repeat[bounds[:-1][counts > 0]] = False
-    return np.where(is_repeat, BLANK, terms), bounds
+    return terms, bounds
 
 
 def _term_columns() -> tuple[np.ndarray, np.ndarray]:
@@ -112,15 +109,19 @@ def _term_columns() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _passages(run: pa.RecordBatch) -> np.ndarray:
+    """Each passage's terms, once each, or a repeated word would drown out the others."""
     terms, _ = padded_terms(bare_words(lower_case(run["text"])), PASSAGE_WORDS)
-    return terms.reshape(-1, PASSAGE_WORDS)
+    passages = np.sort(terms.reshape(-1, PASSAGE_WORDS).astype(np.int32), axis=1)
+    passages[:, 1:][passages[:, 1:] == passages[:, :-1]] = BLANK
+    return passages
 
 
 def _passage_frequencies(run: pa.RecordBatch) -> np.ndarray:
     """How many passages have each term. The place of ``BLANK`` counts all passages."""
-    passages = np.sort(_passages(run).astype(np.int32), axis=1)
-    terms = np.pad(passages, ((0, 0), (0, 1)), constant_values=BLANK).ravel()
-    return np.bincount(terms[run_bounds(terms)[:-1]], minlength=TERMS + 1)
+    passages = _passages(run)
+    holders = np.bincount(passages.ravel(), minlength=TERMS + 1)
+    holders[BLANK] = len(passages)
+    return holders
 
 
 def _sketch(

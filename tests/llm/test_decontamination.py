@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from blockwatt.llm.decontamination import drop_leaks, find_leaks, flag_leaks
+from blockwatt.llm.decontamination import LeakRule, drop_leaks, find_leaks, flag_leaks
 from blockwatt.llm.latent import fit_latent_space
 from tests.llm.support import as_bag, clashes_survive, documents, edited, prose, table, text
 from tests.support import rows
@@ -52,6 +52,27 @@ def test_nearly_all_paraphrases_are_found(spark, benchmark, space):
     assert len(found) >= 0.95 * len(docs)
 
 
+@pytest.mark.parametrize("filler", ["other{}", "again"])
+def test_items_with_half_their_words_replaced_are_found_by_their_answer(
+    spark, benchmark, space, filler
+):
+    def loose(words: list[str]) -> str:
+        question = [filler.format(at) if at % 2 else word for at, word in enumerate(words[:-3])]
+        return " ".join(question + words[-3:])
+
+    docs = [
+        (1000 * seed + size, planted(loose(words), size + seed))
+        for size, words in ITEMS.items()
+        for seed in range(4)
+    ]
+    found, every = (
+        set(rows(find_leaks(documents(spark, docs), benchmark, rule, space), "doc_id", "item_id"))
+        for rule in (LeakRule(), LeakRule(min_cosine=-1))
+    )
+    assert len(every) >= 0.9 * len(docs)
+    assert len(found & every) >= 0.98 * len(every)
+
+
 def test_a_loose_paraphrase_needs_the_answer_and_shuffled_words_are_no_leak(spark, space):
     question = [f"q{number}" for number in range(30)]
     loose = " ".join(f"synonym{at}" if at % 5 < 2 else word for at, word in enumerate(question))
