@@ -3,7 +3,8 @@
 Overlapping passages of every document are compared by cosine with the items, in a latent space
 fitted on the corpus (see ``latent``). A close passage is only a candidate. It leaks the item if the
 longest common subsequence of their words covers most of the item, or if it covers a good part and
-the item's answer stands nearby. Case and punctuation are ignored throughout.
+the item's answer stands nearby. A long item also leaks through any one of its overlapping pieces.
+Case and punctuation are ignored throughout.
 
 The corpus is scanned but never shuffled. The benchmark goes to the tasks in blocks of bounded size.
 """
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 
 from blockwatt.llm.arrays import spread
 from blockwatt.llm.frames import pin, unwrap, wrap
-from blockwatt.llm.latent import TERMS, LatentSpace, fit_latent_space, padded_terms
-from blockwatt.llm.text import Words, bare_words, lower_case, slices
+from blockwatt.llm.latent import TERMS, LatentSpace, fit_latent_space, padded_terms, passage_words
+from blockwatt.llm.text import Words, slices
 from blockwatt.operators.ordering import running_sum
 
 # An item is compared with the passages whose width, in words, is nearest to its own length.
@@ -33,6 +34,7 @@ _LEAKS = (
     "lcs_share double, has_answer boolean"
 )
 _STRIDE = WIDTHS[-1] // 2
+_PIECE_WORDS = 3 * _STRIDE
 _STEP_WORDS = 1 << 10
 # Rare words around or within a paraphrase lengthen its passage's vector and so lower the cosine.
 # In the search, a passage's vector counts as at most this many times as long as the item's.
@@ -46,7 +48,8 @@ class LeakRule:
     Candidates reach ``min_cosine``. The common subsequence must cover ``verbatim_share`` of the
     item's words, or ``paraphrase_share`` if the answer is there too. The words found must also
     carry ``paraphrase_share`` of the item's IDF weight, so that stop words prove nothing. Items of
-    fewer than ``min_words`` words occur by chance, and match nothing.
+    fewer than ``min_words`` words occur by chance, and match nothing. An item of more than 96 words
+    is cut into pieces of 48 to 96 that overlap by half; one piece that meets the rule is enough.
 
     ``min_cosine`` has to lie well below ``paraphrase_share``: a loose paraphrase shares its passage
     with other words, and may reach beyond it.
@@ -69,9 +72,10 @@ def find_leaks(
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``; without one, an item's last
     three words count as its answer. Returns ``doc_id``, ``text_hash``, ``item_id`` and, for the
-    best passage, ``near_word``, ``cosine``, ``lcs_share`` and ``has_answer``. The first passage
-    wins a tie. ``space`` is fitted on all of ``docs`` unless given. The corpus is scanned once for
-    every ``block_bytes`` of benchmark text.
+    best passage, ``near_word``, ``cosine``, ``lcs_share`` and ``has_answer``. The share is that
+    of the whole item, even if only a piece leaks, and the first passage wins a tie. ``space`` is
+    fitted on all of ``docs`` unless given. The corpus is scanned once for every ``block_bytes`` of
+    benchmark text.
 
     Null and empty texts match nothing, and long ones on either side are processed whole. Null ids
     are reported as they are. Repeated documents are each reported, and repeated items once. Other
@@ -123,6 +127,16 @@ class Item:
         for place, word in enumerate(words):
             self._places[word] |= 1 << place
 
+    def region(self, text: np.ndarray, start: int, width: int) -> list[int]:
+        """The words of a text around the place where a passage of ``width`` puts the item."""
+        margin = max(width, len(self.words) // 2)
+        end = start + len(self.words) + len(self.answer) + margin
+        return text[max(start - margin, 0) : end].tolist()
+
+    def evidence(self, region: list[int]) -> tuple[float, bool]:
+        """The share of the item's words that the region has in order, and if it has the answer."""
+        return self.common_subsequence(region) / len(self.words), self.is_answered(region)
+
     def weight_share(self, region: list[int]) -> float:
         """The share of the item's IDF weight whose words occur in the region, in any order."""
         return sum(map(self._weights.get, self._weights.keys() & region)) / self._total_weight
@@ -145,30 +159,37 @@ class _Finder:
     """Searches documents for one block of items, inside a task."""
 
     def __init__(self, block: list[tuple], space: LatentSpace, rule: LeakRule):
-        self.rule, self.vectors, self.items = rule, space.term_vectors(), []
+        self.rule, self.vectors, self.items, self.pieces = rule, space.term_vectors(), [], []
         texts, answers = (_word_lists([row[column] for row in block]) for column in (1, 2))
         queries = defaultdict(list)
         for (item_id, *_), words, answer in zip(block, texts, answers):
             if len(words) < max(rule.min_words, 1):
                 continue
             terms = spread(words, TERMS)
-            pieces = -(-len(terms) // (3 * _STRIDE))
-            for start, end in pairwise(np.linspace(0, len(terms), pieces + 1, dtype=int)):
+            idf = space.idf[terms].tolist()
+            item = piece = Item(item_id, words.tolist(), answer.tolist(), idf)
+            for start, end in _piece_spans(len(words)):
+                if end - start < len(words):
+                    piece = Item(item_id, item.words[start:end], item.answer, idf[start:end])
                 width = min(WIDTHS, key=lambda own: abs(np.log(own / (end - start))))
                 vector = self.vectors[np.unique(terms[start:end])].sum(axis=0)
                 length = np.linalg.norm(vector)
-                queries[width].append((len(self.items), start, length, vector / length))
-            idf = space.idf[terms].tolist()
-            self.items.append(Item(item_id, words.tolist(), answer.tolist(), idf))
+                queries[width].append((len(self.pieces), length, vector / length))
+                self.pieces.append((len(self.items), start, piece))
+            self.items.append(item)
         self.queries = {width: [*map(np.array, zip(*own))] for width, own in queries.items()}
 
     def leaks(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words, best = bare_words(lower_case(docs["text"])), {}
-        for row, number, start, width, cosine in self._candidates(words):
+        words, best = passage_words(docs["text"]), {}
+        for row, query, at, width, cosine in self._candidates(words):
+            number, offset, piece = self.pieces[query]
             item, own = self.items[number], words.hashes[words.bounds[row] : words.bounds[row + 1]]
-            margin = max(width, len(item.words) // 2)
-            end = start + len(item.words) + len(item.answer) + margin
-            verdict = self._verify(item, own[max(start - margin, 0) : end].tolist())
+            start = at - offset
+            region = item.region(own, start, width)
+            verdict = self._verify(item, region)
+            if not verdict and piece is not item:
+                if self._verify(piece, piece.region(own, at, width)):
+                    verdict = item.evidence(region)
             if verdict and ((row, number) not in best or verdict > best[row, number][-2:]):
                 best[row, number] = (item.item_id, max(start, 0), cosine, *verdict)
         if best:
@@ -180,17 +201,16 @@ class _Finder:
     def _verify(self, item: Item, region: list[int]) -> tuple[float, bool] | None:
         if item.weight_share(region) < self.rule.paraphrase_share:
             return None
-        share = item.common_subsequence(region) / len(item.words)
-        answered = item.is_answered(region)
+        share, answered = item.evidence(region)
         needed = self.rule.paraphrase_share if answered else self.rule.verbatim_share
         return (share, answered) if share >= needed else None
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """A document, an item, about where it would start, the passage width and the cosine."""
+        """A document, a piece, about where it would start, the passage width and the cosine."""
         terms, bounds = padded_terms(words, _STRIDE, gap=_STRIDE)
         for origin in range(0, len(terms) if self.queries else 0, _STEP_WORDS):
             for width, passages in self._passages(terms[origin : origin + _STEP_WORDS + _STRIDE]):
-                numbers, offsets, lengths, queries = self.queries[width]
+                numbers, lengths, queries = self.queries[width]
                 norms = np.sqrt(np.einsum("ij,ij->i", passages, passages)) + 1e-9
                 products = passages @ queries.T
                 is_close = products >= self.rule.min_cosine * norms[:, None]
@@ -198,7 +218,7 @@ class _Finder:
                 passage, query = np.divmod(np.flatnonzero(is_close), len(queries))
                 at = origin + passage * (width // 2)
                 row = np.searchsorted(bounds, at, "right") - 1
-                starts = at - bounds[row] - offsets[query]
+                starts = at - bounds[row]
                 cosines = products[passage, query] / norms[passage]
                 found = (row, numbers[query], starts, np.full(len(at), width), cosines)
                 yield from zip(*(column.tolist() for column in found))
@@ -217,6 +237,12 @@ class _Finder:
             yield width, (halves[:-1, 0] + halves[1:, 1])[: _STEP_WORDS // half]
 
 
+def _piece_spans(length: int) -> Iterator[tuple[int, int]]:
+    """Equal pieces of at most ``_PIECE_WORDS``. They overlap, so no excerpt falls between two."""
+    cuts = np.linspace(0, length, 2 * -(-length // _PIECE_WORDS) + 1, dtype=int).tolist()
+    return zip(cuts, cuts[2:])
+
+
 def _previous_places(terms: np.ndarray) -> np.ndarray:
     """Where each term last stood before, or -1."""
     ordered, places = np.divmod(np.sort(terms * len(terms) + np.arange(len(terms))), len(terms))
@@ -226,7 +252,7 @@ def _previous_places(terms: np.ndarray) -> np.ndarray:
 
 
 def _word_lists(texts: list[str | None]) -> list[np.ndarray]:
-    words = bare_words(lower_case(pa.array(texts, pa.string())))
+    words = passage_words(pa.array(texts, pa.string()))
     return [words.hashes[start:end] for start, end in pairwise(words.bounds)]
 
 

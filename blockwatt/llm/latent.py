@@ -6,6 +6,7 @@ sketch, and the sketches add up. The factors follow from that sum as in Tropp, Y
 Cevher, "Fixed-Rank Approximation of a Positive-Semidefinite Matrix from Streaming Data" (2017).
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from blockwatt.llm.arrays import bounds_of, ranges, spread
 from blockwatt.llm.frames import sum_over_texts
-from blockwatt.llm.text import Words, bare_words, lower_case
+from blockwatt.llm.text import Texts, Words, bare_words, lower_case
 
 TERMS = 1 << 16
 # The term that pads passages. It has no weight.
@@ -27,6 +28,14 @@ _COLUMNS_PER_TERM = 4
 _OVERSAMPLING = 16
 _DENSE_ROWS = 256
 
+# Ideographs and kana; Thai, Lao, Tibetan, Burmese and Khmer letters; and the punctuation of both.
+_SIGNS = re.compile("([぀-ヿ㐀-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003ffff])")
+_LETTER_RUNS = re.compile("[฀-႟ក-៿]{4,}")
+_PUNCTUATION = re.compile(
+    "[๚๛་-༔၊။។-៖　-〄〈-〠・"
+    "！-／：-＠［-｀｛-･]"
+)
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -94,6 +103,23 @@ def randomised_svd(
     return np.sqrt(np.maximum(roots[:rank] ** 2 - shift, 0)), directions[:, :rank]
 
 
+def passage_words(column: pa.Array) -> Words:
+    """The words of texts without case and punctuation, also in scripts that have no spaces.
+
+    There, each ideograph or kana counts as a word. Single letters would match by chance, so every
+    three consecutive ones count instead.
+    """
+    texts = lower_case(column)
+    # All those scripts take three or four bytes a character. 0xE2 starts only marks and symbols.
+    wide = np.flatnonzero((texts.data >= 0xE0) & (texts.data != 0xE2))
+    if len(wide):
+        values = texts.to_arrow().to_pylist()
+        for row in np.unique(np.searchsorted(texts.bounds, wide, "right") - 1):
+            values[row] = _spaced(values[row].decode()).encode()
+        texts = Texts.of(pa.array(values, pa.binary()))
+    return bare_words(texts)
+
+
 def padded_terms(words: Words, multiple: int, gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The terms of each text, padded to a ``multiple`` and then by a ``gap``, and their bounds."""
     counts = np.diff(words.bounds)
@@ -103,6 +129,13 @@ def padded_terms(words: Words, multiple: int, gap: int = 0) -> tuple[np.ndarray,
     return terms, bounds
 
 
+def _spaced(text: str) -> str:
+    def triples(run: re.Match) -> str:
+        return " ".join(["", *(run[0][at : at + 3] for at in range(len(run[0]) - 2)), ""])
+
+    return _LETTER_RUNS.sub(triples, " ".join(_SIGNS.split(_PUNCTUATION.sub(" ", text))))
+
+
 def _term_columns() -> tuple[np.ndarray, np.ndarray]:
     draws = np.random.RandomState(0).randint(2 * COLUMNS, size=(TERMS + 1, _COLUMNS_PER_TERM))
     return (draws // 2).astype(np.int16), (draws % 2 * 2 - 1).astype(np.float32)
@@ -110,7 +143,7 @@ def _term_columns() -> tuple[np.ndarray, np.ndarray]:
 
 def _passages(run: pa.RecordBatch) -> np.ndarray:
     """Each passage's terms, once each, or a repeated word would drown out the others."""
-    terms, _ = padded_terms(bare_words(lower_case(run["text"])), PASSAGE_WORDS)
+    terms, _ = padded_terms(passage_words(run["text"]), PASSAGE_WORDS)
     passages = np.sort(terms.reshape(-1, PASSAGE_WORDS).astype(np.int32), axis=1)
     passages[:, 1:][passages[:, 1:] == passages[:, :-1]] = BLANK
     return passages

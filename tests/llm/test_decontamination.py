@@ -82,6 +82,31 @@ def test_a_loose_paraphrase_needs_the_answer_and_shuffled_words_are_no_leak(spar
     assert rows(leaks, "doc_id", "lcs_share", "has_answer") == [(1, 0.6, True)]
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_wherever_it_starts(spark, benchmark, space):
+    excerpts = {1000: ITEMS[400][:250], 1001: ITEMS[400][100:115]}
+    excerpts |= {start: ITEMS[400][start : start + 80] for start in range(0, 321, 20)}
+    docs = [(number, " ".join(words)) for number, words in excerpts.items()]
+    leaks = find_leaks(documents(spark, CLEAN + docs), benchmark, space=space)
+    assert rows(leaks, "doc_id", "item_id", "lcs_share") == [
+        *((start, 400, 0.2) for start in range(0, 321, 20)),
+        (1000, 400, 0.625),
+    ]
+
+
+@pytest.mark.parametrize(("first", "count"), [("一", 2000), ("ก", 46)])
+def test_items_are_found_in_scripts_without_spaces(spark, first, count):
+    # Made-up texts of random Chinese or Thai characters.
+    def unspaced(seed, length: int) -> str:
+        codes = random.Random(seed).choices(range(ord(first), ord(first) + count), k=length)
+        return "".join(map(chr, codes))
+
+    item = unspaced("item", 40)
+    passages = [item, item[:20] + unspaced("edit", 3) + item[23:], *[""] * 100]
+    docs = [(n, unspaced(n, 150) + own + unspaced(n + 500, 150)) for n, own in enumerate(passages)]
+    leaks = find_leaks(documents(spark, docs), table(spark, BENCHMARK, [(7, item)]))
+    assert rows(leaks, "doc_id", "item_id") == [(0, 7), (1, 7)]
+
+
 def test_odd_rows_on_both_sides(spark):
     item = " ".join(ITEMS[30])
     items = table(spark, BENCHMARK, [(1, item), (1, item), (2, None), (3, ""), (None, "too short")])
