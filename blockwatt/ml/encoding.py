@@ -51,11 +51,6 @@ def slots(model: PipelineModel) -> list[Slot]:
     return [Slot(name.partition("=")[0], name) for name in names]
 
 
-def category_columns(encoder: PipelineModel) -> dict[str, int]:
-    """The columns in which an encoder numbers the categories, and how many values each knows."""
-    return {indexer.getOutputCol(): len(indexer.labels) for indexer in _indexers(encoder)}
-
-
 def category_table(rows: DataFrame) -> DataFrame:
     """Each category's number with its train and test rows; a null category is the spare one."""
     is_train = F.col("split_name") == "train"

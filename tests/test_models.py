@@ -228,6 +228,15 @@ def test_the_tuned_model_equals_a_fit_of_its_setting_on_all_training_rows(spark,
     assert ours.featureImportances.toArray() == pytest.approx(theirs.featureImportances.toArray())
 
 
+def test_the_tuned_model_knows_the_variance_in_every_node(spark, split, tmp_path):
+    search = SearchSettings(rounds=(2,), max_depth=(2,), step_size=(0.1,), max_bins=(16,))
+    tune_boosted(split.train, search).model.stages[-1].save(str(tmp_path / "trees"))
+    nodes = spark.read.parquet(str(tmp_path / "trees" / "data")).select("treeID", "nodeData.*")
+    variances = [node.impurity for node in nodes.orderBy("treeID", "id").collect()]
+    assert np.isfinite(variances).all()
+    assert variances[0] == pytest.approx(split.train.agg(F.var_pop("energy_6h")).first()[0])
+
+
 def test_tuning_on_a_constant_label_gives_trees_without_splits(split):
     search = SearchSettings(rounds=(1, 2), max_depth=(2,), step_size=(0.1,), max_bins=(8, 16))
     tuned = tune_boosted(split.train.withColumn("energy_6h", F.lit(7.0)), search)
