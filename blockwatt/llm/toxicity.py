@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockwatt.llm.arrays import GOLDEN, find, owners
-from blockwatt.llm.frames import pin, sum_over_texts, unwrap, wrap
+from blockwatt.llm.frames import pin, unwrap, wrap
 from blockwatt.llm.text import fits, slices, window_hashes
 from blockwatt.llm.toxicity_features import (
     SEED_WORDS,
@@ -34,7 +34,6 @@ from blockwatt.llm.toxicity_features import (
 _FOLDS = 8
 _CALIBRATION_FOLDS = 2
 _MIN_CLASS_ROWS = 3
-_MAX_CANDIDATE_TERMS = 100_000
 # Standard errors that a term's share of toxic documents is lowered by before it is believed.
 _CAUTION = 2.5
 # Fixed, because Spark ML draws its split candidates per partition.
@@ -136,54 +135,55 @@ def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[once], terms[once]
 
 
-def _candidate_terms(sample: DataFrame) -> np.ndarray:
-    """The terms that most toxic texts have."""
+def _term_holders(sample: DataFrame) -> DataFrame:
+    """For every term, how many ``clean`` and ``toxic`` texts have it, as arrays by fold."""
+    cells = [f"{kind}_{fold}" for kind in ("clean", "toxic") for fold in range(_FOLDS)]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch["text"]):
-                _, terms = _distinct_terms(batch["text"][rows])
-                distinct, counts = np.unique(terms.view(np.int64), return_counts=True)
-                yield pa.record_batch({"term": distinct, "texts": counts})
-
-    toxic = sample.where(F.col("label") == 1).mapInArrow(tally, "term long, texts long")
-    totals = toxic.groupBy("term").agg(F.sum("texts").alias("texts")).where(F.col("texts") > 1)
-    commonest = totals.orderBy(F.desc("texts"), "term").limit(_MAX_CANDIDATE_TERMS)
-    return pin(commonest).toArrow()["term"].to_numpy().view(np.uint64)
+            cell = batch["label"].to_numpy() * _FOLDS + batch["fold"].to_numpy()
+            for run in slices(batch["text"]):
+                rows, terms = _distinct_terms(batch["text"][run])
+                distinct, entry = np.unique(terms.view(np.int64), return_inverse=True)
+                counts = np.zeros((len(cells), len(distinct)), np.int32)
+                np.add.at(counts, (cell[run][rows], entry), 1)
+                yield pa.record_batch([distinct, *counts], ["term", *cells])
+
+    tallies = sample.mapInArrow(tally, ", ".join(["term long", *(f"{own} int" for own in cells)]))
+    sums = [F.sum(own) for own in cells]
+    return tallies.groupBy("term").agg(
+        F.array(*sums[:_FOLDS]).alias("clean"), F.array(*sums[_FOLDS:]).alias("toxic")
+    )
 
 
 def _learn_lexicon(sample: DataFrame, sizes: np.ndarray) -> Lexicon:
-    candidates = _candidate_terms(sample)
-    shape = (len(candidates), _FOLDS, 2)
-
-    def holders(run: pa.RecordBatch) -> np.ndarray:
-        rows, terms = _distinct_terms(run["text"])
-        entry = find(terms, candidates)
-        rows, entry = rows[entry >= 0], entry[entry >= 0]
-        cells = (entry, run["fold"].to_numpy()[rows], run["label"].to_numpy()[rows])
-        flat = np.ravel_multi_index(cells, shape)
-        return np.bincount(flat, minlength=np.prod(shape)).reshape(shape)
-
-    counts = sum_over_texts(sample, holders, shape)
-    editions = [np.arange(_FOLDS) != left_out for left_out in range(_FOLDS + 1)]
-    strengths = np.column_stack(
-        [_strength(counts[:, folds].sum(axis=1), sizes[folds].sum(axis=0)) for folds in editions]
-    )
-    learned = strengths.max(axis=1) >= TIERS["weak"]
+    """The seed words, and every term that is at least weak in some edition."""
+
+    def edition(left_out: int) -> Column:
+        folds = [fold for fold in range(_FOLDS) if fold != left_out]
+        clean, toxic = (sum(F.col(kind)[fold] for fold in folds) for kind in ("clean", "toxic"))
+        overall = float((sizes[folds, 1].sum() + 1) / (sizes[folds].sum() + 2))
+        return F.struct(clean.alias("clean"), toxic.alias("toxic"), F.lit(overall).alias("overall"))
+
+    editions = F.array(*map(edition, range(_FOLDS + 1)))
+    strengths = F.transform(editions, lambda own: _strength(own.clean, own.toxic, own.overall))
+    # One toxic text gives a strength of 0.14 at most, so the many such terms need no rating.
+    repeated = _term_holders(sample).where(sum(F.col("toxic")[fold] for fold in range(_FOLDS)) > 1)
+    rated = repeated.select("term", strengths.alias("strengths"))
+    learned = pin(rated.where(F.array_max("strengths") >= TIERS["weak"])).toArrow().sort_by("term")
+    values = learned["strengths"].combine_chunks().flatten().to_numpy()
     seeds = listed_words(SEED_WORDS)
     return Lexicon(
-        np.concatenate([seeds, candidates[learned]]),
-        np.concatenate([np.ones((len(seeds), len(editions))), strengths[learned]]),
+        np.concatenate([seeds, learned["term"].to_numpy().view(np.uint64)]),
+        np.concatenate([np.ones((len(seeds), _FOLDS + 1)), values.reshape(-1, _FOLDS + 1)]),
     )
 
 
-def _strength(holders: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def _strength(clean: Column, toxic: Column, overall: Column) -> Column:
     """How far the Wilson lower bound of a term's toxic share lies from the overall share to 1."""
-    clean, toxic = holders.T
-    total = np.maximum(clean + toxic, 1)
-    doubt = _CAUTION * np.sqrt(clean * toxic / total + _CAUTION**2 / 4)
+    total = F.greatest(clean + toxic, F.lit(1))
+    doubt = _CAUTION * F.sqrt(clean * toxic / total + _CAUTION**2 / 4)
     lower_bound = (toxic + _CAUTION**2 / 2 - doubt) / (total + _CAUTION**2)
-    overall = (sizes[1] + 1) / (sizes.sum() + 2)
     return (lower_bound - overall) / (1 - overall)
 
 

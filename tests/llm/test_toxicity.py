@@ -1,12 +1,13 @@
 """Held-out accuracy and the features. All insults here are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from blockwatt.llm.toxicity import fit_toxicity
+from blockwatt.llm.toxicity import _learn_lexicon, fit_toxicity
 from blockwatt.llm.toxicity_features import FEATURES, Lexicon, features, listed_words
 from tests.llm.support import clashes_survive, documents, odd_documents, prose, table
 from tests.support import rows
@@ -79,6 +80,21 @@ def test_without_both_labels_every_text_gets_the_prior(spark, labels, expected):
     assert rows(fitted.score(docs), "score") == [(expected,)] * 2
 
 
+def test_a_rare_insult_is_learned_however_many_neutral_words_are_commoner(spark):
+    neutral = " ".join(map("".join, product("abcdefghijklmnopqr", repeat=4)))
+    long = [(n, neutral + " zuzz" * (n < 4)) for n in range(10)]
+    labelled = [(text, n % 8, int(n < 5)) for n, text in long]
+    labelled += [("hello", n % 8, 0) for n in range(200)]
+    sizes = np.zeros((8, 2))
+    for _, fold, label in labelled:
+        sizes[fold, label] += 1
+    lexicon = _learn_lexicon(table(spark, "text string, fold long, label int", labelled), sizes)
+    [strengths] = lexicon.strengths[lexicon.terms == listed_words("zuzz")]
+    lower_bound, overall = 4 / (4 + 2.5**2), 6 / 212
+    assert strengths[-1] == pytest.approx((lower_bound - overall) / (1 - overall))
+    assert strengths[:4].max() < strengths[4:].min()
+
+
 def test_two_labelled_rows_are_enough_to_fit(spark):
     docs = documents(spark, [(1, "you stupid idiot"), (2, "")])
     fitted = fit_toxicity(docs, table(spark, LABELS, [(1, 1), (2, 0)]), rounds=1)
