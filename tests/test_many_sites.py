@@ -68,3 +68,10 @@ def test_the_reloaded_model_also_forecasts_null_and_unseen_sites(spark, train, m
 def test_many_training_rows_get_more_tasks(spark):
     layouts = (trees.training_layout(site_rows(spark, count)) for count in (1000, 1_000_001))
     assert [layout.select(*BUILDING_BLOCK).rdd.getNumPartitions() for layout in layouts] == [4, 6]
+
+
+def test_feature_importance_counts_every_site(spark, model):
+    ranked = rows(trees.feature_importance(spark, model), "place", "feature", "slot_count")
+    assert ranked[0] == (1, "site_id", SITES) and len(ranked) == 12
+    shares = rows(trees.feature_importance(spark, model), "importance")
+    assert [share for (share,) in shares] == pytest.approx([0] * 11 + [1])
