@@ -75,3 +75,12 @@ def test_feature_importance_counts_every_site(spark, model):
     assert ranked[0] == (1, "site_id", SITES) and len(ranked) == 12
     shares = rows(trees.feature_importance(spark, model), "importance")
     assert [share for (share,) in shares] == pytest.approx([0] * 11 + [1])
+
+
+def test_slot_importance_names_the_single_sites_that_matter(spark, train, model):
+    report = trees.slot_importance(spark, model, limit=300, train=train)
+    ranked = rows(report, "place", "slot", "importance")
+    assert {row[1] for row in ranked if row[2] > 0.01} == {"site_id=77", "site_id=130"}
+    assert len(ranked) == 11 + SITES and sum(row[2] for row in ranked) == pytest.approx(1)
+    with pytest.raises(ValueError, match="training rows"):
+        trees.slot_importance(spark, model)
