@@ -5,7 +5,9 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from blockwatt.config import SearchSettings
 from blockwatt.ml import encoding, trees
+from blockwatt.ml.tuning import tune_boosted
 from blockwatt.schemas import BUILDING_BLOCK, NUMERIC_FEATURES
 from blockwatt.sources.storage import SharedPath, materialize
 from tests.support import on, rows
@@ -84,3 +86,12 @@ def test_slot_importance_names_the_single_sites_that_matter(spark, train, model)
     assert len(ranked) == 11 + SITES and sum(row[2] for row in ranked) == pytest.approx(1)
     with pytest.raises(ValueError, match="training rows"):
         trees.slot_importance(spark, model)
+
+
+def test_tuning_keeps_the_vector_short_and_honours_each_count_of_intervals(train):
+    warm = train.withColumn("energy_6h", F.floor(F.col("avg_air_temperature_6h") / 7.5) * 100.0)
+    search = SearchSettings(rounds=(1,), max_depth=(2,), step_size=(0.1,), max_bins=(2, 16))
+    tuned = tune_boosted(warm, search)
+    assert tuned.model.stages[-1].numFeatures == 12
+    errors = {setting.max_bins: error for setting, error in tuned.errors.items()}
+    assert errors[16] < errors[2] / 2
