@@ -233,7 +233,8 @@ class _Finder:
             half = width // 2
             starts = np.arange(0, len(terms), half)[:, None, None] - np.array([[0], [half]])
             is_new = (previous.reshape(-1, 1, half) < starts).astype(np.float32)
-            halves = is_new @ vectors.reshape(len(is_new), half, -1)
+            # One row at a time: BLAS is several times slower on a matrix of just two rows.
+            halves = (is_new[:, :, None] @ vectors.reshape(len(is_new), 1, half, -1))[:, :, 0]
             yield width, (halves[:-1, 0] + halves[1:, 1])[: _STEP_WORDS // half]
 
 

@@ -2,10 +2,13 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from blockwatt.llm.arrays import spread
 from blockwatt.llm.decontamination import LeakRule, drop_leaks, find_leaks, flag_leaks
-from blockwatt.llm.latent import fit_latent_space
+from blockwatt.llm.latent import TERMS, fit_latent_space, passage_words
 from tests.llm.support import as_bag, clashes_survive, documents, edited, prose, table, text
 from tests.support import rows
 
@@ -41,6 +44,20 @@ def test_every_copy_is_found_whatever_its_case_and_punctuation(spark, benchmark,
     ]
 
 
+def test_the_cosine_counts_each_term_of_a_passage_once(spark, benchmark, space):
+    passage = [*ITEMS[26], "again", "again", *ITEMS[26][:4]]
+    vectors = space.term_vectors()
+
+    def direction(words: list[str]) -> np.ndarray:
+        terms = spread(passage_words(pa.array([" ".join(words)])).hashes, TERMS)
+        vector = vectors[np.unique(terms)].sum(axis=0)
+        return vector / np.linalg.norm(vector)
+
+    leaks = find_leaks(documents(spark, [(1, " ".join(passage))]), benchmark, space=space)
+    expected = pytest.approx(direction(passage) @ direction(ITEMS[26]), abs=1e-5)
+    assert rows(leaks, "item_id", "cosine") == [(26, expected)]
+
+
 def test_nearly_all_paraphrases_are_found(spark, benchmark, space):
     docs = [
         (1000 * seed + size, planted(edited(words, size // 5, seed), size + seed))
