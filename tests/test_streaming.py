@@ -21,10 +21,11 @@ from blockwatt.sources.messages import (
     WEATHER_BLOCKS,
     decode,
 )
+from blockwatt.sources.storage import materialize
 from blockwatt.sources.tables import ParquetTable
 from blockwatt.streaming import dedupe, inference, lakehouse, lateness
 from blockwatt.streaming.building_daily import building_ledger, read_building_daily
-from blockwatt.streaming.runner import StreamFailure, StreamJob, read_batch_log, supervise
+from blockwatt.streaming.runner import Batch, StreamFailure, StreamJob, read_batch_log, supervise
 from blockwatt.streaming.state import CHAINED_AGGREGATIONS
 from blockwatt.workspace import Workspace
 from tests.support import (
@@ -34,6 +35,7 @@ from tests.support import (
     frame,
     message_log,
     on,
+    physical_plan,
     rows,
     weather_message,
     write_tables,
@@ -288,6 +290,15 @@ def test_a_small_batch_reads_only_its_buckets_of_the_ledger(spark, workspace):
     assert rows(read_building_daily(workspace).agg(F.sum("predicted_daily"))) == [(68.0,)]
 
 
+def test_blocks_of_new_dates_are_not_merged_with_the_ledger(spark, workspace):
+    ledger = building_ledger(workspace)
+    block = frame(spark, BUILDING_BLOCKS.schema, [block_message("1", "10", 1, "00-06", 2.0)])
+    records = block.withColumns({"record_id": F.col("record_key"), "seq": F.lit(1)})
+    with ledger.revise(Batch(records, 0, "first", materialize, workspace), records) as entries:
+        assert "Exchange" not in physical_plan(entries)
+        assert rows(entries, "date", "energy_consumption_6h") == [(on(1), 2.0)]
+
+
 def test_building_totals_follow_corrections_and_the_window(workspace, monkeypatch):
     workspace = workspace.with_settings("reports", retention_days=3)
 

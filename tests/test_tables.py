@@ -9,7 +9,7 @@ from blockwatt.sources.storage import SharedPath
 from blockwatt.sources.tables import ParquetTable
 from blockwatt.streaming.lakehouse import TABLES, merge_records
 from blockwatt.workspace import Workspace, spark_settings
-from tests.support import at, frame, rows
+from tests.support import at, frame, physical_plan, rows
 
 SPEC = TABLES[PREDICTIONS]
 
@@ -19,6 +19,26 @@ def versions(spark, *records):
     return frame(spark, SPEC.stored_schema, (dict(zip(names, record)) for record in records))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the rows that tables are given to write."""
+    plans, write = [], ParquetTable._write
+
+    def recording(table, records, path):
+        plans.append(physical_plan(records))
+        write(table, records, path)
+
+    monkeypatch.setattr(ParquetTable, "_write", recording)
+    return plans
+
+
+def test_an_upsert_leaves_the_choice_of_versions_to_the_read(spark, tmp_path, written_plans):
+    table = ParquetTable(SPEC, SharedPath(spark, tmp_path))
+    table.upsert(versions(spark, ("a", "1", 1.0, at(2), 1), ("a", "2", 2.0, at(1), 2)))
+    assert "Exchange" not in written_plans[0]
+    assert rows(table.read(), "site_id") == rows(table.snapshot(), "site_id") == [("1",)]
+
+
 def test_the_greatest_send_time_wins_then_the_last_arrival(spark, tmp_path):
     workspace = Workspace(spark, Config(str(tmp_path)))
     table = workspace.table(SPEC)
