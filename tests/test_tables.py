@@ -95,6 +95,32 @@ def test_a_snapshot_gives_the_same_records_from_fewer_files(spark, tmp_path, mon
     assert len(table.read().inputFiles()) == 3
 
 
+def test_a_site_costs_one_file_and_no_listing_task_of_its_own(spark, tmp_path):
+    context, table = spark.sparkContext, ParquetTable(SPEC, SharedPath(spark, tmp_path))
+    sites = [str(number) for number in range(context.defaultParallelism + 33)]
+    table.upsert(versions(spark, *((site, site, 1.0, at(), 1) for site in sites)))
+    assert len(list(tmp_path.glob("write=*/site_id=*/*"))) == len(sites)
+
+    tracker = context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    records = table.read()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert records.count() == len(sites)
+    [job] = tracker.getJobIdsForGroup("listing")
+    [stage] = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == context.defaultParallelism
+
+
+def test_a_damaged_value_is_noticed(spark, tmp_path):
+    table = ParquetTable(SPEC, SharedPath(spark, tmp_path))
+    table.upsert(versions(spark, ("intact-key", "1", 1.0, at(), 1)))
+    [file] = tmp_path.rglob("*.parquet")
+    # Deliberately corrupted for this test.
+    file.write_bytes(file.read_bytes().replace(b"intact-key", b"broken-key"))
+    with pytest.raises(Exception, match="(?i)checksum"):
+        table.read().collect()
+
+
 def test_replacing_a_table_drops_its_earlier_records(spark, tmp_path):
     table = ParquetTable(SPEC, SharedPath(spark, tmp_path))
     table.upsert(versions(spark, ("a", "1", 1.0, at(9), 1), ("b", "1", 1.0, at(9), 2)))
