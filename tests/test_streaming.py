@@ -10,7 +10,7 @@ from blockwatt.jobs import maintenance, serving
 from blockwatt.operators.scoring import formula_model
 from blockwatt.plans.replay import last_published
 from blockwatt.schemas import HOUR_BLOCKS, MESSAGE
-from blockwatt.session import concurrently
+from blockwatt.session import caching, concurrently
 from blockwatt.sources.feeds import FileFeed
 from blockwatt.sources.messages import (
     BUILDING_BLOCKS,
@@ -290,6 +290,22 @@ def test_a_small_batch_reads_only_its_buckets_of_the_ledger(spark, workspace):
     assert rows(read_building_daily(workspace).agg(F.sum("predicted_daily"))) == [(68.0,)]
 
 
+def test_cached_records_are_published_and_read_back_without_holding_json(
+    spark, workspace, monkeypatch
+):
+    blocks = [block_message("1", str(number), 1, "00-06", float(number)) for number in range(9)]
+    with caching() as cache:
+        records = cache(frame(spark, PREDICTIONS.schema, blocks).repartition(3))
+        monkeypatch.setattr(type(records), "persist", lambda _: pytest.fail("cached again"))
+        assert Batch(records, 0, "first", cache, workspace).publish(records, PREDICTIONS) == 9
+    assert rows(workspace.feed(PREDICTIONS).read(), "seq") == [(seq,) for seq in range(9)]
+
+    newest = last_published(workspace, PREDICTIONS, ["prediction"])
+    assert rows(newest) == [(block["record_key"], block["prediction"]) for block in blocks]
+    plan = physical_plan(newest)
+    assert plan.index("Exchange") < plan.index("from_json")
+
+
 def test_blocks_of_new_dates_are_not_merged_with_the_ledger(spark, workspace):
     ledger = building_ledger(workspace)
     block = frame(spark, BUILDING_BLOCKS.schema, [block_message("1", "10", 1, "00-06", 2.0)])
