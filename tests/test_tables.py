@@ -129,6 +129,14 @@ def test_replacing_a_table_drops_its_earlier_records(spark, tmp_path):
     assert rows(table.read(), "record_key", "prediction") == [("a", 2.0)]
 
 
+def test_distinct_records_replace_a_table_without_a_shuffle_by_key(spark, tmp_path, written_plans):
+    table = ParquetTable(SPEC, SharedPath(spark, tmp_path))
+    records = versions(spark, ("a", "1", 1.0, at(), -1), ("b", "2", 2.0, at(), -1))
+    table.replace(records, is_distinct=True)
+    assert "Exchange" not in written_plans[0]
+    assert rows(table.read()) == rows(records)
+
+
 def test_a_table_keeps_the_long_seq_of_kafka_messages(spark, tmp_path):
     kafka = FeedSettings(transport="kafka", bootstrap_servers="broker.example:9092")
     table = Workspace(spark, Config(str(tmp_path), feeds=kafka)).table(SPEC)
