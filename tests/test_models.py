@@ -77,6 +77,23 @@ def test_a_split_needs_two_dates_with_usable_rows(spark):
         split_by_date(frame(spark, FEATURES, [feature_row(1), *unusable]))
 
 
+def test_a_split_computes_each_feature_row_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    # The row that gives this building away is itself unusable.
+    wrong_unit = [feature_row(1, "x", energy_6h=1e8, latent_s=None), feature_row(2, "x")]
+    table = frame(spark, FEATURES, [feature_row(1), feature_row(2), *wrong_unit])
+    split = split_by_date(table.mapInArrow(counting, FEATURES))
+    assert rows(split.train, "building_id") == rows(split.test, "building_id") == [("b",)]
+    assert computed.value == 4
+    assert "Aggregate" not in physical_plan(split.train)
+
+
 def test_sampling_comes_after_the_split(split):
     sampled = split_by_date(split.rows, ModelSettings(sample_fraction=0.4))
     assert sampled.cutoff_date == split.cutoff_date == on(8)
