@@ -24,7 +24,7 @@ from blockwatt.schemas import (
     STRING,
     struct,
 )
-from blockwatt.session import session_settings
+from blockwatt.session import concurrently, session_settings
 from blockwatt.sources.storage import SharedPath
 from tests.support import frame, on, physical_plan, rows
 
@@ -61,6 +61,22 @@ def models(split):
     return trees.fit_models(split.train, candidates)
 
 
+@pytest.fixture
+def overlaps(spark, monkeypatch):
+    """How many fits of each group may overlap, on a cluster with memory for 300 training rows."""
+    seen = []
+
+    def recording(session, action, items, limit=8):
+        seen.append(min(len(items), limit))
+        return concurrently(session, action, items, limit)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(trees, "_CACHED_ROWS_PER_CORE", 150, raising=False)
+    for module in ("evaluation", "trees", "tuning"):
+        monkeypatch.setattr(f"blockwatt.ml.{module}.concurrently", recording)
+    return seen
+
+
 def predictions(model, df):
     return rows(model.transform(df), *BUILDING_BLOCK, "prediction")
 
@@ -204,6 +220,18 @@ def test_date_folds_are_consecutive_ranges(split):
     assert rows(alone) == [(1, on(1), on(1), 32, None, None)]
 
 
+def test_small_fits_overlap_and_large_ones_do_not(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    sizes = (0, 1000, 4_000_000, 15_000_000)
+    assert [trees.fits_at_once(spark, size) for size in sizes] == [8, 8, 3, 1]
+
+
+def test_date_folds_that_fill_the_memory_are_fitted_in_turn(split, overlaps):
+    folds = evaluation.validate_on_date_folds(split.train, trees.boosted_trees(1, 2))
+    assert folds.where("rmsle < baseline_rmsle").count() == 3
+    assert max(overlaps) == 1
+
+
 def test_tuning_scores_equal_those_of_a_fit_per_setting(split):
     search = SearchSettings(rounds=(1, 3), max_depth=(1, 2), step_size=(0.1,), max_bins=(16,))
     tuned = tune_boosted(split.train, search)
