@@ -153,6 +153,14 @@ def test_both_models_beat_the_mean_and_the_better_is_chosen(split, models):
     assert all(score.test_rmsle < score.baseline_rmsle for score in scores)
 
 
+def test_families_that_fill_the_memory_give_the_same_models_in_turn(split, models, overlaps):
+    candidates = {"random_forest": trees.random_forest(), "gbt": trees.boosted_trees(6, 3)}
+    in_turn = trees.fit_models(split.train, candidates)
+    assert overlaps == [1]
+    for name, model in models.items():
+        assert predictions(in_turn[name], split.test) == predictions(model, split.test)
+
+
 def test_a_tie_goes_to_the_model_listed_first(split):
     twins = dict.fromkeys(trees.model_families(), formula_model())
     assert evaluation.select_model(twins, split)[0] == "random_forest"
