@@ -1,6 +1,7 @@
 """Configuration and the command line, from made-up CSV files to stored forecasts and reports."""
 
 import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -17,9 +18,10 @@ from blockwatt.session import session_settings
 from blockwatt.sources import messages as feeds
 from blockwatt.sources.datasets import read_table
 from blockwatt.sources.feeds import KafkaFeed, to_kafka
+from blockwatt.sources.storage import materialize
 from blockwatt.streaming.lakehouse import stored_records
 from blockwatt.workspace import Workspace
-from tests.support import at, building, observation, on, reading, rows, write_tables
+from tests.support import at, building, observation, on, physical_plan, reading, rows, write_tables
 
 SETTINGS = """
 output = "{folder}/output"
@@ -135,6 +137,21 @@ def test_a_refresh_replaces_the_saved_model_only_if_it_wins(deployment, tmp_path
         assert len(workspace.model_folder().names()) == 2
 
 
+def test_a_refresh_joins_only_live_rows_of_metered_dates(deployment, tmp_path, monkeypatch):
+    plans = []
+
+    def recording(live_rows):
+        plans.append(physical_plan(live_rows))
+        return materialize(live_rows)
+
+    monkeypatch.setattr(training, "materialize", recording)
+    monkeypatch.setattr(trees, "fit_model", lambda *_: formula_model())
+    workspace = deployment.with_settings("model", path=str(tmp_path))
+    trees.save_model(PipelineModel([formula_model()]), workspace.model_folder())
+    assert rows(training.refresh_model(workspace), "cutoff_date", "test_rows") == [(on(4), 12)] * 2
+    assert re.search(r"BroadcastHashJoin \[date#.*LeftSemi", plans[0])
+
+
 def test_live_rows_that_repeat_the_history_show_no_drift_in_their_buildings(deployment):
     report = training.report_drift(deployment).where("feature IN ('latent_s', 'site_id')")
     assert rows(report, "distance", "outside_rows") == [(pytest.approx(0), 0)] * 2
