@@ -263,6 +263,12 @@ def test_tuning_scores_equal_those_of_a_fit_per_setting(split):
     assert [row[3] is None for row in report] == [False, True, True, True]
 
 
+def test_trials_that_fill_the_memory_are_fitted_in_turn(split, overlaps):
+    search = SearchSettings(rounds=(1,), max_depth=(1,), step_size=(0.1,), max_bins=(16,))
+    assert list(tune_boosted(split.train, search).errors) == [Setting(1, 1, 0.1, 16)]
+    assert overlaps == [1]
+
+
 def test_the_tuned_model_equals_a_fit_of_its_setting_on_all_training_rows(spark, split, tmp_path):
     search = SearchSettings(rounds=(4,), max_depth=(3,), step_size=(0.1,), max_bins=(16,))
     folder = SharedPath(spark, str(tmp_path))
