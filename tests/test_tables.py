@@ -66,6 +66,28 @@ def test_the_greatest_send_time_wins_then_the_last_arrival(spark, tmp_path):
     assert rows(table.read()) == stored
 
 
+def test_a_merge_tells_every_outcome_from_one_pass_over_the_table(spark, tmp_path):
+    workspace = Workspace(spark, Config(str(tmp_path)))
+    table = workspace.table(SPEC)
+    repeated = ("a", "1", 1.0, at(2), 1)
+    table.replace(versions(spark, repeated, ("b", "1", 1.0, at(2), 2), ("c", "1", 1.0, at(2), 3)))
+    table.upsert(versions(spark, ("b", "2", 2.0, at(1), 4)))
+    batch = versions(spark, repeated, ("c", "2", 3.0, at(3), 0), ("d", "1", 4.0, at(1), 5))
+    merged = merge_records(workspace, PREDICTIONS, batch)
+    plan = physical_plan(merged)
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert rows(merged, "record_key", "prediction", "outcome") == [
+        ("a", 1.0, "kept"),
+        ("b", 1.0, "kept"),
+        ("c", 3.0, "updated"),
+        ("d", 4.0, "inserted"),
+    ]
+
+    read_only = workspace.with_settings("tables", enabled=False)
+    ignored = merge_records(read_only, PREDICTIONS, versions(spark, ("e", "1", 5.0, at(), 6)))
+    assert rows(ignored, "record_key", "outcome") == [(key, "kept") for key in "abcd"]
+
+
 def test_site_ids_come_back_exactly_whatever_their_folder(spark, tmp_path):
     table = ParquetTable(SPEC, SharedPath(spark, tmp_path / "table"))
     sites = sorted(["007", "7", "", "a/b", "..", "é", "x" * 300, "__HIVE_DEFAULT_PARTITION__"])
