@@ -215,6 +215,49 @@ def test_the_error_curve_passes_through_the_shorter_models(split, models):
         assert point.test_rmsle == pytest.approx(expected, rel=1e-9)
 
 
+def test_the_error_curve_needs_no_second_pass_and_no_row_per_round(split, models, monkeypatch):
+    encoder, fitted = PipelineModel(models["gbt"].stages[:-1]), models["gbt"].stages[-1]
+    expected = np.sqrt(fitted.evaluateEachIteration(encoder.transform(split.train), "squared"))
+    plans, collect = [], type(split.rows).collect
+
+    def recording(df):
+        plans.append(physical_plan(df))
+        return collect(df)
+
+    monkeypatch.delattr(type(fitted), "evaluateEachIteration")
+    monkeypatch.setattr(type(split.rows), "collect", recording)
+    curve = rows(evaluation.error_curve(models["gbt"], split), "round_no", "train_rmse")
+    assert [error for _, error in curve] == pytest.approx(expected, rel=1e-9)
+    assert plans and not any("explode" in plan for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("settings", "last_day"),
+    [
+        ({"stepSize": 0.7}, 8),
+        ({"maxIter": 1}, 8),
+        ({"lossType": "absolute"}, 8),
+        ({"subsamplingRate": 0.5}, 8),
+        ({}, 5),
+    ],
+)
+def test_training_errors_equal_those_of_scoring_every_row(split, settings, last_day):
+    estimator = trees.boosted_trees(3, 2).setParams(**settings)
+    model = trees.fit_model(split.train.where(F.col("date") <= on(last_day)), estimator)
+    vectors = PipelineModel(model.stages[:-1]).transform(split.train)
+    expected = model.stages[-1].evaluateEachIteration(vectors, "squared")
+    assert trees.training_mse(model, split) == pytest.approx(expected, rel=1e-9)
+
+
+def test_staged_errors_clip_negative_labels_and_skip_missing_ones(split, models):
+    label = F.when(F.col("site_id") == "1", F.col("energy_6h") - 100)
+    odd = split.test.withColumn("energy_6h", label)
+    vectors = PipelineModel(models["gbt"].stages[:-1]).transform(odd)
+    expected = evaluation.RmsleEvaluator().evaluate(models["gbt"].transform(odd))
+    staged = evaluation.staged_rmsle(models["gbt"].stages[-1], vectors, [6])
+    assert staged == {6: pytest.approx(expected, rel=1e-9)}
+
+
 def test_date_folds_are_consecutive_ranges(split):
     folds = rows(evaluation.validate_on_date_folds(split.train, trees.boosted_trees(2, 3)))
     assert [fold[:4] for fold in folds] == [
