@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blockwatt.operators import features, meters, profiling
 from blockwatt.schemas import BUILDINGS, DATE, DOUBLE, METERS, STRING, WEATHER, struct
+from blockwatt.sources.storage import materialize
 from tests.support import at, building, frame, observation, on, reading, rows
 
 
@@ -105,3 +106,33 @@ def test_a_sample_depends_on_its_seed_but_not_on_partitioning(spark):
     assert len(first) == pytest.approx(800, abs=80)
     assert sample(numbers.repartition(3, -F.col("id")), seed=1) == first
     assert len(set(sample(numbers, seed=2)) & set(first)) == pytest.approx(320, abs=60)
+
+
+def test_a_pinned_search_totals_only_the_days_of_possible_outliers(spark, monkeypatch):
+    blocks = {
+        "small": [(1, 1.0), (2, 2.0)],
+        "silent": [(1, None)],
+        "steady": [(1, 60.0), (2, 60.0)],
+        "on the limit": [(1, 25.0)] * 4,
+        "refunded later": [(1, 100.0), (2, -100.0)],
+        "endless": [(1, math.inf), (1, -math.inf)],
+    }
+    records = (
+        {"site_id": "1", "building_id": name, "date": on(day), "energy_6h": value}
+        for name, own in blocks.items()
+        for day, value in own
+    )
+    schema = struct(site_id=STRING, building_id=STRING, date=DATE, energy_6h=DOUBLE)
+    table = frame(spark, schema, records)
+    expected = rows(features.without_outliers(table, threshold=100))
+    totalled, daily_energy = set(), features.daily_energy
+
+    def recording(searched, keys):
+        totalled.update(name for (name,) in rows(searched, "building_id"))
+        return daily_energy(searched, keys)
+
+    monkeypatch.setattr(features, "daily_energy", recording)
+    kept = features.without_outliers(table, threshold=100, pin=materialize)
+    assert rows(kept) == expected
+    assert {row.building_id for row in kept.collect()} == {"small", "silent", "steady"}
+    assert totalled == set(blocks) - {"small", "silent"}
