@@ -72,6 +72,16 @@ def test_many_training_rows_get_more_tasks(spark):
     assert [layout.select(*BUILDING_BLOCK).rdd.getNumPartitions() for layout in layouts] == [4, 6]
 
 
+def test_many_training_rows_keep_a_month_of_a_building_in_one_task(spark):
+    layout = trees.training_layout(site_rows(spark, 1_000_001))
+    month, task = F.trunc("date", "month").alias("month"), F.spark_partition_id().alias("task")
+    placed = materialize(layout.select("building_id", month, task))
+    spread = placed.groupBy("building_id", "month").agg(F.count_distinct("task").alias("tasks"))
+    assert rows(spread.select("tasks").distinct()) == [(1,)]
+    sizes = [size for _, size in rows(placed.groupBy("task").count())]
+    assert sum(sizes) == 1_000_001 and max(sizes) < 1.1 * min(sizes)
+
+
 def test_feature_importance_counts_every_site(spark, model):
     ranked = rows(trees.feature_importance(spark, model), "place", "feature", "slot_count")
     assert ranked[0] == (1, "site_id", SITES) and len(ranked) == 12
